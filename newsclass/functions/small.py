@@ -1,0 +1,35 @@
+"""Size-checked collection of small lookup tables.
+
+Lookup tables (stop words, lexicon, vocabulary, classes) are inlined into plans
+as constant sets and maps. That is only safe for tables of bounded size, so
+every collection goes through a row-count check first; callers fall back to a
+join when a table is larger than the limit.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+
+
+class TooLarge(ValueError):
+    """A lookup table has more rows than may be inlined."""
+
+
+def try_collect_bounded(df: DataFrame, limit: int) -> list[Row] | None:
+    """All rows of `df` when it has at most `limit` rows, else None.
+
+    Only `limit + 1` rows are ever fetched, so an unexpectedly large table never
+    reaches the driver whole.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return rows
+
+
+def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of `df`, raising `TooLarge` when it has more than `limit` rows."""
+    rows = try_collect_bounded(df, limit)
+    if rows is None:
+        raise TooLarge(f"{what} has more than {limit} rows; it cannot be inlined")
+    return rows
