@@ -5,18 +5,22 @@ run them in DuckDB and compare with the Spark jobs; they restate the rules
 independently (relational set logic instead of the jobs' inline expressions).
 """
 
-# Tokens of every article, with 1-based position: lower-case, then maximal runs of
-# letters, number characters and underscores.
-_TOKENS = r"""
+def _tokens_from(source: str) -> str:
+    """Tokens of every document of `source`, with 1-based position: lower-case, then
+    maximal runs of letters, number characters and underscores."""
+    return r"""
 tok_arrays AS (
-  SELECT doc_id, class_dir, regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]+') AS toks
-  FROM articles
+  SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]+') AS toks
+  FROM """ + source + r"""
 ),
 tokens AS (
-  SELECT doc_id, class_dir, unnest(toks) AS token, generate_subscripts(toks, 1) AS pos
+  SELECT doc_id, unnest(toks) AS token, generate_subscripts(toks, 1) AS pos
   FROM tok_arrays WHERE len(toks) > 0
 )"""
 
+
+_TOKENS = _tokens_from("articles")
+
 # Lemma of every distinct token: candidates are the token, its exception lemmas, or
 # (without exceptions) the plural rules; the shortest candidate in the lexicon wins.
 _LEMMAS = r"""
@@ -45,7 +49,7 @@ lemmas AS (
   SELECT d.token, coalesce(k.cand, d.token) AS lemma
   FROM dtok d LEFT JOIN (SELECT token, cand FROM kept WHERE rn = 1) k ON d.token = k.token
 ),
-occ AS (SELECT t.doc_id, t.class_dir, t.pos, t.token, l.lemma FROM tokens t JOIN lemmas l ON t.token = l.token)"""
+occ AS (SELECT t.doc_id, t.pos, t.token, l.lemma FROM tokens t JOIN lemmas l ON t.token = l.token)"""
 
 # Class of each article: folder name trimmed and case-folded, matching exactly one topic.
 _CLASSES = r"""
@@ -61,7 +65,7 @@ resolved AS (
 
 _CONTENT = r"""
 content AS (
-  SELECT doc_id, class_dir, pos, lemma AS term FROM occ
+  SELECT doc_id, pos, lemma AS term FROM occ
   WHERE regexp_full_match(lemma, '\p{L}{3,}') AND lemma NOT IN (SELECT word FROM stop_words)
 ),
 counts AS (
@@ -104,3 +108,154 @@ WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}
 SELECT term, (row_number() OVER (ORDER BY term))::INT AS feature_index, count(*)::INT AS n_classes
 FROM top GROUP BY term
 """
+
+# Built vocabulary, numbered by term.
+_VOCAB = r"""
+vocab AS (SELECT term, (row_number() OVER (ORDER BY term))::INT AS feature_index FROM (SELECT DISTINCT term FROM top))"""
+
+# Frozen vocabulary file: trimmed non-empty terms, a repeated term keeps its largest line.
+_FROZEN = r"""
+frozen AS (
+  SELECT trim(term) AS term, max(line_no)::INT AS feature_index FROM feature_terms
+  WHERE trim(term) <> '' GROUP BY trim(term)
+),
+width AS (SELECT max(line_no)::INT AS v FROM feature_terms)"""
+
+_CORPUS_CELLS = r"""
+hits AS (
+  SELECT o.doc_id, o.pos, o.lemma AS term, v.feature_index FROM occ o
+  JOIN vocab v ON v.term = o.lemma JOIN resolved r ON r.doc_id = o.doc_id
+),
+cells AS (SELECT doc_id, feature_index, count(*) AS n FROM hits GROUP BY doc_id, feature_index)"""
+
+MATCH_VOCABULARY_SQL = f"""
+WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}, {_VOCAB}, {_CORPUS_CELLS}
+SELECT doc_id, pos::INT AS pos, term, feature_index::INT AS feature_index FROM hits
+"""
+
+DOCUMENT_TERM_COUNTS_SQL = f"""
+WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}, {_VOCAB}, {_CORPUS_CELLS}
+SELECT doc_id, feature_index::INT AS feature_index, n::BIGINT AS n FROM cells
+"""
+
+BUILD_TRAINING_SET_SQL = f"""
+WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}, {_VOCAB}, {_CORPUS_CELLS}
+SELECT c.doc_id, r.label::INT AS label, count(*)::INT AS n_terms,
+       r.label::VARCHAR || ' ' || string_agg(c.feature_index::VARCHAR || ':' || c.n::VARCHAR, ' '
+                                             ORDER BY c.feature_index) AS line
+FROM cells c JOIN resolved r ON r.doc_id = c.doc_id GROUP BY c.doc_id, r.label
+"""
+
+EMPTY_VECTOR_DOCUMENTS_SQL = f"""
+WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}, {_VOCAB}, {_CORPUS_CELLS}
+SELECT r.label::INT AS label, count(*)::BIGINT AS n_docs,
+       count(*) FILTER (WHERE r.doc_id NOT IN (SELECT doc_id FROM cells))::BIGINT AS n_empty,
+       n_empty / n_docs AS share_empty
+FROM resolved r GROUP BY r.label
+"""
+
+VOCABULARY_DIFF_SQL = f"""
+WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}, {_VOCAB}, {_FROZEN}
+SELECT coalesce(b.term, f.term) AS term, b.feature_index AS built_index, f.feature_index AS frozen_index,
+       CASE WHEN b.term IS NOT NULL AND f.term IS NOT NULL THEN 'both'
+            WHEN b.term IS NOT NULL THEN 'built_only' ELSE 'frozen_only' END AS status
+FROM vocab b FULL OUTER JOIN frozen f ON b.term = f.term
+"""
+
+LOAD_VOCABULARY_SQL = f"""
+WITH {_FROZEN}
+SELECT term, feature_index FROM frozen
+"""
+
+# Incoming documents: one per doc_id, counted against the frozen vocabulary.
+_INCOMING_CELLS = r"""
+docs AS (SELECT DISTINCT doc_id FROM incoming_documents),
+inc_hits AS (
+  SELECT o.doc_id, f.feature_index FROM occ o JOIN frozen f ON f.term = o.lemma
+),
+inc_cells AS (SELECT doc_id, feature_index, count(*) AS n FROM inc_hits GROUP BY doc_id, feature_index),
+grid AS (
+  SELECT d.doc_id, i AS feature_index FROM docs d, width w, range(1, w.v + 1) t(i)
+),
+dense AS (
+  SELECT g.doc_id, g.feature_index, coalesce(c.n, 0) AS n FROM grid g
+  LEFT JOIN inc_cells c ON c.doc_id = g.doc_id AND c.feature_index = g.feature_index
+)"""
+
+_INCOMING = (_tokens_from("(SELECT DISTINCT doc_id, text FROM incoming_documents)") + ", " + _LEMMAS
+             + ", " + _FROZEN + ", " + _INCOMING_CELLS)
+
+DENSE_TERM_COUNTS_SQL = f"""
+WITH {_INCOMING}
+SELECT doc_id, feature_index::INT AS feature_index, n::BIGINT AS n FROM dense
+"""
+
+FEATURIZE_UNSEEN_SQL = f"""
+WITH {_INCOMING}
+SELECT doc_id, '1 ' || string_agg(feature_index::VARCHAR || ':' || n::VARCHAR, ' ' ORDER BY feature_index) AS line
+FROM dense GROUP BY doc_id
+"""
+
+SPARSE_DOCUMENT_VECTORS_SQL = f"""
+WITH {_INCOMING}
+SELECT d.doc_id, (SELECT v FROM width) AS size,
+       coalesce(list(c.feature_index::INT ORDER BY c.feature_index) FILTER (WHERE c.n > 0), []::INT[]) AS indices,
+       coalesce(list(c.n::BIGINT ORDER BY c.feature_index) FILTER (WHERE c.n > 0), []::BIGINT[]) AS counts
+FROM docs d LEFT JOIN inc_cells c ON c.doc_id = d.doc_id GROUP BY d.doc_id
+"""
+
+SPLIT_CORPUS_SQL = f"""
+WITH {_CLASSES}
+SELECT doc_id, label::INT AS label,
+       CASE WHEN ('0x' || substr(md5('42:' || doc_id::VARCHAR), 1, 8))::BIGINT % 10000 < 8000
+            THEN 'train' ELSE 'test' END AS split
+FROM resolved
+"""
+
+LOAD_LABELLED_CORPUS_SQL = f"""
+WITH {_CLASSES}
+SELECT a.doc_id, r.label::INT AS label, t.class_name, r.label IS NOT NULL AS valid, coalesce(a.text, '') AS text
+FROM articles a LEFT JOIN resolved r ON r.doc_id = a.doc_id LEFT JOIN topics t ON t.label = r.label
+"""
+
+DUPLICATE_ARTICLES_SQL = f"""
+WITH {_CLASSES}
+SELECT min(a.doc_id) AS first_doc_id, list(a.doc_id ORDER BY a.doc_id) AS doc_ids, count(*)::BIGINT AS n_docs,
+       coalesce(list(DISTINCT r.label::INT ORDER BY r.label::INT) FILTER (WHERE r.label IS NOT NULL), []::INT[]) AS labels,
+       count(DISTINCT r.label) > 1 AS conflicting
+FROM articles a LEFT JOIN resolved r ON r.doc_id = a.doc_id
+WHERE a.text IS NOT NULL AND a.text <> ''
+GROUP BY a.text HAVING count(*) >= 2
+"""
+
+DOCUMENT_TOKEN_STATS_SQL = f"""
+WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}
+SELECT a.doc_id, length(coalesce(a.text, ''))::BIGINT AS n_chars,
+       coalesce((SELECT count(*) FROM tokens t WHERE t.doc_id = a.doc_id), 0)::BIGINT AS n_tokens,
+       coalesce((SELECT count(*) FROM content c WHERE c.doc_id = a.doc_id), 0)::BIGINT AS n_content,
+       coalesce((SELECT count(DISTINCT term) FROM content c WHERE c.doc_id = a.doc_id), 0)::BIGINT
+         AS n_distinct_content
+FROM articles a
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}
+SELECT r.label::INT AS label,
+       CASE WHEN ('0x' || substr(md5('42:' || r.doc_id::VARCHAR), 1, 8))::BIGINT % 10000 < 8000
+            THEN 'train' ELSE 'test' END AS split,
+       t.class_name, count(*)::BIGINT AS n_docs,
+       count(*) FILTER (WHERE r.doc_id NOT IN (SELECT doc_id FROM content))::BIGINT AS n_no_content
+FROM resolved r JOIN topics t ON t.label = r.label GROUP BY 1, 2, 3
+"""
+
+ARTICLE_LINES_SQL = r"""
+WITH parts AS (
+  SELECT doc_id, string_split_regex(regexp_replace(text, '(\r\n|\n|\r)$', ''), '\r\n|\n|\r') AS ls
+  FROM articles WHERE text IS NOT NULL AND text <> ''
+)
+SELECT doc_id, generate_subscripts(ls, 1)::INT AS line_no, unnest(ls) AS line FROM parts
+"""
+
+TOKENIZE_ARTICLES_SQL = r"""
+SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]+') AS tokens FROM articles
+"""
