@@ -30,10 +30,12 @@ def frozen_vocabulary(w: Workload) -> Vocabulary:
 
 
 def corpus_vectors(w: Workload, vocab: Vocabulary, docs: DataFrame | None = None) -> DataFrame:
-    """(doc_id, label, indices, counts) for resolved articles (all of them, hits or not)."""
+    """(doc_id, label, indices, counts) for resolved articles (all of them, hits or not).
+
+    `docs` defaults to the resolved corpus; other columns it carries are kept."""
     if docs is None:
-        docs = C.resolved_corpus(w.tables.articles, w.classes)
-    return VE.document_cells(docs.select("doc_id", "label", "text"), w.lemmatizer, vocab).drop("text")
+        docs = C.resolved_corpus(w.tables.articles, w.classes).select("doc_id", "label", "text")
+    return VE.document_cells(docs, w.lemmatizer, vocab).drop("text")
 
 
 def incoming_vectors(w: Workload, vocab: Vocabulary, incoming: DataFrame | None = None) -> DataFrame:
