@@ -105,10 +105,31 @@ class Lemmatizer:
 
     # ---- inline form -------------------------------------------------------------
 
+    def preimage(self) -> list[str]:
+        """Every token that has a candidate in the lexicon: lexicon entries, exception
+        tokens, and the tokens the plural rules turn into a lexicon entry. Any other
+        token is its own lemma."""
+        out = set(self.lexicon) | set(self.exceptions)
+        for lemma in self.lexicon:
+            for suffix, repl in PLURAL_RULES:
+                if lemma.endswith(repl):
+                    out.add(lemma[:len(lemma) - len(repl)] + suffix)
+        return sorted(out)
+
     def lemma(self, token: Column) -> Column:
-        """The noun lemma of a token column (inline lists only)."""
+        """The noun lemma of a token column (inline lists only).
+
+        A hash-set test against the lexicon's pre-image comes first, so the
+        candidate logic runs only for the few tokens it can change.
+        """
         if not self.inline:
             raise ValueError("lexicon is too large to inline; use with_lemma")
+        pre = self.preimage()
+        if not pre:
+            return token
+        return F.when(token.isin(pre), self._full_lemma(token)).otherwise(token)
+
+    def _full_lemma(self, token: Column) -> Column:
         cands = _rule_candidates(token)
         if self.exceptions:
             exc_map = F.create_map(*[x for t, ls in self.exceptions.items()

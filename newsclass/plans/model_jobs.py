@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsclass.functions.hashing import is_train
-from newsclass.functions.libsvm import parse_line
+from newsclass.functions.libsvm import parse_lines
 from newsclass.operators.mlp import fit_mlp
 from newsclass.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from newsclass.operators.vocabulary import load_vocabulary, vocabulary_width
@@ -25,12 +25,10 @@ TOP_FEATURES = 10
 def parsed_lines(w: Workload) -> DataFrame:
     """Every LIBSVM line with (valid, error, label, indices, vals)."""
     width = vocabulary_width(w.tables.feature_terms)
-    p = parse_line(F.col("line"), list(w.classes.labels), width)
-    return (w.tables.libsvm_lines
-            .select("path", "line_no", p.alias("p"))
-            .select("path", "line_no", F.col("p.error").isNull().alias("valid"), F.col("p.error").alias("error"),
-                    F.col("p.label").alias("label"), F.col("p.indices").alias("indices"),
-                    F.col("p.vals").alias("vals")))
+    parsed = parse_lines(w.tables.libsvm_lines.select("path", "line_no", "line"), "line",
+                         list(w.classes.labels), width)
+    return parsed.select("path", "line_no", F.col("error").isNull().alias("valid"), "error", "label", "indices",
+                         "vals")
 
 
 def valid_lines(w: Workload, prefix: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from newsclass.functions.hashing import split_name
 from newsclass.functions.text import is_content_shape, tokenize
 from newsclass.operators import corpus as C
+from newsclass.operators.heavy_hitters import approximate_top_terms
 from newsclass.operators import vocabulary as V
 from newsclass.plans.context import Workload
 from newsclass.sources.files import write_vocabulary_file
@@ -163,3 +164,28 @@ def duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (grouped.where(F.col("n_docs") >= 2)
             .select("first_doc_id", "doc_ids", "n_docs", "labels",
                     (F.size("labels") > 1).alias("conflicting")))
+
+
+def approx_top_terms_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated top 40 content terms per class from one bounded-memory pass.
+
+    Each estimate is within 0.001 of the class's content-term occurrences of the
+    exact count (1000 counters per class and task).
+    """
+    w = Workload(spark, tables_dir)
+    docs = C.resolved_corpus(w.tables.articles, w.classes)
+    top = approximate_top_terms(_content_terms(w, docs, keep=("label",)), V.TOP_K, capacity=1000)
+    return top.select("label", w.classes.name_of(F.col("label")).alias("class_name"), "term", "n_est", "rank")
+
+
+def dedupe_incoming_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per incoming doc_id with the number of delivered copies.
+
+    Copies are exact, so any row of a doc_id represents it; the aggregation keeps
+    one per map task before the shuffle.
+    """
+    docs = Workload(spark, tables_dir).tables.incoming_documents
+    return docs.groupBy("doc_id").agg(
+        F.any_value("name", ignoreNulls=True).alias("name"), F.any_value("text", ignoreNulls=True).alias("text"),
+        F.any_value("submitted_at").alias("submitted_at"), F.any_value("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("n_copies"))

@@ -79,9 +79,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry long texts: per-row work on them is CPU-heavy.
+TEXT_TABLES = ("articles", "fetched_pages", "incoming_documents", "libsvm_lines")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one input table with its declared schema.
+
+    A text table whose files give the scan fewer splits than the cluster has
+    cores (a small table in one file) is spread round-robin over the cores, so
+    tokenising and parsing run in parallel. Large tables scan in many splits
+    and are left as they are.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if name in TEXT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 class Tables:
