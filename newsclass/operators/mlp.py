@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,5 +86,12 @@ def fit_mlp(rows: DataFrame, width: int, hidden: tuple[int, ...] = HIDDEN_LAYERS
     clf = MultilayerPerceptronClassifier(layers=[width, *hidden, len(labels)], maxIter=max_iter,
                                          blockSize=block_size, seed=seed, tol=tol,
                                          labelCol="_label", featuresCol="_features")
-    return MlpModel(clf.fit(train), labels, width)
+    # L-BFGS reads the rows once per iteration: keep the vectors instead of
+    # re-deriving them from text each time. Lost blocks are recomputed from lineage.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = clf.fit(train)
+    finally:
+        train.unpersist()
+    return MlpModel(model, labels, width)
 

@@ -1,8 +1,15 @@
-"""Shared inputs of the jobs: the tables of one folder and their frozen lookups."""
+"""Shared inputs of the jobs: the tables of one folder and their frozen lookups.
+
+The lookups (class legend, lemmatiser lists, stop words) are small tables read once
+per Spark application and input folder and then reused by every job, so a job does
+not start with a string of tiny collect jobs. Input folders are treated as
+immutable while an application runs.
+"""
 
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Any, Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +18,16 @@ from newsclass.operators.classes import Classes, StopWords
 from newsclass.sources.tables import Tables
 
 
+_LOOKUPS: dict[tuple[str, str, str], Any] = {}
+
+
+def _shared(w: "Workload", kind: str, build: Callable[[], Any]) -> Any:
+    key = (w.spark.sparkContext.applicationId, w.tables_dir, kind)
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = build()
+    return _LOOKUPS[key]
+
+
 class Workload:
     """Tables of one input folder plus the small lookups built from them once."""
 
@@ -24,12 +41,13 @@ class Workload:
 
     @cached_property
     def classes(self) -> Classes:
-        return Classes.from_table(self.tables.topics)
+        return _shared(self, "classes", lambda: Classes.from_table(self.tables.topics))
 
     @cached_property
     def lemmatizer(self) -> Lemmatizer:
-        return Lemmatizer.from_tables(self.tables.noun_lexicon, self.tables.noun_exceptions)
+        return _shared(self, "lemmatizer",
+                       lambda: Lemmatizer.from_tables(self.tables.noun_lexicon, self.tables.noun_exceptions))
 
     @cached_property
     def stop_words(self) -> StopWords:
-        return StopWords.from_table(self.tables.stop_words)
+        return _shared(self, "stop_words", lambda: StopWords.from_table(self.tables.stop_words))
