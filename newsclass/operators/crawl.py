@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from newsclass.functions.html import paragraphs
 from newsclass.operators.classes import Classes
+from newsclass.sources.tables import spread_small
 
 SELECTORS = ("story-content", "e2kc3sl0")
 TRAIN_PAGES = 8
@@ -115,7 +116,8 @@ def page_paragraphs(pages: DataFrame) -> DataFrame:
     Repeated fetches are not removed here; callers de-duplicate the extracted rows,
     which are much smaller than the HTML.
     """
-    return pages.where(is_usable_fetch()).select("fetch_id", "url", paragraphs(F.col("html")).alias("paras"))
+    usable = spread_small(pages.where(is_usable_fetch()).select("fetch_id", "url", "html"))
+    return usable.select("fetch_id", "url", paragraphs(F.col("html")).alias("paras"))
 
 
 def _selected(paras: Column, selector: str) -> Column:

@@ -79,8 +79,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-# Tables whose rows carry long texts: per-row work on them is CPU-heavy.
-TEXT_TABLES = ("articles", "fetched_pages", "incoming_documents", "libsvm_lines")
+# Tables whose rows carry texts that every job tokenises or parses: per-row work on
+# them is CPU-heavy. Fetched pages are spread only where paragraphs are extracted.
+TEXT_TABLES = ("articles", "incoming_documents", "libsvm_lines")
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame read in fewer splits than the cluster has cores (a small
+    table in one file) round-robin over the cores; leave larger ones as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -92,11 +102,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     and are left as they are.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    if name in TEXT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread_small(df) if name in TEXT_TABLES else df
 
 
 class Tables:
