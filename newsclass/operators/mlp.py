@@ -11,6 +11,7 @@ classes present and predictions mapped back, so any label set works.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,6 +27,7 @@ MAX_ITER = 200
 BLOCK_SIZE = 128
 TOLERANCE = 1e-6
 SEED = 42
+PARTITION_BYTES = 64 << 20
 
 
 def dense_vector(indices: Column, values: Column, width: int) -> Column:
@@ -86,8 +88,14 @@ def fit_mlp(rows: DataFrame, width: int, hidden: tuple[int, ...] = HIDDEN_LAYERS
     clf = MultilayerPerceptronClassifier(layers=[width, *hidden, len(labels)], maxIter=max_iter,
                                          blockSize=block_size, seed=seed, tol=tol,
                                          labelCol="_label", featuresCol="_features")
-    # L-BFGS reads the rows once per iteration: keep the vectors instead of
-    # re-deriving them from text each time. Lost blocks are recomputed from lineage.
+    # L-BFGS runs one job per iteration over all partitions: size the partitions by
+    # data volume (about 64 MB of dense vectors each) so small training sets do not pay
+    # for idle tasks 200 times, and keep the vectors instead of re-deriving them from
+    # text each time. Lost blocks are recomputed from lineage.
+    n_rows = rows.count()
+    wanted = max(1, math.ceil(n_rows * (8 * width + 64) / PARTITION_BYTES))
+    if wanted < train.rdd.getNumPartitions():
+        train = train.coalesce(wanted)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = clf.fit(train)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsclass.functions.lemma import Lemmatizer
 from newsclass.operators.classes import Classes, StopWords
+from newsclass.operators.vocabulary import vocabulary_width
 from newsclass.sources.tables import Tables
 
 
@@ -48,6 +49,11 @@ class Workload:
         return _shared(self, "lemmatizer",
                        lambda: Lemmatizer.from_tables(self.tables.noun_lexicon, self.tables.noun_exceptions))
 
+    @cached_property
+    def feature_width(self) -> int:
+        """Largest line number of the frozen vocabulary table."""
+        return _shared(self, "feature_width", lambda: vocabulary_width(self.tables.feature_terms))
+
     @cached_property
     def stop_words(self) -> StopWords:
         return _shared(self, "stop_words", lambda: StopWords.from_table(self.tables.stop_words))

@@ -14,7 +14,7 @@ from newsclass.functions.hashing import is_train
 from newsclass.functions.libsvm import parse_lines
 from newsclass.operators.mlp import fit_mlp
 from newsclass.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
-from newsclass.operators.vocabulary import load_vocabulary, vocabulary_width
+from newsclass.operators.vocabulary import load_vocabulary
 from newsclass.plans.context import Workload
 
 TRAIN_PREFIX = "classify_input/"
@@ -24,7 +24,7 @@ TOP_FEATURES = 10
 
 def parsed_lines(w: Workload) -> DataFrame:
     """Every LIBSVM line with (valid, error, label, indices, vals)."""
-    width = vocabulary_width(w.tables.feature_terms)
+    width = w.feature_width
     parsed = parse_lines(w.tables.libsvm_lines.select("path", "line_no", "line"), "line",
                          list(w.classes.labels), width)
     return parsed.select("path", "line_no", F.col("error").isNull().alias("valid"), "error", "label", "indices",
@@ -41,12 +41,12 @@ def split_key() -> F.Column:
 
 
 def _nb_on_all_training(w: Workload) -> NaiveBayesModel:
-    return fit_naive_bayes(valid_lines(w, TRAIN_PREFIX), vocabulary_width(w.tables.feature_terms))
+    return fit_naive_bayes(valid_lines(w, TRAIN_PREFIX), w.feature_width)
 
 
 def _holdout_predictions(w: Workload) -> DataFrame:
     rows = valid_lines(w, TRAIN_PREFIX).withColumn("_train", is_train(split_key()))
-    model = fit_naive_bayes(rows.where("_train"), vocabulary_width(w.tables.feature_terms))
+    model = fit_naive_bayes(rows.where("_train"), w.feature_width)
     return model.predict(rows.where(~F.col("_train")))
 
 
@@ -137,20 +137,20 @@ def evaluate_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out accuracy of the 5-4 hidden-layer network on the stable 80/20 split."""
     w = Workload(spark, tables_dir)
     rows = valid_lines(w, TRAIN_PREFIX).withColumn("_train", is_train(split_key()))
-    model = fit_mlp(rows.where("_train"), vocabulary_width(w.tables.feature_terms))
+    model = fit_mlp(rows.where("_train"), w.feature_width)
     return accuracy(model.predict(rows.where(~F.col("_train"))))
 
 
 def fit_mlp_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the 5-4 hidden-layer network trained on every valid training line."""
     w = Workload(spark, tables_dir)
-    return fit_mlp(valid_lines(w, TRAIN_PREFIX), vocabulary_width(w.tables.feature_terms)).weights(spark)
+    return fit_mlp(valid_lines(w, TRAIN_PREFIX), w.feature_width).weights(spark)
 
 
 def classify_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retrain the network on all training lines and classify every line to classify."""
     w = Workload(spark, tables_dir)
-    model = fit_mlp(valid_lines(w, TRAIN_PREFIX), vocabulary_width(w.tables.feature_terms))
+    model = fit_mlp(valid_lines(w, TRAIN_PREFIX), w.feature_width)
     scored = model.predict(valid_lines(w, SCORE_PREFIX))
     return scored.select("path", "line_no", "prediction",
                          w.classes.name_of(F.col("prediction")).alias("class_name"), "probability")

@@ -25,8 +25,7 @@ def built_vocabulary(w: Workload, articles: DataFrame | None = None) -> Vocabula
 
 
 def frozen_vocabulary(w: Workload) -> Vocabulary:
-    ft = w.tables.feature_terms
-    return Vocabulary.from_frame(V.load_vocabulary(ft), V.vocabulary_width(ft))
+    return Vocabulary.from_frame(V.load_vocabulary(w.tables.feature_terms), w.feature_width)
 
 
 def corpus_vectors(w: Workload, vocab: Vocabulary, docs: DataFrame | None = None) -> DataFrame:
