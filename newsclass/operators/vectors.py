@@ -40,12 +40,17 @@ def document_cells(docs: DataFrame, lemmatizer: Lemmatizer, vocab: Vocabulary,
     if lemmatizer.inline and len(vocab.index) <= INLINE_VOCABULARY_LIMIT:
         lemmas = lemmatizer.lemmatize_array(tokenize(F.col(text_col)))
         hits = F.filter(F.transform(lemmas, lambda t: feature_index_of(vocab, t)), lambda i: i.isNotNull())
-        with_hits = docs.withColumn("_hits", hits)
-        idx = F.array_sort(F.array_distinct(F.col("_hits")))
-        counts = F.transform(F.col("indices"),
-                             lambda i: F.size(F.filter(F.col("_hits"), lambda h: h == i)).cast("bigint"))
-        return (with_hits.withColumn("indices", idx)
-                .withColumn("counts", counts).drop("_hits"))
+        # Counts are run lengths of the sorted hits: the first position of each distinct
+        # index comes from a native array scan, so no per-index lambda walks all hits.
+        sorted_hits = F.col("_hits")
+        firsts = F.col("_firsts")
+        end = F.size(sorted_hits).cast("long") + 1
+        counts = F.transform(firsts, lambda f, k: (F.coalesce(F.try_element_at(firsts, k + 2), end) - f)
+                             .cast("bigint"))
+        return (docs.withColumn("_hits", F.array_sort(hits))
+                .withColumn("indices", F.array_distinct("_hits"))
+                .withColumn("_firsts", F.transform("indices", lambda i: F.array_position(sorted_hits, i)))
+                .withColumn("counts", counts).drop("_hits", "_firsts"))
     # General form: occurrences joined to the vocabulary, counted per document.
     keyed = docs.withColumn("_row", F.monotonically_increasing_id())
     occ = token_occurrences(keyed.select(F.col("_row").alias("doc_id"), F.col(text_col).alias("text")),
