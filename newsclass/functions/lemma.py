@@ -105,12 +105,15 @@ class Lemmatizer:
 
     # ---- inline form -------------------------------------------------------------
 
-    def preimage(self) -> list[str]:
-        """Every token that has a candidate in the lexicon: lexicon entries, exception
-        tokens, and the tokens the plural rules turn into a lexicon entry. Any other
-        token is its own lemma."""
-        out = set(self.lexicon) | set(self.exceptions)
-        for lemma in self.lexicon:
+    def preimage(self, lemmas: list[str] | None = None) -> list[str]:
+        """Every token that can have a lemma among `lemmas` (default: the lexicon): the
+        lemmas themselves, exception tokens listing one of them, and the tokens the
+        plural rules turn into one of them. With the lexicon, any other token is its
+        own lemma."""
+        targets = set(self.lexicon if lemmas is None else lemmas)
+        out = set(targets)
+        out |= {t for t, ls in self.exceptions.items() if lemmas is None or targets.intersection(ls)}
+        for lemma in targets:
             for suffix, repl in PLURAL_RULES:
                 if lemma.endswith(repl):
                     out.add(lemma[:len(lemma) - len(repl)] + suffix)

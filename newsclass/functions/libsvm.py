@@ -24,35 +24,36 @@ CELL_PATTERN = f"^[0-9]+:{NUMBER}$"
 def parse_lines(df: DataFrame, line_col: str, labels: list[int], width: int) -> DataFrame:
     """Add `error`, `label`, `indices` and `vals` to each row of `df`.
 
-    Intermediate results are separate columns, so each piece (trimming, field
-    split, cell parse) is computed once per line.
+    Only native array and regex functions are used (no per-cell lambdas): one
+    regex validates all cells of a line, `regexp_extract_all` pulls indices and
+    values, and order is checked by comparing the indices with their sorted,
+    de-duplicated copy.
     """
     trimmed = F.regexp_replace(F.col(line_col), r"^[ \t\r]+|[ \t\r]+$", "")
     staged = (df.withColumn("_t", trimmed)
-              .withColumn("_f", F.split(F.col("_t"), r"[ \t]+"))
-              .withColumn("_head", F.element_at(F.col("_f"), 1))
-              .withColumn("_cells", F.when(F.size("_f") > 1, F.slice(F.col("_f"), 2, F.greatest(F.size("_f") - 1, F.lit(1))))
-                          .otherwise(F.array().cast("array<string>")))
-              .withColumn("_parts", F.transform("_cells", lambda c: F.split(c, ":", 2)))
-              .withColumn("_idx", F.transform("_parts", lambda p: F.element_at(p, 1).try_cast("bigint")))
-              .withColumn("_vals", F.transform("_parts", lambda p: F.element_at(p, 2).try_cast("double")))
-              .withColumn("_label", F.col("_head").try_cast("double")))
+              .withColumn("_head", F.regexp_extract(F.col("_t"), r"^[^ \t]*", 0))
+              .withColumn("_label", F.col("_head").try_cast("double"))
+              .withColumn("_idx", F.regexp_extract_all(F.col("_t"), F.lit(r"[ \t]([0-9]+):"), 1)
+                          .try_cast("array<bigint>"))
+              .withColumn("_vals", F.regexp_extract_all(F.col("_t"), F.lit(r":([^ \t]*)"), 1)
+                          .try_cast("array<double>")))
     idx = F.col("_idx")
-    n_pairs = F.greatest(F.size(idx) - 1, F.lit(0))
-    ascending = F.forall(F.zip_with(F.slice(idx, 1, n_pairs), F.slice(idx, 2, n_pairs), lambda a, b: b > a),
-                         lambda ok: ok)
+    cells_ok = F.col("_t").rlike(f"^[^ \\t]+([ \\t]+[0-9]+:{NUMBER})*$")
+    in_range = (F.size(F.array_compact(idx)) == F.size(idx)) & (
+        (F.size(idx) == 0) | ((F.array_min(idx) >= 1) & (F.array_max(idx) <= width)))
+    ascending = idx == F.array_sort(F.array_distinct(idx))
     error = (F.when(F.col("_t") == "", F.lit("blank"))
              .when(~(F.col("_head").rlike(LABEL_PATTERN) & F.col("_label").isin([float(x) for x in labels])),
                    F.lit("label"))
-             .when(~F.forall("_cells", lambda c: c.rlike(CELL_PATTERN)), F.lit("cell"))
-             .when(~F.forall(idx, lambda i: i.isNotNull() & (i >= 1) & (i <= width)), F.lit("range"))
-             .when((F.size(idx) > 1) & ~ascending, F.lit("order")))
+             .when(~cells_ok, F.lit("cell"))
+             .when(~in_range, F.lit("range"))
+             .when(~ascending, F.lit("order")))
     valid = F.col("error").isNull()
     return (staged.withColumn("error", error)
             .withColumn("label", F.when(valid, F.col("_label").cast("int")))
             .withColumn("indices", F.when(valid, idx.cast("array<int>")))
             .withColumn("vals", F.when(valid, F.col("_vals")))
-            .drop("_t", "_f", "_head", "_cells", "_parts", "_idx", "_vals", "_label"))
+            .drop("_t", "_head", "_idx", "_vals", "_label"))
 
 
 def parse_line(line: Column, labels: list[int], width: int) -> Column:

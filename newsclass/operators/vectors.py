@@ -38,8 +38,13 @@ def document_cells(docs: DataFrame, lemmatizer: Lemmatizer, vocab: Vocabulary,
     filter applies. Documents without a hit get empty arrays.
     """
     if lemmatizer.inline and len(vocab.index) <= INLINE_VOCABULARY_LIMIT:
-        lemmas = lemmatizer.lemmatize_array(tokenize(F.col(text_col)))
-        hits = F.filter(F.transform(lemmas, lambda t: feature_index_of(vocab, t)), lambda i: i.isNotNull())
+        # Only tokens in the vocabulary's pre-image can count; a hash-set test drops the
+        # rest before any lemma is computed.
+        reachable = lemmatizer.preimage(list(vocab.index))
+        tokens = F.filter(tokenize(F.col(text_col)), lambda t: t.isin(reachable)) if reachable \
+            else F.array().cast("array<string>")
+        hits = F.filter(F.transform(tokens, lambda t: feature_index_of(vocab, lemmatizer.lemma(t))),
+                        lambda i: i.isNotNull())
         # Counts are run lengths of the sorted hits: the first position of each distinct
         # index comes from a native array scan, so no per-index lambda walks all hits.
         sorted_hits = F.col("_hits")
