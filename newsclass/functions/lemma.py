@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsclass.functions.small import try_collect_bounded
+from newsclass.functions.sql_text import sql_ident, sql_in, sql_str
 
 # Regular plural rules, in priority order: (suffix, replacement).
 PLURAL_RULES: list[tuple[str, str]] = [
@@ -119,8 +120,8 @@ class Lemmatizer:
                     out.add(lemma[:len(lemma) - len(repl)] + suffix)
         return sorted(out)
 
-    def lemma(self, token: Column) -> Column:
-        """The noun lemma of a token column (inline lists only).
+    def lemma_sql(self, var: str) -> str:
+        """SQL text of the lemma of the string expression `var` (inline lists only).
 
         A hash-set test against the lexicon's pre-image comes first, so the
         candidate logic runs only for the few tokens it can change.
@@ -129,25 +130,34 @@ class Lemmatizer:
             raise ValueError("lexicon is too large to inline; use with_lemma")
         pre = self.preimage()
         if not pre:
-            return token
-        return F.when(token.isin(pre), self._full_lemma(token)).otherwise(token)
+            return var
 
-    def _full_lemma(self, token: Column) -> Column:
-        cands = _rule_candidates(token)
+        def cand(value: str, order: str) -> str:
+            return f"named_struct('len', length({value}), 'ord', {order}, 'cand', {value})"
+
+        rules = ", ".join(
+            f"CASE WHEN endswith({var}, {sql_str(suffix)}) THEN "
+            + cand(f"concat(substr({var}, 1, length({var}) - {len(suffix)}), {sql_str(repl)})", str(i + 1))
+            + " END"
+            for i, (suffix, repl) in enumerate(PLURAL_RULES))
+        cands = f"filter(array({cand(var, '0')}, {rules}), _lc -> _lc IS NOT NULL)"
         if self.exceptions:
-            exc_map = F.create_map(*[x for t, ls in self.exceptions.items()
-                                     for x in (F.lit(t), F.array(*[F.lit(v) for v in ls]))])
-            exc = F.try_element_at(exc_map, token)
-            cands = F.when(exc.isNotNull(), _exception_candidates(token, exc)).otherwise(cands)
-        if self.lexicon:
-            kept = F.filter(cands, lambda c: c["cand"].isin(self.lexicon))
-        else:
-            kept = F.filter(cands, lambda c: F.lit(False))
-        return F.coalesce(F.array_min(kept)["cand"], token)
-
-    def lemmatize_array(self, tokens: Column) -> Column:
-        """Lemmas of an array of tokens, element by element (inline lists only)."""
-        return F.transform(tokens, lambda t: self.lemma(t))
+            exc_map = "map(" + ", ".join(
+                f"{sql_str(t)}, array({', '.join(sql_str(v) for v in ls)})" for t, ls in self.exceptions.items()) + ")"
+            exc = f"try_element_at({exc_map}, {var})"
+            cands = (f"CASE WHEN {exc} IS NOT NULL THEN concat(array({cand(var, '0')}), "
+                     f"transform({exc}, (_le, _li) -> {cand('_le', '_li + 1')})) ELSE {cands} END")
+        kept = f"filter({cands}, _lk -> {sql_in('_lk.cand', self.lexicon)})"
+        full = f"coalesce(array_min({kept}).cand, {var})"
+        return f"CASE WHEN {sql_in(var, pre)} THEN {full} ELSE {var} END"
+
+    def lemma(self, token_col: str) -> Column:
+        """The noun lemma of the string column named `token_col` (inline lists only)."""
+        return F.expr(self.lemma_sql(sql_ident(token_col)))
+
+    def lemmatize_array(self, tokens_col: str) -> Column:
+        """Lemmas of the array column named `tokens_col`, element by element (inline lists only)."""
+        return F.expr(f"transform({sql_ident(tokens_col)}, _t -> {self.lemma_sql('_t')})")
 
     # ---- general form ------------------------------------------------------------
 
@@ -155,7 +165,7 @@ class Lemmatizer:
         """(token, lemma) for the distinct non-null tokens of a DataFrame."""
         distinct = tokens.select(F.col(token_col).alias("token")).where(F.col("token").isNotNull()).distinct()
         if self.inline:
-            return distinct.select("token", self.lemma(F.col("token")).alias("lemma"))
+            return distinct.select("token", self.lemma("token").alias("lemma"))
         exc = (self.exceptions_df.groupBy("token")
                .agg(F.array_sort(F.collect_set("lemma")).alias("exc")))
         with_exc = distinct.join(exc, "token", "left")
@@ -171,7 +181,7 @@ class Lemmatizer:
     def with_lemma(self, df: DataFrame, token_col: str = "token", lemma_col: str = "lemma") -> DataFrame:
         """Add the lemma of `token_col` to every row of `df`."""
         if self.inline:
-            return df.withColumn(lemma_col, self.lemma(F.col(token_col)))
+            return df.withColumn(lemma_col, self.lemma(token_col))
         table = self.lemma_table(df, token_col).withColumnRenamed("token", token_col) \
             .withColumnRenamed("lemma", lemma_col)
         return df.join(table, token_col, "left")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsclass.functions.small import collect_bounded, try_collect_bounded
+from newsclass.functions.sql_text import sql_ident, sql_in
 
 MAX_CLASSES = 10_000
 MAX_INLINE_STOP_WORDS = 200_000
@@ -89,10 +90,11 @@ class StopWords:
     def drop_stop_words(self, df: DataFrame, term_col: str) -> DataFrame:
         """Rows of `df` whose `term_col` is on no stop list."""
         if self.words is not None:
-            return df.where(~F.col(term_col).isin(self.words)) if self.words else df
+            return df.where(F.expr(f"NOT {sql_in(sql_ident(term_col), self.words)}")) if self.words else df
         return df.join(self.table.withColumnRenamed("word", term_col), term_col, "left_anti")
 
-    def is_stop_word(self, term: Column) -> Column:
+    def is_stop_word_sql(self, term: str) -> str:
+        """SQL text testing the string expression `term` against the inlined lists."""
         if self.words is None:
             raise ValueError("stop list too large to inline; use drop_stop_words")
-        return term.isin(self.words) if self.words else F.lit(False)
+        return sql_in(term, self.words)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsclass.functions.small import collect_bounded
+from newsclass.functions.sql_text import sql_double, sql_ident
 
 MAX_PARAMETERS = 50_000_000
 
@@ -43,15 +44,16 @@ class NaiveBayesModel:
     width: int
     smoothing: float
 
-    def scores(self, indices: Column, values: Column) -> Column:
-        """Array of class scores, in ascending label order."""
-        cells = F.arrays_zip(indices.alias("i"), values.cast("array<double>").alias("v"))
+    def scores(self, indices: str, values: str) -> Column:
+        """Array of class scores for the columns named `indices` and `values`, in
+        ascending label order; the parameters are constants of the expression."""
         out = []
         for prior, lik in zip(self.log_prior, self.log_likelihood):
-            theta = F.array(*[F.lit(x) for x in lik]) if lik else F.array().cast("array<double>")
-            out.append(F.lit(prior) + F.aggregate(
-                cells, F.lit(0.0), lambda acc, c: acc + c["v"] * F.element_at(theta, c["i"])))
-        return F.array(*out)
+            theta = f"array({', '.join(sql_double(x) for x in lik)})" if lik else "CAST(array() AS ARRAY<DOUBLE>)"
+            dot = (f"aggregate(zip_with({sql_ident(indices)}, {sql_ident(values)}, "
+                   f"(_i, _v) -> CAST(_v AS DOUBLE) * element_at({theta}, _i)), 0D, (_a, _x) -> _a + _x)")
+            out.append(f"{sql_double(prior)} + {dot}")
+        return F.expr(f"array({', '.join(out)})")
 
     def predict(self, df: DataFrame, indices: str = "indices", values: str = "vals") -> DataFrame:
         """Add `prediction` (label) and `probability` (array over the model's labels)."""
@@ -60,7 +62,7 @@ class NaiveBayesModel:
         exps = F.transform(s, lambda x: F.exp(x - F.array_max(s)))
         total = F.aggregate(exps, F.lit(0.0), lambda a, x: a + x)
         labels = F.array(*[F.lit(x) for x in self.labels])
-        return (df.withColumn("_scores", self.scores(F.col(indices), F.col(values)))
+        return (df.withColumn("_scores", self.scores(indices, values))
                 .withColumn("prediction", F.element_at(labels, pos.cast("int")).cast("int"))
                 .withColumn("probability", F.transform(exps, lambda e: e / total))
                 .drop("_scores"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsclass.functions.lemma import Lemmatizer
+from newsclass.functions.sql_text import sql_ident, sql_in, sql_string_map
 from newsclass.functions.text import tokenize
 from newsclass.operators.corpus import token_occurrences
 from newsclass.operators.vocabulary import Vocabulary
@@ -19,15 +20,15 @@ from newsclass.operators.vocabulary import Vocabulary
 INLINE_VOCABULARY_LIMIT = 200_000
 
 
-def _vocab_map(vocab: Vocabulary) -> Column:
-    return F.create_map(*[F.lit(x) for t, i in sorted(vocab.index.items()) for x in (t, i)])
+def _vocab_map_sql(vocab: Vocabulary) -> str:
+    return sql_string_map(sorted(vocab.index.items()))
 
 
-def feature_index_of(vocab: Vocabulary, term: Column) -> Column:
-    """Feature index of a term column, null outside the vocabulary."""
+def feature_index_of(vocab: Vocabulary, term_col: str) -> Column:
+    """Feature index of the string column named `term_col`, null outside the vocabulary."""
     if not vocab.index:
         return F.lit(None).cast("int")
-    return F.try_element_at(_vocab_map(vocab), term).cast("int")
+    return F.expr(f"CAST(try_element_at({_vocab_map_sql(vocab)}, {sql_ident(term_col)}) AS INT)")
 
 
 def document_cells(docs: DataFrame, lemmatizer: Lemmatizer, vocab: Vocabulary,
@@ -41,10 +42,10 @@ def document_cells(docs: DataFrame, lemmatizer: Lemmatizer, vocab: Vocabulary,
         # Only tokens in the vocabulary's pre-image can count; a hash-set test drops the
         # rest before any lemma is computed.
         reachable = lemmatizer.preimage(list(vocab.index))
-        tokens = F.filter(tokenize(F.col(text_col)), lambda t: t.isin(reachable)) if reachable \
-            else F.array().cast("array<string>")
-        hits = F.filter(F.transform(tokens, lambda t: feature_index_of(vocab, lemmatizer.lemma(t))),
-                        lambda i: i.isNotNull())
+        hits = F.expr(
+            f"filter(transform(filter(_tokens, _t -> {sql_in('_t', reachable)}), "
+            f"_t -> CAST(try_element_at({_vocab_map_sql(vocab)}, {lemmatizer.lemma_sql('_t')}) AS INT)), "
+            f"_i -> _i IS NOT NULL)") if vocab.index else F.array().cast("array<int>")
         # Counts are run lengths of the sorted hits: the first position of each distinct
         # index comes from a native array scan, so no per-index lambda walks all hits.
         sorted_hits = F.col("_hits")
@@ -52,7 +53,8 @@ def document_cells(docs: DataFrame, lemmatizer: Lemmatizer, vocab: Vocabulary,
         end = F.size(sorted_hits).cast("long") + 1
         counts = F.transform(firsts, lambda f, k: (F.coalesce(F.try_element_at(firsts, k + 2), end) - f)
                              .cast("bigint"))
-        return (docs.withColumn("_hits", F.array_sort(hits))
+        return (docs.withColumn("_tokens", tokenize(F.col(text_col)))
+                .withColumn("_hits", F.array_sort(hits)).drop("_tokens")
                 .withColumn("indices", F.array_distinct("_hits"))
                 .withColumn("_firsts", F.transform("indices", lambda i: F.array_position(sorted_hits, i)))
                 .withColumn("counts", counts).drop("_hits", "_firsts"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsclass.functions.hashing import split_name
-from newsclass.functions.text import is_content_shape, tokenize
+from newsclass.functions.sql_text import sql_str
+from newsclass.functions.text import CONTENT_TERM_PATTERN, MIN_TERM_LENGTH, tokenize
 from newsclass.operators import corpus as C
 from newsclass.operators.heavy_hitters import approximate_top_terms
 from newsclass.operators import vocabulary as V
@@ -112,8 +113,10 @@ def _content_arrays(w: Workload, docs: DataFrame) -> DataFrame:
     lem = w.lemmatizer
     tokens = tokenize(F.col("text"))
     if lem.inline and w.stop_words.words is not None:
-        lemmas = lem.lemmatize_array(F.col("_tokens"))
-        content = F.filter(lemmas, lambda t: is_content_shape(t) & ~w.stop_words.is_stop_word(t))
+        content = F.expr(
+            f"filter(transform(_tokens, _t -> {lem.lemma_sql('_t')}), "
+            f"_x -> _x RLIKE {sql_str(CONTENT_TERM_PATTERN)} AND length(_x) >= {MIN_TERM_LENGTH} "
+            f"AND NOT {w.stop_words.is_stop_word_sql('_x')})")
         return (docs.withColumn("_tokens", tokens)
                 .withColumn("n_tokens", F.size("_tokens").cast("bigint"))
                 .withColumn("content", content).drop("_tokens"))

@@ -59,7 +59,7 @@ def match_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab = built_vocabulary(w)
     occ = C.token_occurrences(C.resolved_corpus(w.tables.articles, w.classes), w.lemmatizer)
     return (occ.select("doc_id", "pos", F.col("lemma").alias("term"),
-                       VE.feature_index_of(vocab, F.col("lemma")).alias("feature_index"))
+                       VE.feature_index_of(vocab, "lemma").alias("feature_index"))
             .where(F.col("feature_index").isNotNull()))
 
 

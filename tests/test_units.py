@@ -57,7 +57,8 @@ def test_mini_corpus_vocabulary_and_lines(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, label int, text string")
     lem = Lemmatizer.from_lists(LEXICON, EXCEPTIONS)
     stop = set("the and on it is a said like won".split())
-    terms = (docs.select("doc_id", "label", F.explode(lem.lemmatize_array(tokenize(F.col("text")))).alias("term"))
+    terms = (docs.withColumn("tokens", tokenize(F.col("text")))
+             .select("doc_id", "label", F.explode(lem.lemmatize_array("tokens")).alias("term"))
              .where(F.col("term").rlike(r"^\p{L}{3,}$") & ~F.col("term").isin(sorted(stop))))
     top = top_terms_per_class(class_term_counts(terms), 2)
     vocab_df = number_vocabulary(top)
