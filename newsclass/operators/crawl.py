@@ -162,11 +162,22 @@ def empty_extractions(pages: DataFrame, selectors: tuple[str, ...] = SELECTORS)
             .dropDuplicates(["fetch_id"]))
 
 
+def _needed_pages(pages: DataFrame, fetch_ids: DataFrame) -> DataFrame:
+    """Usable page rows whose fetch_id is among `fetch_ids`.
+
+    The semi join runs before any de-duplication or extraction, so only the pages
+    hits point at move; with few hits AQE broadcasts the ids and the page log is
+    filtered in place.
+    """
+    ids = fetch_ids.select("fetch_id").where(F.col("fetch_id").isNotNull()).distinct()
+    return pages.where(is_usable_fetch()).join(ids, "fetch_id", "left_semi")
+
+
 def attach_pages(hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Hits with fetch_id and html of the latest usable download of their url."""
     latest = latest_per_url(pages).select("url", F.col("ok_fetch_id").alias("fetch_id"))
     with_id = hits.join(latest, "url", "left")
-    html = pages.where(is_usable_fetch()).select("fetch_id", "html").dropDuplicates(["fetch_id"])
+    html = _needed_pages(pages, with_id).select("fetch_id", "html").dropDuplicates(["fetch_id"])
     return with_id.join(html, "fetch_id", "left")
 
 
@@ -174,6 +185,6 @@ def hit_articles(hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Hits with fetch_id and the assembled article text of that fetch ('' if none)."""
     latest = latest_per_url(pages).select("url", F.col("ok_fetch_id").alias("fetch_id"))
     with_id = hits.join(latest, "url", "left")
-    arts = assemble_articles(pages).select("fetch_id", F.col("text").alias("_text"))
+    arts = assemble_articles(_needed_pages(pages, with_id)).select("fetch_id", F.col("text").alias("_text"))
     return (with_id.join(arts, "fetch_id", "left")
             .withColumn("text", F.coalesce("_text", F.lit(""))).drop("_text"))
