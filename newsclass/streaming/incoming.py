@@ -31,7 +31,7 @@ from newsclass.plans.pipeline_jobs import fit_corpus_naive_bayes
 from newsclass.plans.vector_jobs import frozen_vocabulary
 from newsclass.sources.bundle import NaiveBayesBundle
 from newsclass.sources.storage import shared_dir
-from newsclass.sources.tables import SCHEMAS
+from newsclass.sources.tables import SCHEMAS, table_path
 
 LATE_AFTER = "24 hours"
 WATERMARK_DELAY = "25 hours"
@@ -39,10 +39,18 @@ WINDOW = "1 hour"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An input table read as a stream of its Parquet files, with the declared schema."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(tables_dir))
+    """An input table read as a stream of its Parquet files, with the declared schema.
+
+    A table stored as a folder of files streams that folder (new files are new
+    input); a table stored as one file streams its folder filtered to that name.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    path = table_path(tables_dir, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:

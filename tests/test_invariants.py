@@ -124,3 +124,42 @@ def test_dedupe_counts_copies(spark, small):
     rows = text_jobs.dedupe_incoming_documents(spark, small).collect()
     assert sum(r["n_copies"] for r in rows) == spark.read.parquet(f"{small}/incoming_documents.parquet").count()
     assert len({r["doc_id"] for r in rows}) == len(rows)
+
+
+def test_stream_restart_mid_way(spark, small, tmp_path):
+    """Arrivals split over files, re-deliveries across them; the job stops after the first
+    files and restarts when the rest arrive: final rows equal the batch result, none twice."""
+    from newsclass.sources.bundle import NaiveBayesBundle
+    from newsclass.sources.tables import SCHEMAS
+
+    w = pipeline_jobs.Workload(spark, small)
+    model, vocab = pipeline_jobs.fit_corpus_naive_bayes(w, str(tmp_path / "train"))
+    bundle = NaiveBayesBundle(model, vocab, w.lemmatizer, w.classes)
+    docs = spark.read.parquet(f"{small}/incoming_documents.parquet").orderBy("received_at", "doc_id")
+    rows = docs.collect()
+    arrivals = tmp_path / "arrivals"
+    thirds = [rows[: len(rows) // 3], rows[len(rows) // 3: 2 * len(rows) // 3], rows[2 * len(rows) // 3:]]
+    # Re-deliver the first document in every later file.
+    thirds[1] = thirds[1] + rows[:1]
+    thirds[2] = thirds[2] + rows[:1]
+
+    def arrive(i):
+        spark.createDataFrame(thirds[i], docs.schema).coalesce(1).write.parquet(str(arrivals / f"batch-{i}"))
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["incoming_documents"]).option("recursiveFileLookup", "true") \
+            .parquet(str(arrivals))
+        q = incoming.classify_stream(stream, bundle, str(tmp_path / "out"), str(tmp_path / "ck"))
+        q.awaitTermination()
+
+    arrive(0)
+    run()
+    first = spark.read.parquet(str(tmp_path / "out")).count()
+    arrive(1)
+    arrive(2)
+    run()
+    out = spark.read.parquet(str(tmp_path / "out"))
+    cols = ["doc_id", "prediction", "class_name", "probability"]
+    assert 0 < first < out.count()
+    assert out.count() == out.select("doc_id").distinct().count()
+    assert _rows(out, cols) == _rows(pipeline_jobs.classify_incoming_naive_bayes(spark, small), cols)
