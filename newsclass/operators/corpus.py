@@ -72,10 +72,3 @@ def content_terms(occurrences: DataFrame, stop_words: StopWords) -> DataFrame:
     """
     shaped = occurrences.where(is_content_shape(F.col("lemma"))).withColumnRenamed("lemma", "term")
     return stop_words.drop_stop_words(shaped, "term")
-
-
-def corpus_content_terms(articles: DataFrame, classes: Classes, lemmatizer: Lemmatizer,
-                         stop_words: StopWords) -> DataFrame:
-    """(doc_id, label, pos, term): content terms of the resolved corpus."""
-    occ = token_occurrences(resolved_corpus(articles, classes), lemmatizer, keep=("label",))
-    return content_terms(occ.drop("token"), stop_words)

@@ -79,11 +79,6 @@ def dense_counts(indices: Column, counts: Column, width: int) -> Column:
                        lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0)).cast("bigint"))
 
 
-def _number_text(x: Column) -> Column:
-    """Render a count or value: whole numbers without decimals."""
-    return F.when(x == F.floor(x), F.format_string("%d", x.cast("bigint"))).otherwise(x.cast("string"))
-
-
 def sparse_libsvm_line(label: Column, indices: Column, values: Column) -> Column:
     """'label i:v i:v …' with single spaces and integers written without decimals."""
     cells = F.transform(F.arrays_zip(indices.alias("i"), values.alias("v")),
