@@ -185,7 +185,8 @@ def stream_class_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFram
 
 def extract_articles_streams(stream: DataFrame, base: str):
     """Start the two queries: responses set apart (bad status or body) appended to their
-    table, and the earliest valid response per (term, window, page) kept as state."""
+    table, and the earliest valid response per (term, window, page) kept as state, each
+    micro-batch writing only the keys whose earliest response changed."""
     d = CR.with_docs(stream)
     rejected = (d.where(F.col("reason").isNotNull()).drop("docs")
                 .writeStream.format("parquet").outputMode("append")
@@ -198,22 +199,22 @@ def extract_articles_streams(stream: DataFrame, base: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/best/batch={batch_id}")
 
-    kept = (best.writeStream.outputMode("complete").foreachBatch(write_batch)
+    kept = (best.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", f"{base}/checkpoint-best").trigger(availableNow=True).start())
     return rejected, kept
 
 
-def stream_extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The crawl-to-article job over search responses read as a stream."""
-    w = Workload(spark, tables_dir)
-    base = job_dir(spark, "stream_extract_articles", tables_dir)
-    for q in extract_articles_streams(stream_table(spark, tables_dir, "search_responses"), base):
-        _run(q)
+def articles_from_state(spark: SparkSession, w: Workload, base: str) -> DataFrame:
+    """The crawl's article rows from the kept responses under `base`, joined with the
+    fetch log as it stands now; written partitioned by class_name and split."""
+    # Update mode emits a page key whenever its earliest response changes: the emission
+    # of the highest batch is the final one.
     best_all = spark.read.parquet(f"{base}/best")
     last = collect_bounded(best_all.agg(F.max("batch")), 1, "batches")[0][0]
-    best = best_all.where(F.col("batch") == last).select(
-        F.col("b.response_id").alias("response_id"), *CR.RESPONSE_KEY,
-        F.col("b.requested_at").alias("requested_at"), F.col("b.body").alias("body"))
+    latest = best_all.groupBy(*CR.RESPONSE_KEY).agg(F.max(F.struct("batch", "b")).alias("m"))
+    best = latest.select(
+        F.col("m.b.response_id").alias("response_id"), *CR.RESPONSE_KEY,
+        F.col("m.b.requested_at").alias("requested_at"), F.col("m.b.body").alias("body"))
     usable = CR.with_docs(best.withColumn("status", F.lit(200)))
     tagged = CR.tag_splits(CR.result_urls(usable), w.classes)
     articles = (CR.hit_articles(tagged, w.tables.fetched_pages)
@@ -226,3 +227,10 @@ def stream_extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "fetch_id", "text"))
 
 
+def stream_extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl-to-article job over search responses read as a stream."""
+    w = Workload(spark, tables_dir)
+    base = job_dir(spark, "stream_extract_articles", tables_dir)
+    for q in extract_articles_streams(stream_table(spark, tables_dir, "search_responses"), base):
+        _run(q)
+    return articles_from_state(spark, w, base)

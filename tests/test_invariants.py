@@ -163,3 +163,27 @@ def test_stream_restart_mid_way(spark, small, tmp_path):
     assert 0 < first < out.count()
     assert out.count() == out.select("doc_id").distinct().count()
     assert _rows(out, cols) == _rows(pipeline_jobs.classify_incoming_naive_bayes(spark, small), cols)
+
+
+def test_stream_extract_arrival_order_and_restart(spark, small, tmp_path):
+    """Later requests arrive first and the job restarts between arrivals: the earliest
+    valid response per page still wins and the articles equal the batch crawl."""
+    from newsclass.sources.tables import SCHEMAS
+
+    w = pipeline_jobs.Workload(spark, small)
+    responses = spark.read.parquet(f"{small}/search_responses.parquet")
+    rows = sorted(responses.collect(), key=lambda r: r["requested_at"], reverse=True)
+    arrivals = tmp_path / "responses"
+    half = len(rows) // 2
+    base = str(tmp_path / "job")
+    for i, part in enumerate([rows[:half], rows[half:]]):
+        spark.createDataFrame(part, responses.schema).coalesce(1).write.parquet(str(arrivals / f"batch-{i}"))
+        stream = spark.readStream.schema(SCHEMAS["search_responses"]).option("recursiveFileLookup", "true") \
+            .parquet(str(arrivals))
+        for q in incoming.extract_articles_streams(stream, base):
+            q.awaitTermination()
+    cols = ["response_id", "ordinal", "url", "class_name", "split", "doc_name", "fetch_id", "text"]
+    assert _rows(incoming.articles_from_state(spark, w, base), cols) == \
+        _rows(crawl_jobs.crawl_topic_articles(spark, small), cols)
+    rejected = spark.read.parquet(f"{base}/rejected")
+    assert rejected.count() == rejected.select("response_id").distinct().count()
