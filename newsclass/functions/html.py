@@ -3,7 +3,8 @@
 A page becomes an array of its `<p>` elements, in document order, each with its
 class tokens and its text, computed inside the row (no shuffle, no Python):
 
-1. Comments, `<script>` and `<style>` content are removed (also when unclosed).
+1. Comments and the content of `<script>`, `<style>`, `<title>` and `<textarea>` are
+   removed (also when unclosed): they hold text, never elements.
 2. The page is cut at every `<p` start tag (any case); piece k is paragraph k.
 3. The class attribute is read from the start tag (quoted or not).
 4. A paragraph ends at `</p>`, at a start tag of a block-level element, or at
@@ -18,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NON_CONTENT = r"(?is)<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)"
+NON_CONTENT = (r"(?is)<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)"
+               r"|<title\b.*?(</title\s*>|$)|<textarea\b.*?(</textarea\s*>|$)")
 P_START = r"(?i)<p(?=[\s/>])"
 CLASS_ATTR = r"""(?is)^[^>]*?\sclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 

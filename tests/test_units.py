@@ -132,8 +132,12 @@ class _ParagraphParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.out, self.cur, self.skip = [], None, 0
 
+    RAW = ("script", "style", "title", "textarea")
+
     def handle_starttag(self, tag, attrs):
-        if tag in ("script", "style"):
+        if self.skip and tag not in self.RAW:
+            return
+        if tag in self.RAW:
             self.skip += 1
         if tag in self.BLOCK and self.cur is not None:
             self.out.append(self.cur)
@@ -143,8 +147,11 @@ class _ParagraphParser(HTMLParser):
             self.cur = [cls.split(), ""]
 
     def handle_endtag(self, tag):
-        if tag in ("script", "style"):
+        if tag in self.RAW:
             self.skip = max(0, self.skip - 1)
+            return
+        if self.skip:
+            return
         if self.cur is not None and tag not in self.PHRASING:
             self.out.append(self.cur)
             self.cur = None
@@ -167,12 +174,14 @@ def _python_paragraphs(html):
 
 
 def test_paragraphs_fixture(spark):
-    html = ('<p class="alt">B</p><p class="lead body">A &amp; <a href="/x">a</a></p>'
+    html = ('<title>T <p class="alt">not a paragraph</title><p class="alt">B</p>'
+            '<p class="lead body">A &amp; <a href="/x">a</a></p>'
             '<script>var t="<p class=\'body\'>js</p>";</script><p class="body alt">C</p>'
             '<p class="body-x">no</p><p>no</p>')
     df = spark.createDataFrame([(1, "u", 200, html)], "fetch_id bigint, url string, status int, html string")
     rows = CR.extract_paragraphs(df, ("body", "alt")).select("selector_rank", "pos", "text").collect()
     assert sorted(tuple(r) for r in rows) == [(0, 2, "A & a"), (0, 3, "C"), (1, 1, "B"), (1, 3, "C")]
+    assert _python_paragraphs(html)[0] == (1, ["alt"], "B")
 
 
 def test_paragraphs_match_html_parser_on_pages(spark, data_root):
