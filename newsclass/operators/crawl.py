@@ -3,9 +3,9 @@
 Scale notes. Response bodies are parsed once into a Variant. Pages are
 processed row by row (paragraphs are extracted and assembled inside the row),
 so the large HTML column is never shuffled; de-duplication of repeated fetches
-happens on the extracted rows. Per-URL summaries are algebraic aggregates
-(count, max of a struct), whose partial aggregation collapses a URL fetched
-millions of times to one row per map task before the shuffle. Hits find their
+happens on the extracted rows. Per-URL summaries are algebraic hash aggregates
+(count, max of a packed time-and-id key), whose partial aggregation collapses a
+URL fetched millions of times to one row per map task before the shuffle. Hits find their
 page by joining on the chosen fetch_id, so only the needed pages' texts move.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsclass.functions.html import paragraphs
+from newsclass.functions.ordering import key_id, key_time, time_id_key
 from newsclass.operators.classes import Classes
 from newsclass.sources.tables import spread_small
 
@@ -52,8 +53,8 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     """
     ok = with_docs(responses).where(F.col("reason").isNull())
     best = ok.groupBy(*RESPONSE_KEY).agg(
-        F.min(F.struct("requested_at", "response_id")).alias("_first"))
-    return (ok.join(best.select(*RESPONSE_KEY, F.col("_first.response_id").alias("response_id")),
+        F.min(time_id_key(F.col("requested_at"), F.col("response_id"))).alias("_first"))
+    return (ok.join(best.select(*RESPONSE_KEY, key_id(F.col("_first")).alias("response_id")),
                     [*RESPONSE_KEY, "response_id"], "left_semi"))
 
 
@@ -100,14 +101,16 @@ def latest_per_url(pages: DataFrame) -> DataFrame:
     Repeated fetch_ids count once; the latest fetch is the largest (fetched_at,
     fetch_id); ok_fetch_id the latest with status 200 and html.
     """
-    f = pages.select("url", "fetch_id", "fetched_at", "status", is_usable_fetch().alias("ok"))
+    f = pages.select("url", "fetch_id", "status", time_id_key(F.col("fetched_at"), F.col("fetch_id")).alias("key"),
+                     is_usable_fetch().alias("ok"))
     agg = f.groupBy("url").agg(
         F.count_distinct("fetch_id").alias("n_fetches"),
-        F.max(F.struct("fetched_at", "fetch_id", "status")).alias("_last"),
-        F.max(F.when(F.col("ok"), F.struct("fetched_at", "fetch_id"))).alias("_ok"))
-    return agg.select("url", "n_fetches", F.col("_last.fetch_id").alias("last_fetch_id"),
-                      F.col("_last.fetched_at").alias("last_fetched_at"),
-                      F.col("_last.status").alias("last_status"), F.col("_ok.fetch_id").alias("ok_fetch_id"))
+        F.max("key").alias("_last"),
+        F.max_by("status", "key").alias("last_status"),
+        F.max(F.when(F.col("ok"), F.col("key"))).alias("_ok"))
+    return agg.select("url", "n_fetches", key_id(F.col("_last")).alias("last_fetch_id"),
+                      key_time(F.col("_last")).alias("last_fetched_at"), "last_status",
+                      key_id(F.col("_ok")).alias("ok_fetch_id"))
 
 
 def page_paragraphs(pages: DataFrame) -> DataFrame:

@@ -94,3 +94,17 @@ def test_vectorising_paths_agree_and_batches_do_not_matter(spark):
              .collect()}
     alone = model.predict(cells.where("doc_id = 2"), "indices", "counts").first()
     assert batch[2] == (alone["prediction"], alone["probability"])
+
+
+def test_time_id_key_orders_and_decodes(spark):
+    import datetime as dt
+
+    from newsclass.functions.ordering import key_id, key_time, time_id_key
+    times = [dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(1970, 1, 1), dt.datetime(2026, 5, 9, 17, 9, 38),
+             dt.datetime(2026, 5, 9, 17, 9, 38, 1)]
+    ids = [-(2**63), -1, 0, 1, 2**63 - 1]
+    rows = [(t, i) for t in times for i in ids]
+    df = spark.createDataFrame(rows, "ts timestamp, id bigint").withColumn("k", time_id_key(F.col("ts"), F.col("id")))
+    got = df.select("ts", "id", "k", key_time(F.col("k")).alias("t2"), key_id(F.col("k")).alias("i2")).collect()
+    assert all(r["t2"] == r["ts"] and r["i2"] == r["id"] for r in got)
+    assert [(r["ts"], r["id"]) for r in sorted(got, key=lambda r: r["k"])] == sorted(rows)
