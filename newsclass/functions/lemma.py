@@ -39,6 +39,8 @@ PLURAL_RULES: list[tuple[str, str]] = [
 
 # Largest lexicon or exception list that is inlined into a plan.
 INLINE_LIMIT = 200_000
+# Largest pre-image whose table of changed lemmas is broadcast to the tasks.
+BROADCAST_LIMIT = 100_000
 
 
 def _candidate(value: Column, order: Column | int) -> Column:
@@ -178,9 +180,29 @@ class Lemmatizer:
         return (distinct.join(best, "token", "left")
                 .select("token", F.coalesce(F.col("best.cand"), F.col("token")).alias("lemma")))
 
+    def changed_lemmas(self, spark) -> DataFrame:
+        """(token, lemma) for the tokens of the lexicon's pre-image whose lemma is not the
+        token itself: every other token is its own lemma. Computed once with the lemma
+        expression; at most `BROADCAST_LIMIT` rows."""
+        if getattr(self, "_changed", None) is None:
+            tokens = spark.createDataFrame([(t,) for t in self.preimage()], "token string")
+            self._changed = (tokens.select("token", self.lemma("token").alias("lemma"))
+                             .where(F.col("lemma") != F.col("token")))
+        return self._changed
+
     def with_lemma(self, df: DataFrame, token_col: str = "token", lemma_col: str = "lemma") -> DataFrame:
-        """Add the lemma of `token_col` to every row of `df`."""
+        """Add the lemma of `token_col` to every row of `df`.
+
+        With inlined lists and a pre-image of bounded size, tokens look up their lemma
+        in the broadcast table of changed lemmas (a hash join that stays in generated
+        code); otherwise the lemma expression runs per row.
+        """
         if self.inline:
+            if len(self.preimage()) <= BROADCAST_LIMIT:
+                changed = self.changed_lemmas(df.sparkSession).select(
+                    F.col("token").alias(token_col), F.col("lemma").alias("_lemma_to"))
+                return (df.join(F.broadcast(changed), token_col, "left")
+                        .select(*df.columns, F.coalesce(F.col("_lemma_to"), F.col(token_col)).alias(lemma_col)))
             return df.withColumn(lemma_col, self.lemma(token_col))
         table = self.lemma_table(df, token_col).withColumnRenamed("token", token_col) \
             .withColumnRenamed("lemma", lemma_col)

@@ -72,3 +72,16 @@ def content_terms(occurrences: DataFrame, stop_words: StopWords) -> DataFrame:
     """
     shaped = occurrences.where(is_content_shape(F.col("lemma"))).withColumnRenamed("lemma", "term")
     return stop_words.drop_stop_words(shaped, "term")
+
+
+def keep_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of `df` whose boolean column `flag` is true, without the flag column.
+
+    The rows pass through a generator (each row becomes a 0- or 1-element array),
+    which a filter cannot be pushed below: a plain `where` on a computed column is
+    moved under the projection that computes it, with the computation inlined,
+    and the work (a parse, a vectorisation) would run twice.
+    """
+    cols = [c for c in df.columns if c != flag]
+    packed = F.filter(F.array(F.struct(*cols, F.col(flag).alias("_keep"))), lambda r: r["_keep"])
+    return df.select(F.inline(packed)).drop("_keep")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from newsclass.functions.html import paragraphs
 from newsclass.functions.ordering import key_id, key_time, time_id_key
 from newsclass.operators.classes import Classes
+from newsclass.operators.corpus import keep_where
 from newsclass.sources.tables import spread_small
 
 SELECTORS = ("story-content", "e2kc3sl0")
@@ -51,7 +52,7 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
     Groups hold a handful of retries each, so the min-of-struct aggregation is cheap.
     """
-    ok = with_docs(responses).where(F.col("reason").isNull())
+    ok = keep_where(with_docs(responses).withColumn("_ok", F.col("reason").isNull()), "_ok")
     best = ok.groupBy(*RESPONSE_KEY).agg(
         F.min(time_id_key(F.col("requested_at"), F.col("response_id"))).alias("_first"))
     return (ok.join(best.select(*RESPONSE_KEY, key_id(F.col("_first")).alias("response_id")),
@@ -161,8 +162,8 @@ def empty_extractions(pages: DataFrame, selectors: tuple[str, ...] = SELECTORS)
     """(fetch_id, url, n_p): usable pages without any selected paragraph."""
     per = page_paragraphs(pages)
     _, n = assemble_article(F.col("paras"), selectors)
-    return (per.where(n == 0).select("fetch_id", "url", F.size("paras").cast("int").alias("n_p"))
-            .dropDuplicates(["fetch_id"]))
+    empty = keep_where(per.withColumn("_empty", n == 0), "_empty")
+    return empty.select("fetch_id", "url", F.size("paras").cast("int").alias("n_p")).dropDuplicates(["fetch_id"])
 
 
 def _needed_pages(pages: DataFrame, fetch_ids: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newsclass.functions.hashing import is_train
 from newsclass.functions.libsvm import parse_lines
+from newsclass.operators.corpus import keep_where
 from newsclass.operators.mlp import fit_mlp
 from newsclass.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from newsclass.operators.vocabulary import load_vocabulary
@@ -32,7 +33,12 @@ def parsed_lines(w: Workload) -> DataFrame:
 
 
 def valid_lines(w: Workload, prefix: str) -> DataFrame:
-    return parsed_lines(w).where(F.col("valid") & F.col("path").startswith(prefix)).drop("valid", "error")
+    """Valid lines of the files under `prefix`: the prefix test reaches the scan, and
+    valid lines are kept after parsing, each line parsed once."""
+    width = w.feature_width
+    lines = w.tables.libsvm_lines.select("path", "line_no", "line").where(F.col("path").startswith(prefix))
+    parsed = parse_lines(lines, "line", list(w.classes.labels), width)
+    return keep_where(parsed.withColumn("_valid", F.col("error").isNull()).drop("line", "error"), "_valid")
 
 
 def split_key() -> F.Column:
@@ -66,7 +72,7 @@ def parse_libsvm_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def libsvm_matrix_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, non-zero cells and largest value per file and label, over valid lines."""
     w = Workload(spark, tables_dir)
-    v = parsed_lines(w).where("valid")
+    v = keep_where(parsed_lines(w), "valid")
     nz = F.filter(F.col("vals"), lambda x: x != 0)
     return (v.select("path", "label", F.size(nz).alias("nnz"), F.array_max(nz).alias("mx"))
             .groupBy("path", "label")

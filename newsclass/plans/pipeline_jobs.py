@@ -28,10 +28,10 @@ PREVIEW_ROWS = 20
 
 
 def _training_rows(w: Workload, vocab: Vocabulary, out: str) -> DataFrame:
-    """Resolved articles with at least one vocabulary hit, written and read back."""
-    rows = corpus_vectors(w, vocab).where(F.size("indices") > 0)
-    rows.write.parquet(f"{out}/training_rows")
-    return w.spark.read.parquet(f"{out}/training_rows")
+    """Resolved articles with at least one vocabulary hit. All vectors are written and
+    the empty ones dropped when reading back, so the filter never re-runs the work."""
+    corpus_vectors(w, vocab).write.parquet(f"{out}/training_rows")
+    return w.spark.read.parquet(f"{out}/training_rows").where(F.size("indices") > 0)
 
 
 def _scored(model, vectors: DataFrame, w: Workload) -> DataFrame:
@@ -94,9 +94,8 @@ def _holdout(w: Workload, out: str) -> tuple[DataFrame, Vocabulary]:
     """Vectors of both sides of the split, vocabulary learned on the training side only."""
     docs = C.resolved_corpus(w.tables.articles, w.classes).withColumn("_train", is_train(F.col("doc_id")))
     vocab = built_vocabulary(w, w.tables.articles.where(is_train(F.col("doc_id"))))
-    rows = corpus_vectors(w, vocab, docs.select("doc_id", "label", "text", "_train")).where(F.size("indices") > 0)
-    rows.write.parquet(f"{out}/rows")
-    return w.spark.read.parquet(f"{out}/rows"), vocab
+    corpus_vectors(w, vocab, docs.select("doc_id", "label", "text", "_train")).write.parquet(f"{out}/rows")
+    return w.spark.read.parquet(f"{out}/rows").where(F.size("indices") > 0), vocab
 
 
 def _holdout_naive_bayes(w: Workload, out: str) -> DataFrame:

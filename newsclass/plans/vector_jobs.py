@@ -91,7 +91,10 @@ def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab = built_vocabulary(w)
     write_vocabulary_file(vocab.to_frame(spark), f"{out}/features_file")
     C.unresolved_articles(w.tables.articles, w.classes).write.parquet(f"{out}/unresolved")
-    training_lines(corpus_vectors(w, vocab)).write.parquet(f"{out}/rows")
+    # All vectors are written first and the empty ones dropped from the written table:
+    # a filter on the fresh vectors would be evaluated with a second copy of the work.
+    corpus_vectors(w, vocab).write.parquet(f"{out}/vectors")
+    training_lines(spark.read.parquet(f"{out}/vectors")).write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     write_text(rows, f"{out}/classify_input")
     return rows
