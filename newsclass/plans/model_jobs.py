@@ -125,7 +125,7 @@ def naive_bayes_top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows += [(label, r + 1, j + 1, lik[j]) for r, j in enumerate(order)]
     top = spark.createDataFrame(rows, "label int, rank int, feature_index int, log_likelihood double")
     vocab = load_vocabulary(w.tables.feature_terms)
-    return (top.join(F.broadcast(vocab), "feature_index", "left")
+    return (top.join(vocab, "feature_index", "left")
             .select("label", "rank", w.classes.name_of(F.col("label")).alias("class_name"),
                     "feature_index", "term", "log_likelihood"))
 
