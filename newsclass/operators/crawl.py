@@ -28,10 +28,11 @@ TRAIN_PAGES = 8
 
 def with_docs(responses: DataFrame) -> DataFrame:
     """Add `docs` (array<variant>, null for an invalid body) and `reason` (why a row is
-    not usable by itself: 'status' or 'invalid_body'; null otherwise)."""
+    not usable by itself: 'status' or 'invalid_body'; null otherwise). Only bodies of
+    status-200 responses are parsed."""
     trimmed_end = F.regexp_replace(F.col("body"), r"\s+$", "")
     out = (responses
-           .withColumn("_v", F.when(trimmed_end.endswith("}"), F.try_parse_json("body")))
+           .withColumn("_v", F.when((F.col("status") == 200) & trimmed_end.endswith("}"), F.try_parse_json("body")))
            .withColumn("docs", F.expr("try_variant_get(_v, '$.response.docs', 'array<variant>')"))
            .drop("_v"))
     reason = F.when(F.col("status") != 200, F.lit("status")).when(F.col("docs").isNull(), F.lit("invalid_body"))
