@@ -147,7 +147,12 @@ def is_late() -> F.Column:
 
 def class_counts_streams(stream: DataFrame, bundle: NaiveBayesBundle, base: str):
     """Start the two queries: late documents to their own table, and hourly counts of
-    on-time documents per predicted label in watermarked window state."""
+    on-time documents per predicted label in watermarked window state.
+
+    The watermark trails the latest submission time by 25 hours. Documents arrive in
+    order of receipt and an on-time one was submitted at most 24 hours before it was
+    received, so no on-time document is ever behind the watermark, while windows more
+    than a day old leave the state."""
     docs = stream.select("doc_id", "submitted_at", "received_at", "text").dropDuplicates(["doc_id"])
     scored = _scored(bundle, docs).select("doc_id", "submitted_at", "received_at", "prediction")
     late = (scored.where(is_late()).writeStream.format("parquet").outputMode("append")
