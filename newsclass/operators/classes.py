@@ -64,15 +64,9 @@ class Classes:
     def name_of_search_term(self, term: Column) -> Column:
         return F.try_element_at(_map(list(zip(self.search_terms, self.names))), term)
 
-    def label_of_search_term(self, term: Column) -> Column:
-        return F.try_element_at(_map(list(zip(self.search_terms, self.labels))), term).cast("int")
-
     def label_of_name(self, name: Column) -> Column:
         return F.try_element_at(_map(list(zip(self.names, self.labels))), name).cast("int")
 
-    def is_label(self, label: Column) -> Column:
-        return label.isin(list(self.labels))
-
 
 class StopWords:
     """The union of all stop-word lists, as a constant set or, when too large, a table."""

@@ -77,9 +77,6 @@ class Vocabulary:
         index = {r["term"]: int(r["feature_index"]) for r in rows}
         return cls(index, width if width is not None else max(index.values(), default=0))
 
-    def terms_by_index(self) -> list[tuple[int, str]]:
-        return sorted((i, t) for t, i in self.index.items())
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(sorted(self.index.items(), key=lambda kv: kv[1]),
                                      "term string, feature_index int")
