@@ -37,8 +37,9 @@ PLURAL_RULES: list[tuple[str, str]] = [
     ("ies", "y"),
 ]
 
-# Largest lexicon or exception list that is inlined into a plan.
-INLINE_LIMIT = 200_000
+# Largest lexicon or exception list that is inlined into a plan (its pre-image, about ten
+# tokens per lemma, becomes a constant set); larger lists are used through joins.
+INLINE_LIMIT = 20_000
 # Largest pre-image whose table of changed lemmas is broadcast to the tasks.
 BROADCAST_LIMIT = 100_000
 

@@ -16,7 +16,7 @@ from newsclass.functions.small import collect_bounded, try_collect_bounded
 from newsclass.functions.sql_text import sql_ident, sql_in
 
 MAX_CLASSES = 10_000
-MAX_INLINE_STOP_WORDS = 200_000
+MAX_INLINE_STOP_WORDS = 50_000
 
 # White space removed around folder names: ASCII white space and Unicode separators.
 _SURROUNDING_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"

@@ -17,7 +17,7 @@ from newsclass.functions.text import tokenize
 from newsclass.operators.corpus import token_occurrences
 from newsclass.operators.vocabulary import Vocabulary
 
-INLINE_VOCABULARY_LIMIT = 200_000
+INLINE_VOCABULARY_LIMIT = 20_000
 
 
 def _vocab_map_sql(vocab: Vocabulary) -> str:
