@@ -108,3 +108,22 @@ def test_time_id_key_orders_and_decodes(spark):
     got = df.select("ts", "id", "k", key_time(F.col("k")).alias("t2"), key_id(F.col("k")).alias("i2")).collect()
     assert all(r["t2"] == r["ts"] and r["i2"] == r["id"] for r in got)
     assert [(r["ts"], r["id"]) for r in sorted(got, key=lambda r: r["k"])] == sorted(rows)
+
+
+def test_large_list_fallbacks_give_the_same_content_terms(spark):
+    from newsclass.operators.classes import StopWords
+    from newsclass.operators.corpus import content_terms, token_occurrences
+    # Made-up documents for the test.
+    docs = spark.createDataFrame([(1, "The markets and the companies said the vote was won"),
+                                  (2, "Boxes of data, media and men"), (3, None)], "doc_id bigint, text string")
+    words = spark.createDataFrame([("the",), ("and",), ("said",), ("was",), ("won",), ("of",)], "word string")
+    inline = (Lemmatizer.from_lists(LEXICON, EXCEPTIONS), StopWords.from_table(words))
+    joined = (Lemmatizer(None, None, spark.createDataFrame([(x,) for x in LEXICON], "lemma string"),
+                         spark.createDataFrame(EXCEPTIONS, "token string, lemma string")),
+              StopWords(None, words))
+    results = []
+    for lem, stop in (inline, joined):
+        occ = token_occurrences(docs, lem).drop("token")
+        results.append(sorted(tuple(r) for r in content_terms(occ, stop).select("doc_id", "pos", "term").collect()))
+    assert results[0] == results[1]
+    assert (1, 2, "market") in results[0] and (2, 6, "man") in results[0]
