@@ -259,3 +259,88 @@ SELECT doc_id, generate_subscripts(ls, 1)::INT AS line_no, unnest(ls) AS line FR
 TOKENIZE_ARTICLES_SQL = r"""
 SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]+') AS tokens FROM articles
 """
+
+# Corpus-trained naive Bayes scoring incoming documents: tokens of both tables (tagged by
+# source), vocabulary from the corpus, parameters, then scores of every incoming doc_id.
+_TEXT_NAIVE_BAYES = r"""
+tok_arrays AS (
+  SELECT 'a' AS src, doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]+') AS toks FROM articles
+  UNION ALL
+  SELECT 'i', doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]+')
+  FROM (SELECT DISTINCT doc_id, text FROM incoming_documents)
+),
+tokens AS (
+  SELECT src, doc_id, unnest(toks) AS token, generate_subscripts(toks, 1) AS pos FROM tok_arrays WHERE len(toks) > 0
+), """ + _LEMMAS + """,
+occs AS (SELECT t.src, t.doc_id, t.pos, l.lemma FROM tokens t JOIN lemmas l ON t.token = l.token), """ + _CLASSES + r""",
+corpus_content AS (
+  SELECT o.doc_id, o.lemma AS term FROM occs o
+  WHERE o.src = 'a' AND regexp_full_match(o.lemma, '\p{L}{3,}') AND o.lemma NOT IN (SELECT word FROM stop_words)
+),
+class_counts AS (
+  SELECT r.label, c.term, count(*) AS n FROM corpus_content c JOIN resolved r ON c.doc_id = r.doc_id GROUP BY 1, 2
+),
+top_terms AS (
+  SELECT label, term FROM class_counts
+  QUALIFY row_number() OVER (PARTITION BY label ORDER BY n DESC, term) <= 40
+),
+vocab AS (SELECT term, row_number() OVER (ORDER BY term) AS feature_index FROM (SELECT DISTINCT term FROM top_terms)),
+vw AS (SELECT count(*) AS v FROM vocab),
+acells AS (
+  SELECT r.doc_id, r.label, v.feature_index AS i, count(*) AS n
+  FROM occs o JOIN vocab v ON v.term = o.lemma JOIN resolved r ON r.doc_id = o.doc_id
+  WHERE o.src = 'a' GROUP BY 1, 2, 3
+),
+train AS (SELECT DISTINCT doc_id, label FROM acells),
+classes AS (SELECT label, count(*) AS rows_c FROM train GROUP BY label),
+sums AS (SELECT label, i, sum(n) AS s FROM acells GROUP BY 1, 2),
+totals AS (SELECT label, sum(s) AS total FROM sums GROUP BY label),
+params AS (
+  SELECT c.label, j AS feature_index,
+         ln((c.rows_c + 1) / ((SELECT count(*) FROM train) + (SELECT count(*) FROM classes))) AS log_prior,
+         ln((coalesce(s.s, 0) + 1) / (t.total + w.v)) AS log_likelihood
+  FROM classes c JOIN totals t ON t.label = c.label CROSS JOIN vw w CROSS JOIN range(1, w.v + 1) r(j)
+  LEFT JOIN sums s ON s.label = c.label AND s.i = j
+),
+icells AS (
+  SELECT o.doc_id, v.feature_index AS i, count(*) AS x FROM occs o JOIN vocab v ON v.term = o.lemma
+  WHERE o.src = 'i' GROUP BY 1, 2
+),
+idocs AS (SELECT DISTINCT doc_id FROM incoming_documents),
+dots AS (SELECT c.doc_id, p.label AS cls, sum(c.x * p.log_likelihood) AS d FROM icells c
+         JOIN params p ON p.feature_index = c.i GROUP BY ALL),
+priors AS (SELECT DISTINCT label AS cls, log_prior FROM params),
+scores AS (
+  SELECT d.doc_id, pr.cls, pr.log_prior + coalesce(dt.d, 0) AS score FROM idocs d CROSS JOIN priors pr
+  LEFT JOIN dots dt ON dt.doc_id = d.doc_id AND dt.cls = pr.cls
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, cls) AS rk,
+         exp(score - max(score) OVER (PARTITION BY doc_id)) AS e
+  FROM scores
+),
+preds AS (
+  SELECT doc_id, min(cls) FILTER (WHERE rk = 1) AS prediction, list(e ORDER BY cls) AS es FROM ranked GROUP BY doc_id
+),
+result AS (
+  SELECT p.doc_id, p.prediction::INT AS prediction, t.class_name,
+         list_transform(p.es, lambda x: x / list_sum(p.es)) AS probability
+  FROM preds p JOIN topics t ON t.label = p.prediction
+)"""
+
+CLASSIFY_INCOMING_NAIVE_BAYES_SQL = f"""
+WITH {_TEXT_NAIVE_BAYES}
+SELECT doc_id, prediction, class_name, probability FROM result
+"""
+
+PREVIEW_PREDICTIONS_SQL = f"""
+WITH {_TEXT_NAIVE_BAYES}
+SELECT doc_id, prediction, class_name FROM result ORDER BY doc_id LIMIT 20
+"""
+
+STREAM_CLASSIFY_INCOMING_SQL = f"""
+WITH {_TEXT_NAIVE_BAYES},
+arrivals AS (SELECT DISTINCT doc_id, received_at FROM incoming_documents)
+SELECT r.doc_id, a.received_at, r.prediction, r.class_name, r.probability
+FROM result r JOIN arrivals a ON a.doc_id = r.doc_id
+"""

@@ -2,10 +2,11 @@
 
 import pytest
 
-from newsclass.plans import crawl_jobs, model_jobs, text_jobs, vector_jobs
+from newsclass.plans import crawl_jobs, model_jobs, pipeline_jobs, text_jobs, vector_jobs
 from newsclass.plans import crawl_reference_sql as CS
 from newsclass.plans import model_reference_sql as MS
 from newsclass.plans import reference_sql as RS
+from newsclass.streaming import incoming
 from tests.compare import diff, duckdb_views, rows_of_duckdb, rows_of_spark
 
 PAIRS = {
@@ -48,6 +49,11 @@ PAIRS = {
     "unfetched_hits": (crawl_jobs.unfetched_hits, CS.UNFETCHED_HITS_SQL),
     "urls_in_several_topics": (crawl_jobs.urls_in_several_topics, CS.URLS_IN_SEVERAL_TOPICS_SQL),
     "crawl_status_summary": (crawl_jobs.crawl_status_summary, CS.CRAWL_STATUS_SUMMARY_SQL),
+    "classify_incoming_naive_bayes": (pipeline_jobs.classify_incoming_naive_bayes,
+                                      RS.CLASSIFY_INCOMING_NAIVE_BAYES_SQL),
+    "train_naive_bayes_bundle": (pipeline_jobs.train_naive_bayes_bundle, RS.CLASSIFY_INCOMING_NAIVE_BAYES_SQL),
+    "preview_predictions": (pipeline_jobs.preview_predictions, RS.PREVIEW_PREDICTIONS_SQL),
+    "stream_classify_incoming": (incoming.stream_classify_incoming, RS.STREAM_CLASSIFY_INCOMING_SQL),
 }
 
 
