@@ -344,3 +344,72 @@ arrivals AS (SELECT DISTINCT doc_id, received_at FROM incoming_documents)
 SELECT r.doc_id, a.received_at, r.prediction, r.class_name, r.probability
 FROM result r JOIN arrivals a ON a.doc_id = r.doc_id
 """
+
+# Hold-out from text: split by hash of doc_id, vocabulary from training-side articles only,
+# naive Bayes on training rows with a hit, predictions for test rows with a hit.
+_HOLDOUT_TEXT_NAIVE_BAYES = _TOKENS + ", " + _LEMMAS + ", " + _CLASSES + r""",
+sides AS (
+  SELECT doc_id, ('0x' || substr(md5('42:' || doc_id::VARCHAR), 1, 8))::BIGINT % 10000 < 8000 AS is_train
+  FROM articles
+),
+train_content AS (
+  SELECT o.doc_id, o.lemma AS term FROM occ o JOIN sides s ON s.doc_id = o.doc_id
+  WHERE s.is_train AND regexp_full_match(o.lemma, '\p{L}{3,}') AND o.lemma NOT IN (SELECT word FROM stop_words)
+),
+class_counts AS (
+  SELECT r.label, c.term, count(*) AS n FROM train_content c JOIN resolved r ON c.doc_id = r.doc_id GROUP BY 1, 2
+),
+top_terms AS (
+  SELECT label, term FROM class_counts
+  QUALIFY row_number() OVER (PARTITION BY label ORDER BY n DESC, term) <= 40
+),
+vocab AS (SELECT term, row_number() OVER (ORDER BY term) AS feature_index FROM (SELECT DISTINCT term FROM top_terms)),
+vw AS (SELECT count(*) AS v FROM vocab),
+cells AS (
+  SELECT r.doc_id, r.label, s.is_train, v.feature_index AS i, count(*) AS n
+  FROM occ o JOIN vocab v ON v.term = o.lemma JOIN resolved r ON r.doc_id = o.doc_id JOIN sides s ON s.doc_id = o.doc_id
+  GROUP BY 1, 2, 3, 4
+),
+train AS (SELECT DISTINCT doc_id, label FROM cells WHERE is_train),
+classes AS (SELECT label, count(*) AS rows_c FROM train GROUP BY label),
+sums AS (SELECT label, i, sum(n) AS s FROM cells WHERE is_train GROUP BY 1, 2),
+totals AS (SELECT label, sum(s) AS total FROM sums GROUP BY label),
+params AS (
+  SELECT c.label, j AS feature_index,
+         ln((c.rows_c + 1) / ((SELECT count(*) FROM train) + (SELECT count(*) FROM classes))) AS log_prior,
+         ln((coalesce(s.s, 0) + 1) / (t.total + w.v)) AS log_likelihood
+  FROM classes c JOIN totals t ON t.label = c.label CROSS JOIN vw w CROSS JOIN range(1, w.v + 1) r(j)
+  LEFT JOIN sums s ON s.label = c.label AND s.i = j
+),
+test AS (SELECT DISTINCT doc_id, label FROM cells WHERE NOT is_train),
+dots AS (SELECT c.doc_id, p.label AS cls, sum(c.n * p.log_likelihood) AS d FROM cells c
+         JOIN params p ON p.feature_index = c.i WHERE NOT c.is_train GROUP BY ALL),
+priors AS (SELECT DISTINCT label AS cls, log_prior FROM params),
+scores AS (
+  SELECT t.doc_id, t.label, pr.cls, pr.log_prior + coalesce(d.d, 0) AS score FROM test t CROSS JOIN priors pr
+  LEFT JOIN dots d ON d.doc_id = t.doc_id AND d.cls = pr.cls
+),
+preds AS (
+  SELECT doc_id, label, cls AS prediction FROM scores
+  QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, cls) = 1
+)"""
+
+EVALUATE_NAIVE_BAYES_FROM_TEXT_SQL = f"""
+WITH {_HOLDOUT_TEXT_NAIVE_BAYES}
+SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE prediction = label)::BIGINT AS n_correct,
+       CASE WHEN count(*) > 0 THEN n_correct / n END AS accuracy
+FROM preds
+"""
+
+MISPREDICTED_ARTICLES_SQL = f"""
+WITH {_HOLDOUT_TEXT_NAIVE_BAYES}
+SELECT p.doc_id, p.label::INT AS label, p.prediction::INT AS prediction, a.class_name, b.class_name AS predicted_class
+FROM preds p JOIN topics a ON a.label = p.label JOIN topics b ON b.label = p.prediction
+WHERE p.prediction <> p.label
+"""
+
+DEDUPE_INCOMING_DOCUMENTS_SQL = """
+SELECT doc_id, any_value(name) AS name, any_value(text) AS text, any_value(submitted_at) AS submitted_at,
+       any_value(received_at) AS received_at, count(*)::BIGINT AS n_copies
+FROM incoming_documents GROUP BY doc_id
+"""

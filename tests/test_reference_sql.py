@@ -54,6 +54,10 @@ PAIRS = {
     "train_naive_bayes_bundle": (pipeline_jobs.train_naive_bayes_bundle, RS.CLASSIFY_INCOMING_NAIVE_BAYES_SQL),
     "preview_predictions": (pipeline_jobs.preview_predictions, RS.PREVIEW_PREDICTIONS_SQL),
     "stream_classify_incoming": (incoming.stream_classify_incoming, RS.STREAM_CLASSIFY_INCOMING_SQL),
+    "evaluate_naive_bayes_from_text": (pipeline_jobs.evaluate_naive_bayes_from_text,
+                                       RS.EVALUATE_NAIVE_BAYES_FROM_TEXT_SQL),
+    "mispredicted_articles": (pipeline_jobs.mispredicted_articles, RS.MISPREDICTED_ARTICLES_SQL),
+    "dedupe_incoming_documents": (text_jobs.dedupe_incoming_documents, RS.DEDUPE_INCOMING_DOCUMENTS_SQL),
 }
 
 
