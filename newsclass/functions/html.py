@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 NON_CONTENT = (r"(?is)<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)"
                r"|<title\b.*?(</title\s*>|$)|<textarea\b.*?(</textarea\s*>|$)")
 P_START = r"(?i)<p(?=[\s/>])"
-CLASS_ATTR = r"""(?is)^[^>]*?\sclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+CLASS_ATTR = r"""(?is)^[^>]*?\sclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
 # Start tags that close an open paragraph (HTML's list of block-level elements).
 BLOCK_ELEMENTS = ("address article aside blockquote details dialog div dl fieldset figcaption figure footer form "
@@ -79,10 +79,14 @@ def decode_entities(text: Column) -> Column:
                                          F.regexp_replace(p, r"^[xX][0-9a-fA-F]{1,7};?", "")))
                 .otherwise(F.concat(F.lit("&#"), p)))
 
-    out = F.concat(F.element_at(parts, 1), F.array_join(F.transform(rest, one), ""))
+    numeric = F.when(F.instr(text, "&#") > 0,
+                     F.concat(F.element_at(parts, 1), F.array_join(F.transform(rest, one), ""))).otherwise(text)
+    named = numeric
     for name, char in NAMED_ENTITIES.items():
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+        named = F.replace(named, F.lit(f"&{name};"), F.lit(char))
+    named = F.replace(named, F.lit("&amp;"), F.lit("&"))
+    # Most paragraphs hold no reference at all: they skip the decoding.
+    return F.when(F.instr(text, "&") > 0, named).otherwise(text)
 
 
 def paragraphs(html: Column) -> Column:
@@ -95,8 +99,7 @@ def paragraphs(html: Column) -> Column:
     def one(piece: Column, i: Column) -> Column:
         has_end = F.instr(piece, ">") > 0
         start_tag = F.when(has_end, F.substring_index(piece, ">", 1)).otherwise(piece)
-        cls = F.concat_ws("", F.regexp_extract(start_tag, CLASS_ATTR, 1), F.regexp_extract(start_tag, CLASS_ATTR, 2),
-                          F.regexp_extract(start_tag, CLASS_ATTR, 3))
+        cls = F.regexp_replace(F.regexp_extract(start_tag, CLASS_ATTR, 1), "^[\"']|[\"']$", "")
         tokens = F.filter(F.split(cls, r"\s+"), lambda t: t != "")
         content = F.when(has_end, F.substring(piece, F.instr(piece, ">") + 1, 1 << 30)).otherwise(F.lit(""))
         text = decode_entities(F.regexp_replace(F.regexp_replace(content, PARAGRAPH_END, ""), TAG, ""))
