@@ -179,7 +179,12 @@ def stream_class_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFram
     stream = stream_table(spark, tables_dir, "incoming_documents")
     for q in class_counts_streams(stream, bundle, base):
         _run(q)
-    # Update mode re-emits a window whenever its count changes: the last emission is final.
+    return hourly_counts_from_state(spark, base, bundle)
+
+
+def hourly_counts_from_state(spark: SparkSession, base: str, bundle: NaiveBayesBundle) -> DataFrame:
+    """Final hourly counts from the emissions under `base`: update mode re-emits a window
+    whenever its count changes, so each window's emission of the highest batch is final."""
     emitted = spark.read.parquet(f"{base}/counts")
     latest = emitted.groupBy("window_start", "label").agg(F.max(F.struct("batch", "n")).alias("m"))
     return latest.select("window_start", "label", bundle.classes.name_of(F.col("label")).alias("class_name"),

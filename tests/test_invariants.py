@@ -187,3 +187,35 @@ def test_stream_extract_arrival_order_and_restart(spark, small, tmp_path):
         _rows(crawl_jobs.crawl_topic_articles(spark, small), cols)
     rejected = spark.read.parquet(f"{base}/rejected")
     assert rejected.count() == rejected.select("response_id").distinct().count()
+
+
+def test_hourly_counts_restart_with_redeliveries(spark, small, tmp_path):
+    """Arrivals in order of receipt over three files, with re-deliveries across them and a
+    restart between files: the counts equal the batch counts, no document twice."""
+    from newsclass.sources.bundle import NaiveBayesBundle
+    from newsclass.sources.tables import SCHEMAS
+
+    w = pipeline_jobs.Workload(spark, small)
+    model, vocab = pipeline_jobs.fit_corpus_naive_bayes(w, str(tmp_path / "train"))
+    bundle = NaiveBayesBundle(model, vocab, w.lemmatizer, w.classes)
+    docs = spark.read.parquet(f"{small}/incoming_documents.parquet")
+    rows = sorted(docs.collect(), key=lambda r: (r["received_at"], r["doc_id"]))
+    k = len(rows) // 3
+    files = [rows[:k], rows[k:2 * k] + rows[:2], rows[2 * k:] + rows[k:k + 1]]
+    arrivals, base = tmp_path / "arrivals", str(tmp_path / "job")
+    for i, part in enumerate(files):
+        spark.createDataFrame(part, docs.schema).coalesce(1).write.parquet(str(arrivals / f"batch-{i}"))
+        stream = spark.readStream.schema(SCHEMAS["incoming_documents"]).option("recursiveFileLookup", "true") \
+            .parquet(str(arrivals))
+        for q in incoming.class_counts_streams(stream, bundle, base):
+            q.awaitTermination()
+    pred = pipeline_jobs.classify_incoming_naive_bayes(spark, small)
+    on_time = docs.dropDuplicates(["doc_id"]).where(
+        F.col("received_at") <= F.col("submitted_at") + F.expr("INTERVAL 24 HOURS"))
+    expected = (on_time.join(pred, "doc_id")
+                .groupBy(F.date_trunc("hour", "submitted_at").alias("window_start"), F.col("prediction").alias("label"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    got = incoming.hourly_counts_from_state(spark, base, bundle)
+    assert _rows(got, ["window_start", "label", "n"]) == _rows(expected, ["window_start", "label", "n"])
+    late = spark.read.parquet(f"{base}/late")
+    assert late.count() == late.select("doc_id").distinct().count()
