@@ -17,17 +17,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     On a cluster `spark.checkpoint.dir` must be set. A local-mode session without
-    it (a laptop or a test) gets a fresh temporary folder, set on the session so
-    that later jobs of the same session share it.
+    it (a laptop or a test) gets a fresh temporary folder, set on its context so
+    that later jobs of the same application share it.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-        d = tempfile.mkdtemp(prefix="newsclass-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="newsclass-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
