@@ -88,7 +88,7 @@ def _gather(flat: np.ndarray, starts: np.ndarray, which: np.ndarray) -> tuple[np
 
 
 def pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, doc_id: str = "doc_id", text: str = "text",
-           batch_bytes: int = 1 << 25) -> DataFrame:
+           batch_bytes: int = 1 << 24) -> DataFrame:
     """(`doc_id`, `piece`, `start`, `length`, `tokens`) of every document.
 
     `tokens` holds little-endian unsigned 32-bit ids and ends with id 0 at the end of the document.
