@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -40,7 +41,10 @@ class ArcRecord(NamedTuple):
 
 def unpacked(content: bytes) -> bytes:
     """The content of an archive file, which may be gzipped as a whole or record by record."""
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+    if content[:2] != b"\x1f\x8b":
+        return content
+    with gzip.open(io.BytesIO(content)) as members:  # gzip.decompress copies the rest of the file for each member
+        return members.read()
 
 
 def arc_records(content: bytes) -> Iterator[ArcRecord]:
