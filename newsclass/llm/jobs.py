@@ -70,7 +70,7 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
     """The quality classifier, learned from the labels of two thirds of the documents."""
     labels = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(fold("doc_id", 3) != 1)
-    return quality.fit(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit(read(spark, tables_dir, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

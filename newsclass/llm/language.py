@@ -89,7 +89,7 @@ def fit(labelled: DataFrame, per_language: int = 400, landmarks: int = 60, ridge
     def slots(texts: pa.Array) -> pa.Array:
         return pa.array((np.packbits(presence(*flat_bytes(texts.slice(i, 1))) > 0).tobytes() for i in range(len(texts))), pa.binary())
 
-    rows = (labelled.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"])
+    rows = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
             .select("n", "lang", slots("text").alias("slots")).orderBy("lang", "n").collect())
     languages = sorted({r["lang"] for r in rows})
     if not rows:

@@ -107,13 +107,13 @@ def ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 5, alpha:
 SHARE_SCALE = 30.0
 
 
-def fit(labelled: DataFrame, sample: int = 6000) -> QualityModel:
-    """Learn from `labelled` (`doc_id`, `text`, `label` 0 or 1).
+def fit(documents: DataFrame, labels: DataFrame, sample: int = 6000) -> QualityModel:
+    """Learn from `documents` (`doc_id`, `text`) and their `labels` (`doc_id`, `label` 0 or 1).
 
-    The `sample` rows with the smallest hash of their id are used; null labels are left out. Only
+    The `sample` labels with the smallest hash of their id are used; null labels are left out. Only
     the distinct features of those texts reach the driver. Without rows every text scores 0.5.
     """
-    chosen = labelled.where("label in (0, 1)").select("doc_id", "label").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
+    chosen = labels.where("label in (0, 1)").select("doc_id", "label").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
 
     @F.arrow_udf("struct<buckets: binary, shares: binary>")
     def counted(texts: pa.Array) -> pa.Array:
@@ -124,7 +124,7 @@ def fit(labelled: DataFrame, sample: int = 6000) -> QualityModel:
             out.append({"buckets": distinct.astype("<i4").tobytes(), "shares": (n / max(1, n.sum())).astype("<f4").tobytes()})
         return pa.array(out, pa.struct([("buckets", pa.binary()), ("shares", pa.binary())]))
 
-    rows = (labelled.select("doc_id", "text", "label").join(chosen, ["doc_id", "label"])
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "label", counted("text").alias("x")).collect())
     rows.sort(key=lambda r: (r["doc_id"], r["label"], r["x"]["buckets"]))
     return ftrl([(np.frombuffer(r["x"]["buckets"], "<i4"), np.frombuffer(r["x"]["shares"], "<f4"), r["label"]) for r in rows])
