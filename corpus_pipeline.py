@@ -21,11 +21,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
-    Documents without an id stay where their group has none with an id."""
+    """The document with the smallest id of each group of near duplicates, and all documents without an id."""
     groups = simhash.near_duplicates(docs, distance=4, words=4)
-    first = written(groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct(), "first-documents")
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    copies = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
