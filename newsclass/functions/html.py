@@ -7,42 +7,42 @@ class tokens and its text, computed inside the row (no shuffle, no Python):
    removed (also when unclosed): they hold text, never elements.
 2. The page is cut at every `<p` start tag (any case); piece k is paragraph k.
 3. The class attribute is read from the start tag (quoted or not).
-4. A paragraph ends at `</p>`, at a start tag of a block-level element, or at
-   the end tag of an enclosing element, the points where HTML closes an open
-   `<p>` implicitly; the next `<p` always ends it.
-5. Remaining tags are stripped and character references decoded (numeric
-   ones and the named ones below; `&amp;` last). White space is kept as is.
+4. A paragraph ends at `</p>`, and at a start or end tag of an element that holds
+   paragraphs (a block, list item or table part), the points where HTML closes an
+   open `<p>`; the next `<p` always ends it. Other tags, custom ones too, may sit inside.
+5. Remaining tags are stripped, quoted attributes read as a whole. Character
+   references are decoded from left to right, each once. White space is kept as is.
 """
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NON_CONTENT = (r"(?is)<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)"
                r"|<title\b.*?(</title\s*>|$)|<textarea\b.*?(</textarea\s*>|$)")
 P_START = r"(?i)<p(?=[\s/>])"
-CLASS_ATTR = r"""(?is)^[^>]*?\sclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
-
-# Start tags that close an open paragraph (HTML's list of block-level elements).
-BLOCK_ELEMENTS = ("address article aside blockquote details dialog div dl fieldset figcaption figure footer form "
-                  "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol pre search section table ul")
-# End tags that do not end a paragraph: elements that may sit inside one.
-PHRASING_ELEMENTS = ("a abbr b bdi bdo br cite code data del dfn em font i ins kbd mark q s samp small span "
-                     "strong sub sup time u var")
-PARAGRAPH_END = (r"(?is)(</p\s*>|<(" + "|".join(BLOCK_ELEMENTS.split()) + r")\b|</(?!(" +
-                 "|".join(PHRASING_ELEMENTS.split()) + r")\s*>)[a-z]).*$")
-TAG = r"(?s)<[a-zA-Z/!?][^>]*>"
-
-# Named character references decoded, with their characters (&amp; is handled last).
-NAMED_ENTITIES = {
-    "quot": '"', "apos": "'", "lt": "<", "gt": ">", "nbsp": " ", "middot": "·", "copy": "©",
-    "reg": "®", "trade": "™", "hellip": "…", "mdash": "—", "ndash": "–",
-    "lsquo": "‘", "rsquo": "’", "ldquo": "“", "rdquo": "”", "laquo": "«",
-    "raquo": "»", "bull": "•", "euro": "€", "pound": "£", "yen": "¥",
-    "cent": "¢", "sect": "§", "deg": "°", "times": "×", "divide": "÷",
-    "frac12": "½", "frac14": "¼", "frac34": "¾",
-}
+CLASS_ATTR = r"""(?is)^(?:"[^"]*"|'[^']*'|[^>"'])*?\sclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+# Up to the end of a tag: a quoted attribute value may hold '>'. Quotes left open count as plain characters.
+TAG_REST = r"""(?:(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>)"""
+START_TAG = f"^{TAG_REST}"
+TAG = f"<[a-zA-Z/!?]{TAG_REST}"
+
+# Elements that hold paragraphs or can't be in one: their tags close an open paragraph.
+STRUCTURE = ("address article aside blockquote body caption center col colgroup dd details dialog dir div dl dt fieldset "
+             "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol pre search "
+             "section summary table tbody td tfoot th thead tr ul")
+PARAGRAPH_END = r"(?is)(</p\s*>|</?(" + "|".join(STRUCTURE.split()) + r")(?=[\s/>])).*$"
+
+# Names of character references, from HTML's own list, and the code points that pages written for
+# Windows mean by the numbers 128 to 159.
+NAMES = {k: v for k, v in sorted(html5.items())}
+OPEN_NAMES = sorted((k for k in NAMES if not k.endswith(";")), key=lambda k: (-len(k), k))
+WINDOWS = {n: ord(c) for n in range(128, 160) if (c := bytes([n]).decode("cp1252", "ignore"))}
+REFERENCE = rf"^(#[xX][0-9a-fA-F]+;?|#[0-9]+;?|[a-zA-Z][a-zA-Z0-9]*;|{'|'.join(OPEN_NAMES)})"
 
 
 def _hex2(x: Column) -> Column:
@@ -64,29 +64,32 @@ def code_point_char(cp: Column) -> Column:
     return F.decode(F.unhex(utf8), "UTF-8")
 
 
+def _constant_map(pairs: dict, kind: str) -> Column:
+    """A constant map from text, which is quicker to build than one call for each entry."""
+    return F.from_json(F.lit(json.dumps(pairs)), kind)
+
+
 def decode_entities(text: Column) -> Column:
-    """Decode numeric (&#8217; &#x2019;) and named character references; &amp; last."""
-    parts = F.split(text, "&#", -1)
-    rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(1)))
-    rest = F.when(F.size(parts) > 1, rest).otherwise(F.array().cast("array<string>"))
-
-    def one(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^([0-9]{1,8});?", 1)
-        hx = F.regexp_extract(p, r"^[xX]([0-9a-fA-F]{1,7});?", 1)
-        return (F.when(dec != "", F.concat(code_point_char(dec.cast("bigint")),
-                                           F.regexp_replace(p, r"^[0-9]{1,8};?", "")))
-                .when(hx != "", F.concat(code_point_char(F.conv(hx, 16, 10).cast("bigint")),
-                                         F.regexp_replace(p, r"^[xX][0-9a-fA-F]{1,7};?", "")))
-                .otherwise(F.concat(F.lit("&#"), p)))
-
-    numeric = F.when(F.instr(text, "&#") > 0,
-                     F.concat(F.element_at(parts, 1), F.array_join(F.transform(rest, one), ""))).otherwise(text)
-    named = numeric
-    for name, char in NAMED_ENTITIES.items():
-        named = F.replace(named, F.lit(f"&{name};"), F.lit(char))
-    named = F.replace(named, F.lit("&amp;"), F.lit("&"))
+    """Decode character references: &eacute; &#8217; &#x2019; and old names without a semicolon."""
+    parts = F.split(text, "&", -1)
+    names, windows = _constant_map(NAMES, "map<string,string>"), _constant_map(WINDOWS, "map<string,int>")
+
+    def one(part: Column, i: Column) -> Column:
+        ref = F.regexp_extract(part, REFERENCE, 1)
+        known = F.try_element_at(names, ref)
+        old = F.regexp_extract(part, f"^({'|'.join(OPEN_NAMES)})", 1)  # '&notit;' is '&not' and 'it;'
+        digits = F.rtrim(F.substring(ref, 2, 1 << 30), F.lit(";"))
+        number = F.when(F.lower(digits).startswith("x"), F.conv(F.substring(digits, 2, 1 << 30), 16, 10)).otherwise(digits).try_cast("long")
+        number = F.coalesce(F.try_element_at(windows, number.cast("string")).cast("long"), number, F.lit(0))
+        rest = lambda r: F.substring(part, F.length(r) + 1, F.lit(1 << 30))
+        return (F.when(i == 0, part)
+                .when(ref.startswith("#"), F.concat(code_point_char(number), rest(ref)))
+                .when((ref != "") & known.isNotNull(), F.concat(known, rest(ref)))
+                .when(old != "", F.concat(F.try_element_at(names, old), rest(old)))
+                .otherwise(F.concat(F.lit("&"), part)))
+
     # Most paragraphs hold no reference at all: they skip the decoding.
-    return F.when(F.instr(text, "&") > 0, named).otherwise(text)
+    return F.when(F.instr(text, "&") > 0, F.array_join(F.transform(parts, one), "")).otherwise(text)
 
 
 def paragraphs(html: Column) -> Column:
@@ -97,11 +100,10 @@ def paragraphs(html: Column) -> Column:
     body = F.when(F.size(pieces) > 1, body).otherwise(F.array().cast("array<string>"))
 
     def one(piece: Column, i: Column) -> Column:
-        has_end = F.instr(piece, ">") > 0
-        start_tag = F.when(has_end, F.substring_index(piece, ">", 1)).otherwise(piece)
+        start_tag = F.regexp_extract(piece, START_TAG, 0)
         cls = F.regexp_replace(F.regexp_extract(start_tag, CLASS_ATTR, 1), "^[\"']|[\"']$", "")
         tokens = F.filter(F.split(cls, r"\s+"), lambda t: t != "")
-        content = F.when(has_end, F.substring(piece, F.instr(piece, ">") + 1, 1 << 30)).otherwise(F.lit(""))
+        content = F.when(start_tag != "", F.substring(piece, F.length(start_tag) + 1, F.lit(1 << 30))).otherwise(F.lit(""))
         text = decode_entities(F.regexp_replace(F.regexp_replace(content, PARAGRAPH_END, ""), TAG, ""))
         return F.struct((i + 1).cast("int").alias("pos"), tokens.alias("classes"), text.alias("text"))
 

@@ -38,7 +38,7 @@ def parse_lines(df: DataFrame, line_col: str, labels: list[int], width: int) ->
               .withColumn("_vals", F.regexp_extract_all(F.col("_t"), F.lit(r":([^ \t]*)"), 1)
                           .try_cast("array<double>")))
     idx = F.col("_idx")
-    cells_ok = F.col("_t").rlike(f"^[^ \\t]+([ \\t]+[0-9]+:{NUMBER})*$")
+    cells_ok = F.col("_t").rlike(f"^[^ \\t]+([ \\t]+[0-9]+:{NUMBER})*+$")  # possessive: long lines would overflow the stack
     in_range = (F.size(F.array_compact(idx)) == F.size(idx)) & (
         (F.size(idx) == 0) | ((F.array_min(idx) >= 1) & (F.array_max(idx) <= width)))
     ascending = idx == F.array_sort(F.array_distinct(idx))

@@ -29,12 +29,17 @@ TRAIN_PAGES = 8
 def with_docs(responses: DataFrame) -> DataFrame:
     """Add `docs` (array<variant>, null for an invalid body) and `reason` (why a row is
     not usable by itself: 'status' or 'invalid_body'; null otherwise). Only bodies of
-    status-200 responses are parsed."""
-    trimmed_end = F.regexp_replace(F.col("body"), r"\s+$", "")
+    status-200 responses are parsed. Repeated keys are valid JSON; the last one counts.
+
+    The parser stops at the end of the first value. Inside an array and inside an object, nothing but
+    white space can follow a body that both accept."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    ok = F.col("status") == 200
     out = (responses
-           .withColumn("_v", F.when((F.col("status") == 200) & trimmed_end.endswith("}"), F.try_parse_json("body")))
-           .withColumn("docs", F.expr("try_variant_get(_v, '$.response.docs', 'array<variant>')"))
-           .drop("_v"))
+           .withColumn("_v", F.when(ok, F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))))
+           .withColumn("_w", F.when(ok, F.try_parse_json(F.concat(F.lit('{"a":'), "body", F.lit("}")))))
+           .withColumn("docs", F.when(F.col("_w").isNotNull(), F.expr("try_variant_get(_v, '$[0].response.docs', 'array<variant>')")))
+           .drop("_v", "_w"))
     reason = F.when(F.col("status") != 200, F.lit("status")).when(F.col("docs").isNull(), F.lit("invalid_body"))
     return out.withColumn("reason", reason)
 
@@ -152,11 +157,15 @@ def assemble_article(paras: Column, selectors: tuple[str, ...] = SELECTORS) -> t
     return text, n.cast("int")
 
 
-def assemble_articles(pages: DataFrame, selectors: tuple[str, ...] = SELECTORS) -> DataFrame:
-    """(fetch_id, url, n_paragraphs, text): one article per distinct usable page."""
-    per = page_paragraphs(pages)
+def assembled(pages: DataFrame, selectors: tuple[str, ...] = SELECTORS) -> DataFrame:
+    """(fetch_id, url, n_paragraphs, text): the article of every usable page row, repeats included."""
     text, n = assemble_article(F.col("paras"), selectors)
-    return per.select("fetch_id", "url", n.alias("n_paragraphs"), text.alias("text")).dropDuplicates(["fetch_id"])
+    return page_paragraphs(pages).select("fetch_id", "url", n.alias("n_paragraphs"), text.alias("text"))
+
+
+def assemble_articles(pages: DataFrame, selectors: tuple[str, ...] = SELECTORS) -> DataFrame:
+    """One article per distinct usable page."""
+    return assembled(pages, selectors).dropDuplicates(["fetch_id"])
 
 
 def empty_extractions(pages: DataFrame, selectors: tuple[str, ...] = SELECTORS) -> DataFrame:
@@ -187,9 +196,12 @@ def attach_pages(hits: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def hit_articles(hits: DataFrame, pages: DataFrame) -> DataFrame:
-    """Hits with fetch_id and the assembled article text of that fetch ('' if none)."""
+    """Hits with fetch_id and the assembled article text of that fetch ('' if none).
+
+    Articles are extracted where pages are read, so texts are shuffled, not HTML."""
     latest = latest_per_url(pages).select("url", F.col("ok_fetch_id").alias("fetch_id"))
     with_id = hits.join(latest, "url", "left")
-    arts = assemble_articles(_needed_pages(pages, with_id)).select("fetch_id", F.col("text").alias("_text"))
+    ids = with_id.select("fetch_id").where(F.col("fetch_id").isNotNull()).distinct()
+    arts = assembled(pages).select("fetch_id", F.col("text").alias("_text")).join(ids, "fetch_id").dropDuplicates(["fetch_id"])
     return (with_id.join(arts, "fetch_id", "left")
             .withColumn("text", F.coalesce("_text", F.lit(""))).drop("_text"))

@@ -20,8 +20,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsclass.functions.small import collect_bounded
-
 HIDDEN_LAYERS = (5, 4)
 MAX_ITER = 200
 BLOCK_SIZE = 128
@@ -80,26 +78,23 @@ class MlpModel:
 def fit_mlp(rows: DataFrame, width: int, hidden: tuple[int, ...] = HIDDEN_LAYERS, max_iter: int = MAX_ITER,
             block_size: int = BLOCK_SIZE, seed: int = SEED, tol: float = TOLERANCE,
             label: str = "label", indices: str = "indices", values: str = "vals") -> MlpModel:
-    """Train on rows of (label, 1-based indices, values)."""
-    labels = tuple(sorted(int(r[0]) for r in collect_bounded(rows.select(label).distinct(), 100_000, "labels")))
-    position = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(label)) - 1
-    train = rows.select(position.cast("double").alias("_label"),
-                        dense_vector(F.col(indices), F.col(values), width).alias("_features"))
-    clf = MultilayerPerceptronClassifier(layers=[width, *hidden, len(labels)], maxIter=max_iter,
-                                         blockSize=block_size, seed=seed, tol=tol,
-                                         labelCol="_label", featuresCol="_features")
-    # L-BFGS runs one job per iteration over all partitions: size the partitions by
-    # data volume (about 64 MB of dense vectors each) so small training sets do not pay
-    # for idle tasks 200 times, and keep the vectors instead of re-deriving them from
-    # text each time. Lost blocks are recomputed from lineage.
-    n_rows = rows.count()
-    wanted = max(1, math.ceil(n_rows * (8 * width + 64) / PARTITION_BYTES))
-    if wanted < train.rdd.getNumPartitions():
-        train = train.coalesce(wanted)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    """Train on rows of (label, 1-based indices, values).
+
+    The dense vectors are prepared once and kept; labels and row count come from them.
+    L-BFGS runs one job per iteration over all partitions, so these are sized by data
+    volume (about 64 MB each). Lost blocks are recomputed from lineage.
+    """
+    vectors = rows.select(F.col(label).alias("_class"), dense_vector(F.col(indices), F.col(values), width).alias("_features"))
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = clf.fit(train)
+        counts = {int(r["_class"]): r["count"] for r in vectors.groupBy("_class").count().collect()}
+        labels = tuple(sorted(counts))
+        position = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("_class")) - 1
+        wanted = max(1, math.ceil(sum(counts.values()) * (8 * width + 64) / PARTITION_BYTES))
+        train = vectors.select(position.cast("double").alias("_label"), "_features").coalesce(wanted)
+        clf = MultilayerPerceptronClassifier(layers=[width, *hidden, len(labels)], maxIter=max_iter,
+                                             blockSize=block_size, seed=seed, tol=tol,
+                                             labelCol="_label", featuresCol="_features")
+        return MlpModel(clf.fit(train), labels, width)
     finally:
-        train.unpersist()
-    return MlpModel(model, labels, width)
-
+        vectors.unpersist()

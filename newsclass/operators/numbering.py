@@ -2,8 +2,9 @@
 
 Rows are range-partitioned and sorted by the ordering columns; within a
 partition, `monotonically_increasing_id` minus the partition's base is the row's
-position. Per-partition row counts (one row per partition) give each partition
-its offset. Two passes over the rows, every step distributed.
+position. The rows are written with partition and position first: a second run of the
+partitioning could draw other borders. Per-partition row counts (one row per
+partition) then give each partition its offset.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsclass.functions.small import collect_bounded
+from newsclass.sources.storage import run_dir
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id = partition id << 33 | row number
 
@@ -22,7 +23,10 @@ def with_sequence(df: DataFrame, order: list[str], start: int, col: str = "seq")
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_local", F.monotonically_increasing_id()
                            - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)))
-    counts = collect_bounded(ordered.groupBy("_pid").count(), 1_000_000, "partitions")
+    out = run_dir(df.sparkSession, "sequence")
+    ordered.write.parquet(out)
+    ordered = df.sparkSession.read.schema(ordered.schema).parquet(out)
+    counts = ordered.groupBy("_pid").count().collect()
     offsets, total = {}, 0
     for r in sorted(counts, key=lambda r: r["_pid"]):
         offsets[r["_pid"]] = total

@@ -134,8 +134,9 @@ def crawl_topic_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     out = run_dir(spark, "crawl_topic_articles")
     CR.rejected_responses(w.tables.search_responses).write.parquet(f"{out}/rejected_responses")
-    topic_articles(w).write.partitionBy("class_name", "split").parquet(f"{out}/corpus")
-    return (spark.read.parquet(f"{out}/corpus")
+    articles = topic_articles(w)
+    articles.write.partitionBy("class_name", "split").parquet(f"{out}/corpus")
+    return (spark.read.schema(articles.schema).parquet(f"{out}/corpus")
             .select("response_id", "ordinal", "search_term", "page", "url", "class_name", "split", "doc_name",
                     "fetch_id", "text"))
 
@@ -160,7 +161,8 @@ def upsert_corpus(articles: DataFrame, new_rows: DataFrame, w: Workload) -> tupl
                               F.col("class_name"))
     k = kept.select(F.col("url").alias("source_url"), folder.alias("_dir"), F.col("text").alias("_text"))
     replaced = (articles.join(k, "source_url", "inner")
-                .select("doc_id", "path", F.col("_dir").alias("class_dir"), "source_url",
+                .select("doc_id", F.regexp_replace("path", "[^/]*/([^/]*)$", F.concat("_dir", F.lit("/$1"))).alias("path"),
+                        F.col("_dir").alias("class_dir"), "source_url",
                         F.col("_text").alias("text"), "added_at"))
     # Left anti join keeps articles with a null source_url too: null never matches.
     unchanged = articles.join(k.select("source_url"), "source_url", "left_anti")

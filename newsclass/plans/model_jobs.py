@@ -82,7 +82,11 @@ def libsvm_matrix_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _value_text(v: F.Column) -> F.Column:
-    return F.when(v == F.floor(v), v.cast("decimal(38,0)").cast("string")).otherwise(v.cast("string"))
+    """Shortest decimal form, without an exponent where 38 digits hold it."""
+    short = v.cast("string")
+    plain = F.regexp_replace(short.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    exact = short.try_cast("decimal(38,18)").cast("double") == v
+    return F.when(v == F.floor(v), v.cast("decimal(38,0)").cast("string")).when(exact, plain).otherwise(short)
 
 
 def conflicting_label_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,12 +143,21 @@ def classify_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
                          w.classes.name_of(F.col("prediction")).alias("class_name"), "probability")
 
 
-def evaluate_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hold-out accuracy of the 5-4 hidden-layer network on the stable 80/20 split."""
-    w = Workload(spark, tables_dir)
+def _mlp_holdout_predictions(w: Workload) -> DataFrame:
     rows = valid_lines(w, TRAIN_PREFIX).withColumn("_train", is_train(split_key()))
     model = fit_mlp(rows.where("_train"), w.feature_width)
-    return accuracy(model.predict(rows.where(~F.col("_train"))))
+    return model.predict(rows.where(~F.col("_train")))
+
+
+def evaluate_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out accuracy of the 5-4 hidden-layer network on the stable 80/20 split."""
+    return accuracy(_mlp_holdout_predictions(Workload(spark, tables_dir)))
+
+
+def confusion_matrix_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows per (true label, predicted label) of the network's hold-out evaluation."""
+    pred = _mlp_holdout_predictions(Workload(spark, tables_dir))
+    return pred.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
 def fit_mlp_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,9 +27,7 @@ class NaiveBayesBundle:
     classes: Classes
 
     def save(self, spark: SparkSession, path: str) -> None:
-        meta = {"model": self.model.to_json(), "width": self.vocabulary.width}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/model")
-        self.vocabulary.to_frame(spark).write.parquet(f"{path}/vocabulary")
+        self.vocabulary.to_frame(spark).write.mode("overwrite").parquet(f"{path}/vocabulary")
         lem = self.lemmatizer
         if lem.inline:
             lexicon = spark.createDataFrame([(x,) for x in lem.lexicon], "lemma string")
@@ -37,12 +35,15 @@ class NaiveBayesBundle:
                                                "token string, lemma string")
         else:
             lexicon, exceptions = lem.lexicon_df, lem.exceptions_df
-        lexicon.write.parquet(f"{path}/noun_lexicon")
-        exceptions.write.parquet(f"{path}/noun_exceptions")
+        lexicon.write.mode("overwrite").parquet(f"{path}/noun_lexicon")
+        exceptions.write.mode("overwrite").parquet(f"{path}/noun_exceptions")
         spark.createDataFrame(list(zip(self.classes.labels, self.classes.names, self.classes.dirs,
                                        self.classes.search_terms)),
                               "label int, class_name string, class_dir string, search_term string") \
-            .write.parquet(f"{path}/topics")
+            .write.mode("overwrite").parquet(f"{path}/topics")
+        # written last: a bundle with this part is complete
+        meta = {"model": self.model.to_json(), "width": self.vocabulary.width}
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/model")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesBundle":

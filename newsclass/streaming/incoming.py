@@ -30,11 +30,10 @@ from newsclass.plans.context import Workload
 from newsclass.plans.pipeline_jobs import fit_corpus_naive_bayes
 from newsclass.plans.vector_jobs import frozen_vocabulary
 from newsclass.sources.bundle import NaiveBayesBundle
-from newsclass.sources.storage import shared_dir
+from newsclass.sources.storage import run_dir, shared_dir
 from newsclass.sources.tables import SCHEMAS, table_path
 
 LATE_AFTER = "24 hours"
-WATERMARK_DELAY = "25 hours"
 WINDOW = "1 hour"
 
 
@@ -61,16 +60,18 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.text(path).limit(1).collect()
-        return True
+        return not spark.read.text(path).isEmpty()
     except AnalysisException:
         return False
 
 
 def frozen_bundle(spark: SparkSession, w: Workload, path: str) -> NaiveBayesBundle:
-    """The naive Bayes bundle at `path`, trained from the corpus and saved on first use."""
+    """The naive Bayes bundle at `path`, trained from the corpus and saved on first use.
+
+    Each attempt trains in a folder of its own, and the part that marks a bundle as complete is
+    written last, so a job stopped while training starts over when it is called again."""
     if not _exists(spark, f"{path}/model"):
-        model, vocab = fit_corpus_naive_bayes(w, f"{path}-training")
+        model, vocab = fit_corpus_naive_bayes(w, run_dir(spark, "bundle-training"))
         NaiveBayesBundle(model, vocab, w.lemmatizer, w.classes).save(spark, path)
     return NaiveBayesBundle.load(spark, path)
 
@@ -147,18 +148,16 @@ def is_late() -> F.Column:
 
 def class_counts_streams(stream: DataFrame, bundle: NaiveBayesBundle, base: str):
     """Start the two queries: late documents to their own table, and hourly counts of
-    on-time documents per predicted label in watermarked window state.
+    on-time documents per predicted label in window state.
 
-    The watermark trails the latest submission time by 25 hours. Documents arrive in
-    order of receipt and an on-time one was submitted at most 24 hours before it was
-    received, so no on-time document is ever behind the watermark, while windows more
-    than a day old leave the state."""
+    There is no watermark, as files may arrive in any order: the state holds one count per hour
+    and label, which is small for years of documents."""
     docs = stream.select("doc_id", "submitted_at", "received_at", "text").dropDuplicates(["doc_id"])
     scored = _scored(bundle, docs).select("doc_id", "submitted_at", "received_at", "prediction")
     late = (scored.where(is_late()).writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", f"{base}/checkpoint-late").trigger(availableNow=True)
             .start(f"{base}/late"))
-    counts = (scored.where(~is_late()).withWatermark("submitted_at", WATERMARK_DELAY)
+    counts = (scored.where(~is_late())
               .groupBy(F.window("submitted_at", WINDOW).alias("w"), F.col("prediction").alias("label"))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "label", "n"))
@@ -232,7 +231,7 @@ def articles_from_state(spark: SparkSession, w: Workload, base: str) -> DataFram
                         "fetch_id", "text"))
     out = f"{base}/articles/batch={last}"
     articles.write.mode("overwrite").partitionBy("class_name", "split").parquet(out)
-    return (spark.read.parquet(out)
+    return (spark.read.schema(articles.schema).parquet(out)
             .select("response_id", "ordinal", "search_term", "page", "url", "class_name", "split", "doc_name",
                     "fetch_id", "text"))
 

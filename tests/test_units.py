@@ -120,13 +120,12 @@ def test_result_urls_from_bodies(spark):
 
 
 class _ParagraphParser(HTMLParser):
-    """Paragraphs by the HTML rules, for comparison: p closes at </p>, a block start tag,
-    or the end tag of an enclosing element."""
+    """Paragraphs by the HTML rules, for comparison: p closes at </p> and at the tags of elements
+    that hold paragraphs."""
 
-    BLOCK = set("address article aside blockquote details dialog div dl fieldset figcaption figure footer form "
-                "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul".split())
-    PHRASING = set("a abbr b bdi bdo br cite code data del dfn em font i ins kbd mark q s samp small span strong "
-                   "sub sup time u var".split())
+    HOLDERS = set("address article aside blockquote body center details dialog div dl dd dt fieldset figcaption figure footer "
+                  "form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section table tbody td tfoot th "
+                  "thead tr ul".split())
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -139,7 +138,7 @@ class _ParagraphParser(HTMLParser):
             return
         if tag in self.RAW:
             self.skip += 1
-        if tag in self.BLOCK and self.cur is not None:
+        if tag in self.HOLDERS and self.cur is not None:
             self.out.append(self.cur)
             self.cur = None
         if tag == "p":
@@ -152,7 +151,7 @@ class _ParagraphParser(HTMLParser):
             return
         if self.skip:
             return
-        if self.cur is not None and tag not in self.PHRASING:
+        if self.cur is not None and tag in self.HOLDERS:
             self.out.append(self.cur)
             self.cur = None
 
@@ -184,6 +183,43 @@ def test_paragraphs_fixture(spark):
     assert _python_paragraphs(html)[0] == (1, ["alt"], "B")
 
 
+@pytest.mark.parametrize("html, expected", [
+    ("<p>a <button>b</button> c <x-tag>d</x-tag> <label>e</label>f", ["a b c d ef"]),
+    ("<ul><li><p>a<li>b</ul>", ["a"]),
+    ("<dl><dd><p>a<dt>b</dl>", ["a"]),
+    ("<table><tr><td><p>a<td>b</table>", ["a"]),
+    ("<div><p>a</div>b", ["a"]),
+    ("<p title='a>b'>c <a title=\"d>e\">f</a>", ["c f"]),
+    ("<p>&eacute;&#146;&#38;lt;&#8217;&#x2019;&AMP;&copy2 &notit; &unknown; & &#0;&#99999999999;", ["é’&lt;’’&©2 ¬it; &unknown; & \ufffd\ufffd"]),
+    ("<p>don't > stop", ["don't > stop"]),
+    ("<p>a<P>b<pre>c", ["a", "b"]),
+])
+def test_paragraph_texts(spark, html, expected):
+    (row,) = spark.createDataFrame([(html,)], "html string").select(paragraphs(F.col("html")).alias("p")).collect()
+    assert [p["text"] for p in row["p"]] == expected
+
+
+def test_class_attribute_after_a_quoted_bracket(spark):
+    (row,) = spark.createDataFrame([('<p data-x="a>b" class="story-content big">x',)], "html string").select(paragraphs(F.col("html")).alias("p")).collect()
+    assert row["p"][0]["classes"] == ["story-content", "big"]
+
+
+@pytest.mark.parametrize("end, error", [("", None), (" 9:x", "cell")])
+def test_long_libsvm_lines(spark, end, error):
+    line = "0 " + " ".join(f"{i}:1" for i in range(1, 200_001)) + end
+    (row,) = parse_lines(spark.createDataFrame([(line,)], "line string"), "line", [0, 1], 200_000).select("error", F.size("indices").alias("n")).collect()
+    assert row["error"] == error and (error or row["n"] == 200_000)
+
+
+@pytest.mark.parametrize("body, valid", [
+    ('{"response":{"docs":[]}}', True), (' {"response":{"docs":[]}} \n', True), ('{"a":1,"a":2,"response":{"docs":[]}}', True),
+    ('{"response":{"docs":[]}}}', False), ('{"response":{"docs":[]}} x}', False), ('{"response":{"docs":[]}}{}', False),
+    ('{"response":{"docs":[]}}],{}', False), ('{"response":{"docs":[]}', False), (None, False)])
+def test_bodies_must_be_one_json_value(spark, body, valid):
+    (row,) = CR.with_docs(spark.createDataFrame([(200, body)], "status int, body string")).select("reason").collect()
+    assert (row["reason"] is None) == valid
+
+
 def test_paragraphs_match_html_parser_on_pages(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/odd/fetched_pages.parquet").where(
         (F.col("status") == 200) & F.col("html").isNotNull()).dropDuplicates(["fetch_id"])
@@ -195,7 +231,7 @@ def test_paragraphs_match_html_parser_on_pages(spark, data_root):
 
 
 def test_sequence_ids_are_dense(spark):
-    df = spark.range(0, 1000).select(F.format_string("k%04d", (F.col("id") * 7919) % 1000).alias("k"))
+    df = spark.range(0, 1000, numPartitions=7).select(F.format_string("k%04d", (F.col("id") * 7919) % 1000).alias("k"))
     got = with_sequence(df, ["k"], 10, "seq").collect()
     assert sorted(r["seq"] for r in got) == list(range(10, 1010))
     assert [r["k"] for r in sorted(got, key=lambda r: r["seq"])] == sorted(r["k"] for r in got)
