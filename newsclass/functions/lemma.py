@@ -8,21 +8,21 @@ kept candidate, ties going to the token, then to exception lemmas in code-point
 order, then to the rules in the order listed. With no candidate kept the token
 is its own lemma.
 
-The lexicon and exception list are small fixed tables. They are collected once,
-after a size check, and inlined: the lexicon becomes a hash-set lookup and the
-exceptions a constant map, so lemmatising is a per-row projection with no
-shuffle. Lists larger than the inline limit are used through joins instead:
-the distinct tokens are lemmatised once against the lexicon table and the
-result is joined back (`Lemmatizer.with_lemma`).
+Only tokens that a rule or an exception leads to the lexicon can change, about ten for
+each of its entries. Their lemmas are worked out once, with joins, and written as a table
+of changed tokens. Lemmatising is then a left join with that table, for batches and streams
+alike, and whatever the size of the lexicon: Spark broadcasts the table if it is small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsclass.functions.small import try_collect_bounded
-from newsclass.functions.sql_text import sql_ident, sql_in, sql_str
+from newsclass.functions.sql_text import sql_in
+from newsclass.sources.storage import run_dir
 
 # Regular plural rules, in priority order: (suffix, replacement).
 PLURAL_RULES: list[tuple[str, str]] = [
@@ -37,12 +37,6 @@ PLURAL_RULES: list[tuple[str, str]] = [
     ("ies", "y"),
 ]
 
-# Largest lexicon or exception list that is inlined into a plan (its pre-image, about ten
-# tokens per lemma, becomes a constant set); larger lists are used through joins.
-INLINE_LIMIT = 20_000
-# Largest pre-image whose table of changed lemmas is broadcast to the tasks.
-BROADCAST_LIMIT = 100_000
-
 
 def _candidate(value: Column, order: Column | int) -> Column:
     """A candidate ordered by (length, order): array_min picks the winner."""
@@ -67,144 +61,52 @@ def _exception_candidates(token: Column, lemmas: Column) -> Column:
 
 
 class Lemmatizer:
-    """Lemmatiser over a lexicon and exception list.
-
-    Built from the tables with `from_tables`; `inline` tells whether both lists
-    were small enough to be frozen into the plan as constants.
-    """
+    """Lemmatiser over `noun_lexicon(lemma)` and `noun_exceptions(token, lemma)`."""
 
-    def __init__(self, lexicon: list[str] | None, exceptions: dict[str, list[str]] | None,
-                 lexicon_df: DataFrame | None = None, exceptions_df: DataFrame | None = None):
-        self.lexicon = lexicon
-        self.exceptions = exceptions
-        self.lexicon_df = lexicon_df
-        self.exceptions_df = exceptions_df
-
-    @property
-    def inline(self) -> bool:
-        return self.lexicon is not None and self.exceptions is not None
-
-    @classmethod
-    def from_tables(cls, lexicon: DataFrame, exceptions: DataFrame, limit: int = INLINE_LIMIT) -> "Lemmatizer":
-        """From `noun_lexicon(lemma)` and `noun_exceptions(token, lemma)`."""
-        lex_df = lexicon.select("lemma").where(F.col("lemma").isNotNull()).distinct()
-        exc_df = (exceptions.select("token", "lemma")
-                  .where(F.col("token").isNotNull() & F.col("lemma").isNotNull()).distinct())
-        lex_rows = try_collect_bounded(lex_df, limit)
-        exc_rows = try_collect_bounded(exc_df, limit)
-        if lex_rows is None or exc_rows is None:
-            return cls(None, None, lex_df, exc_df)
-        grouped: dict[str, list[str]] = {}
-        for r in exc_rows:
-            grouped.setdefault(r["token"], []).append(r["lemma"])
-        return cls(sorted(r["lemma"] for r in lex_rows),
-                   {t: sorted(v) for t, v in sorted(grouped.items())})
+    def __init__(self, lexicon: DataFrame, exceptions: DataFrame):
+        self.lexicon = lexicon.select("lemma").where(F.col("lemma").isNotNull()).distinct()
+        self.exceptions = (exceptions.select("token", "lemma")
+                           .where(F.col("token").isNotNull() & F.col("lemma").isNotNull()).distinct())
 
     @classmethod
-    def from_lists(cls, lexicon: list[str], exceptions: list[tuple[str, str]]) -> "Lemmatizer":
-        grouped: dict[str, list[str]] = {}
-        for t, lemma in exceptions:
-            grouped.setdefault(t, []).append(lemma)
-        return cls(sorted(set(lexicon)), {t: sorted(set(v)) for t, v in sorted(grouped.items())})
-
-    # ---- inline form -------------------------------------------------------------
-
-    def preimage(self, lemmas: list[str] | None = None) -> list[str]:
-        """Every token that can have a lemma among `lemmas` (default: the lexicon): the
-        lemmas themselves, exception tokens listing one of them, and the tokens the
-        plural rules turn into one of them. With the lexicon, any other token is its
-        own lemma."""
-        targets = set(self.lexicon if lemmas is None else lemmas)
-        out = set(targets)
-        out |= {t for t, ls in self.exceptions.items() if lemmas is None or targets.intersection(ls)}
-        for lemma in targets:
-            for suffix, repl in PLURAL_RULES:
-                if lemma.endswith(repl):
-                    out.add(lemma[:len(lemma) - len(repl)] + suffix)
-        return sorted(out)
-
-    def lemma_sql(self, var: str) -> str:
-        """SQL text of the lemma of the string expression `var` (inline lists only).
-
-        A hash-set test against the lexicon's pre-image comes first, so the
-        candidate logic runs only for the few tokens it can change.
-        """
-        if not self.inline:
-            raise ValueError("lexicon is too large to inline; use with_lemma")
-        pre = self.preimage()
-        if not pre:
-            return var
-
-        def cand(value: str, order: str) -> str:
-            return f"named_struct('len', length({value}), 'ord', {order}, 'cand', {value})"
-
-        rules = ", ".join(
-            f"CASE WHEN endswith({var}, {sql_str(suffix)}) THEN "
-            + cand(f"concat(substr({var}, 1, length({var}) - {len(suffix)}), {sql_str(repl)})", str(i + 1))
-            + " END"
-            for i, (suffix, repl) in enumerate(PLURAL_RULES))
-        cands = f"filter(array({cand(var, '0')}, {rules}), _lc -> _lc IS NOT NULL)"
-        if self.exceptions:
-            exc_map = "map(" + ", ".join(
-                f"{sql_str(t)}, array({', '.join(sql_str(v) for v in ls)})" for t, ls in self.exceptions.items()) + ")"
-            exc = f"try_element_at({exc_map}, {var})"
-            cands = (f"CASE WHEN {exc} IS NOT NULL THEN concat(array({cand(var, '0')}), "
-                     f"transform({exc}, (_le, _li) -> {cand('_le', '_li + 1')})) ELSE {cands} END")
-        kept = f"filter({cands}, _lk -> {sql_in('_lk.cand', self.lexicon)})"
-        full = f"coalesce(array_min({kept}).cand, {var})"
-        return f"CASE WHEN {sql_in(var, pre)} THEN {full} ELSE {var} END"
-
-    def lemma(self, token_col: str) -> Column:
-        """The noun lemma of the string column named `token_col` (inline lists only)."""
-        return F.expr(self.lemma_sql(sql_ident(token_col)))
-
-    def lemmatize_array(self, tokens_col: str) -> Column:
-        """Lemmas of the array column named `tokens_col`, element by element (inline lists only)."""
-        return F.expr(f"transform({sql_ident(tokens_col)}, _t -> {self.lemma_sql('_t')})")
-
-    # ---- general form ------------------------------------------------------------
-
-    def lemma_table(self, tokens: DataFrame, token_col: str = "token") -> DataFrame:
-        """(token, lemma) for the distinct non-null tokens of a DataFrame."""
-        distinct = tokens.select(F.col(token_col).alias("token")).where(F.col("token").isNotNull()).distinct()
-        if self.inline:
-            return distinct.select("token", self.lemma("token").alias("lemma"))
-        exc = (self.exceptions_df.groupBy("token")
-               .agg(F.array_sort(F.collect_set("lemma")).alias("exc")))
-        with_exc = distinct.join(exc, "token", "left")
-        cands = with_exc.select(
+    def from_lists(cls, spark: SparkSession, lexicon: list[str], exceptions: list[tuple[str, str]]) -> "Lemmatizer":
+        return cls(spark.createDataFrame([(x,) for x in lexicon], "lemma string"),
+                   spark.createDataFrame(exceptions, "token string, lemma string"))
+
+    @cached_property
+    def changed(self) -> DataFrame:
+        """(token, lemma) of every token whose lemma is another word."""
+        lemma = F.col("lemma")
+        inflected = F.array(*[
+            F.when(lemma.endswith(repl), F.concat(lemma.substr(F.lit(1), F.length(lemma) - len(repl)), F.lit(suffix)))
+            for suffix, repl in PLURAL_RULES])
+        tokens = (self.lexicon.select(F.explode(inflected).alias("token")).where(F.col("token").isNotNull())
+                  .union(self.exceptions.select("token")).distinct())
+        lemmas = (self.exceptions.groupBy("token").agg(F.array_sort(F.collect_set("lemma")).alias("exc")))
+        cands = tokens.join(lemmas, "token", "left").select(
             "token",
             F.explode(F.when(F.col("exc").isNotNull(), _exception_candidates(F.col("token"), F.col("exc")))
                       .otherwise(_rule_candidates(F.col("token")))).alias("c"))
-        kept = cands.join(self.lexicon_df, F.col("c.cand") == F.col("lemma"), "left_semi")
-        best = kept.groupBy("token").agg(F.min("c").alias("best"))
-        return (distinct.join(best, "token", "left")
-                .select("token", F.coalesce(F.col("best.cand"), F.col("token")).alias("lemma")))
-
-    def changed_lemmas(self, spark) -> DataFrame:
-        """(token, lemma) for the tokens of the lexicon's pre-image whose lemma is not the
-        token itself: every other token is its own lemma. Computed once with the lemma
-        expression; at most `BROADCAST_LIMIT` rows."""
-        if getattr(self, "_changed", None) is None:
-            tokens = spark.createDataFrame([(t,) for t in self.preimage()], "token string")
-            self._changed = (tokens.select("token", self.lemma("token").alias("lemma"))
-                             .where(F.col("lemma") != F.col("token")))
-        return self._changed
+        kept = cands.join(self.lexicon, F.col("c.cand") == F.col("lemma"), "left_semi")
+        best = kept.groupBy("token").agg(F.min("c").alias("best")).select("token", F.col("best.cand").alias("lemma"))
+        spark, out = self.lexicon.sparkSession, run_dir(self.lexicon.sparkSession, "lemmas")
+        best.where(F.col("lemma") != F.col("token")).write.parquet(out)
+        return spark.read.schema("token string, lemma string").parquet(out)
 
     def with_lemma(self, df: DataFrame, token_col: str = "token", lemma_col: str = "lemma") -> DataFrame:
-        """Add the lemma of `token_col` to every row of `df`.
-
-        With inlined lists and a pre-image of bounded size, tokens look up their lemma
-        in the broadcast table of changed lemmas (a hash join that stays in generated
-        code); otherwise the lemma expression runs per row.
-        """
-        if self.inline:
-            if len(self.preimage()) <= BROADCAST_LIMIT:
-                changed = self.changed_lemmas(df.sparkSession).select(
-                    F.col("token").alias(token_col), F.col("lemma").alias("_lemma_to"))
-                return (df.join(F.broadcast(changed), token_col, "left")
-                        .select(*df.columns, F.coalesce(F.col("_lemma_to"), F.col(token_col)).alias(lemma_col)))
-            return df.withColumn(lemma_col, self.lemma(token_col))
-        table = self.lemma_table(df, token_col).withColumnRenamed("token", token_col) \
-            .withColumnRenamed("lemma", lemma_col)
-        return df.join(table, token_col, "left")
+        """Add the lemma of `token_col` to every row of `df`."""
+        changed = self.changed.select(F.col("token").alias(token_col), F.col("lemma").alias("_lemma_to"))
+        return (df.join(changed, token_col, "left")
+                .select(*df.columns, F.coalesce(F.col("_lemma_to"), F.col(token_col)).alias(lemma_col)))
+
+    def lemma_table(self, tokens: DataFrame, token_col: str = "token") -> DataFrame:
+        """(token, lemma) for the distinct non-null tokens of a DataFrame."""
+        return self.with_lemma(tokens.select(F.col(token_col).alias("token")).where(F.col("token").isNotNull()).distinct())
+
+    def forms_of(self, terms: list[str]) -> dict[str, str]:
+        """Every token whose lemma is one of `terms`, with that lemma."""
+        if not terms:
+            return {}
+        rows = self.changed.where(F.expr(f"{sql_in('token', terms)} OR {sql_in('lemma', terms)}")).collect()
+        changed, wanted = {r["token"]: r["lemma"] for r in rows}, set(terms)
+        return {t: t for t in terms if t not in changed} | {t: lemma for t, lemma in changed.items() if lemma in wanted}

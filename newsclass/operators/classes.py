@@ -1,8 +1,7 @@
-"""The class legend (topics) and stop-word lists as frozen lookups.
+"""The class legend (topics) and stop-word lists.
 
-Both tables are small and fixed; they are collected once after a size check and
-inlined into plans as constant maps and hash sets, so resolving a label or
-testing a stop word never needs a join.
+The legend has a row for each class; it is collected once and inlined into plans as
+constant maps. Stop words are a table, which Spark broadcasts when it is small.
 """
 
 from __future__ import annotations
@@ -12,11 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsclass.functions.small import collect_bounded, try_collect_bounded
-from newsclass.functions.sql_text import sql_ident, sql_in
+from newsclass.functions.small import collect_bounded
 
 MAX_CLASSES = 10_000
-MAX_INLINE_STOP_WORDS = 50_000
 
 # White space removed around folder names: ASCII white space and Unicode separators.
 _SURROUNDING_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
@@ -69,26 +66,11 @@ class Classes:
 
 
 class StopWords:
-    """The union of all stop-word lists, as a constant set or, when too large, a table."""
+    """The union of all stop-word lists."""
 
-    def __init__(self, words: list[str] | None, table: DataFrame):
-        self.words = words
-        self.table = table
-
-    @classmethod
-    def from_table(cls, stop_words: DataFrame, limit: int = MAX_INLINE_STOP_WORDS) -> "StopWords":
-        table = stop_words.select(F.col("word")).where(F.col("word").isNotNull()).distinct()
-        rows = try_collect_bounded(table, limit)
-        return cls(sorted(r["word"] for r in rows) if rows is not None else None, table)
+    def __init__(self, stop_words: DataFrame):
+        self.table = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
 
     def drop_stop_words(self, df: DataFrame, term_col: str) -> DataFrame:
         """Rows of `df` whose `term_col` is on no stop list."""
-        if self.words is not None:
-            return df.where(F.expr(f"NOT {sql_in(sql_ident(term_col), self.words)}")) if self.words else df
-        return df.join(self.table.withColumnRenamed("word", term_col), term_col, "left_anti")
-
-    def is_stop_word_sql(self, term: str) -> str:
-        """SQL text testing the string expression `term` against the inlined lists."""
-        if self.words is None:
-            raise ValueError("stop list too large to inline; use drop_stop_words")
-        return sql_in(term, self.words)
+        return df.join(self.table.withColumnRenamed("word", term_col), term_col, "left_anti").select(df.columns)

@@ -1,9 +1,8 @@
 """Count vectors over a vocabulary, and their LIBSVM text form.
 
-With an inlined vocabulary and lemmatiser, vectorising is a per-document
-projection: tokens → lemmas → feature indices → (indices, counts) arrays, all
-in JVM expressions, with no shuffle. Otherwise occurrences are joined to the
-vocabulary and counted with a grouped aggregation.
+The forms of all vocabulary terms are looked up once. Vectorising is then a per-document
+projection: tokens → feature indices → (indices, counts) arrays, all in JVM expressions,
+with no shuffle, whatever the size of the lexicon.
 """
 
 from __future__ import annotations
@@ -14,11 +13,8 @@ from pyspark.sql import functions as F
 from newsclass.functions.lemma import Lemmatizer
 from newsclass.functions.sql_text import sql_ident, sql_in, sql_string_map
 from newsclass.functions.text import tokenize
-from newsclass.operators.corpus import token_occurrences
 from newsclass.operators.vocabulary import Vocabulary
 
-INLINE_VOCABULARY_LIMIT = 20_000
-
 
 def _vocab_map_sql(vocab: Vocabulary) -> str:
     return sql_string_map(sorted(vocab.index.items()))
@@ -38,38 +34,20 @@ def document_cells(docs: DataFrame, lemmatizer: Lemmatizer, vocab: Vocabulary,
     A token counts at an index when its lemma is that index's term; no other
     filter applies. Documents without a hit get empty arrays.
     """
-    if lemmatizer.inline and len(vocab.index) <= INLINE_VOCABULARY_LIMIT:
-        # Only tokens in the vocabulary's pre-image can count; a hash-set test drops the
-        # rest before any lemma is computed.
-        reachable = lemmatizer.preimage(list(vocab.index))
-        hits = F.expr(
-            f"filter(transform(filter(_tokens, _t -> {sql_in('_t', reachable)}), "
-            f"_t -> CAST(try_element_at({_vocab_map_sql(vocab)}, {lemmatizer.lemma_sql('_t')}) AS INT)), "
-            f"_i -> _i IS NOT NULL)") if vocab.index else F.array().cast("array<int>")
-        # Counts are run lengths of the sorted hits: the first position of each distinct
-        # index comes from a native array scan, so no per-index lambda walks all hits.
-        sorted_hits = F.col("_hits")
-        firsts = F.col("_firsts")
-        end = F.size(sorted_hits).cast("long") + 1
-        counts = F.transform(firsts, lambda f, k: (F.coalesce(F.try_element_at(firsts, k + 2), end) - f)
-                             .cast("bigint"))
-        return (docs.withColumn("_tokens", tokenize(F.col(text_col)))
-                .withColumn("_hits", F.array_sort(hits)).drop("_tokens")
-                .withColumn("indices", F.array_distinct("_hits"))
-                .withColumn("_firsts", F.transform("indices", lambda i: F.array_position(sorted_hits, i)))
-                .withColumn("counts", counts).drop("_hits", "_firsts"))
-    # General form: occurrences joined to the vocabulary, counted per document.
-    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
-    occ = token_occurrences(keyed.select(F.col("_row").alias("doc_id"), F.col(text_col).alias("text")),
-                            lemmatizer)
-    vocab_df = keyed.sparkSession.createDataFrame(sorted(vocab.index.items()), "lemma string, fi int")
-    cells = (occ.join(vocab_df, "lemma").groupBy("doc_id", "fi").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("fi", "n"))).alias("c"))
-             .select(F.col("doc_id").alias("_row"), F.col("c.fi").alias("indices"), F.col("c.n").alias("counts")))
-    return (keyed.join(cells, "_row", "left")
-            .withColumn("indices", F.coalesce("indices", F.array().cast("array<int>")))
-            .withColumn("counts", F.coalesce("counts", F.array().cast("array<bigint>")))
-            .drop("_row"))
+    forms = sorted((token, vocab.index[lemma]) for token, lemma in lemmatizer.forms_of(sorted(vocab.index)).items())
+    hits = F.expr(f"transform(filter(_tokens, _t -> {sql_in('_t', [t for t, _ in forms])}), "
+                  f"_t -> CAST(try_element_at({sql_string_map(forms)}, _t) AS INT))") if forms else F.array().cast("array<int>")
+    # Counts are run lengths of the sorted hits: the first position of each distinct
+    # index comes from a native array scan, so no per-index lambda walks all hits.
+    sorted_hits = F.col("_hits")
+    firsts = F.col("_firsts")
+    end = F.size(sorted_hits).cast("long") + 1
+    counts = F.transform(firsts, lambda f, k: (F.coalesce(F.try_element_at(firsts, k + 2), end) - f).cast("bigint"))
+    return (docs.withColumn("_tokens", tokenize(F.col(text_col)))
+            .withColumn("_hits", F.array_sort(hits)).drop("_tokens")
+            .withColumn("indices", F.array_distinct("_hits"))
+            .withColumn("_firsts", F.transform("indices", lambda i: F.array_position(sorted_hits, i)))
+            .withColumn("counts", counts).drop("_hits", "_firsts"))
 
 
 def dense_counts(indices: Column, counts: Column, width: int) -> Column:

@@ -117,6 +117,19 @@ def crawl_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                       for c in ("n_usable", "n_hits", "n_urls", "n_urls_fetched")]))
 
 
+def pages_to_request(spark: SparkSession, tables_dir: str, pages: int = 10) -> DataFrame:
+    """Result pages of every searched term and window that have no usable response yet."""
+    responses = Workload(spark, tables_dir).tables.search_responses
+    d = CR.with_docs(responses)
+    asked = d.groupBy(*CR.RESPONSE_KEY).agg(
+        F.count("*").alias("n_attempts"), F.max_by("status", F.struct("requested_at", "response_id")).alias("last_status"),
+        F.bool_or(F.col("reason").isNull()).alias("usable"))
+    search = CR.RESPONSE_KEY[:-1]
+    wanted = responses.select(*search).distinct().withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
+    return (wanted.join(asked, list(CR.RESPONSE_KEY), "left").where(~F.coalesce("usable", F.lit(False)))
+            .select(*CR.RESPONSE_KEY, F.coalesce("n_attempts", F.lit(0)).alias("n_attempts"), "last_status"))
+
+
 def topic_articles(w: Workload) -> DataFrame:
     """Hits as labelled article texts: class, split, file name, fetch and text."""
     tagged = CR.tag_splits(_hits(w), w.classes)

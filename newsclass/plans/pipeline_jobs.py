@@ -66,6 +66,22 @@ def classify_incoming_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _incoming_result(model, w, vocab)
 
 
+def class_balance_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted topics per day of incoming documents beside the corpus's class shares."""
+    w = Workload(spark, tables_dir)
+    days = w.tables.incoming_documents.groupBy("doc_id").agg(F.to_date(F.any_value("received_at")).alias("day"))
+    counts = (classify_incoming_naive_bayes(spark, tables_dir).join(days, "doc_id")
+              .groupBy("day", F.col("prediction").alias("label")).agg(F.count("*").alias("n")))
+    totals = counts.groupBy("day").agg(F.sum("n").alias("total"))
+    corpus = C.resolved_corpus(w.tables.articles, w.classes).groupBy("label").agg(F.count("*").alias("m"))
+    corpus = corpus.crossJoin(corpus.agg(F.sum("m").alias("all"))).select("label", (F.col("m") / F.col("all")).alias("corpus_share"))  # one row each side of a class
+    labels = totals.withColumn("label", F.explode(F.array(*map(F.lit, w.classes.labels))))
+    n = F.coalesce("n", F.lit(0))
+    return (labels.join(counts, ["day", "label"], "left").join(corpus, "label", "left")
+            .select("day", "label", w.classes.name_of(F.col("label")).alias("class_name"), n.alias("n"), (n / F.col("total")).alias("share"),
+                    F.coalesce("corpus_share", F.lit(0.0)).alias("corpus_share")))
+
+
 def preview_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty incoming documents with the smallest ids, as classified by naive Bayes."""
     result = classify_incoming_naive_bayes(spark, tables_dir)

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsclass.functions.hashing import split_name
-from newsclass.functions.sql_text import sql_str
-from newsclass.functions.text import CONTENT_TERM_PATTERN, MIN_TERM_LENGTH, tokenize
+from newsclass.functions.text import tokenize
 from newsclass.operators import corpus as C
 from newsclass.operators.heavy_hitters import approximate_top_terms
 from newsclass.operators import vocabulary as V
@@ -61,8 +60,12 @@ def content_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_term_counts_frame(w: Workload, articles: DataFrame | None = None) -> DataFrame:
+    """Occurrences are counted by class and token before lemmas are looked up, so a frequent word is
+    one row for each task and class."""
     docs = C.resolved_corpus(articles if articles is not None else w.tables.articles, w.classes)
-    return V.class_term_counts(_content_terms(w, docs, keep=("label",)))
+    tokens = docs.select("label", F.explode(tokenize(F.col("text"))).alias("token")).groupBy("label", "token").agg(F.count("*").alias("n"))
+    terms = C.content_terms(w.lemmatizer.with_lemma(tokens).drop("token"), w.stop_words)
+    return terms.groupBy("label", "term").agg(F.sum("n").alias("n"))
 
 
 def class_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,43 +111,28 @@ def split_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", "label", split_name(F.col("doc_id")).alias("split"))
 
 
-def _content_arrays(w: Workload, docs: DataFrame) -> DataFrame:
-    """Per document: token count and the array of its content terms (narrow)."""
-    lem = w.lemmatizer
-    tokens = tokenize(F.col("text"))
-    if lem.inline and w.stop_words.words is not None:
-        content = F.expr(
-            f"filter(transform(_tokens, _t -> {lem.lemma_sql('_t')}), "
-            f"_x -> _x RLIKE {sql_str(CONTENT_TERM_PATTERN)} AND length(_x) >= {MIN_TERM_LENGTH} "
-            f"AND NOT {w.stop_words.is_stop_word_sql('_x')})")
-        return (docs.withColumn("_tokens", tokens)
-                .withColumn("n_tokens", F.size("_tokens").cast("bigint"))
-                .withColumn("content", content).drop("_tokens"))
-    terms = _content_terms(w, docs.select("doc_id", "text"))
-    per_doc = terms.groupBy("doc_id").agg(F.collect_list("term").alias("content"))
-    return (docs.withColumn("n_tokens", F.size(tokens).cast("bigint"))
-            .join(per_doc, "doc_id", "left")
-            .withColumn("content", F.coalesce("content", F.array().cast("array<string>"))))
+def _content_counts(w: Workload, docs: DataFrame) -> DataFrame:
+    """`docs` with the number of content terms and of distinct ones."""
+    counts = (_content_terms(w, docs.select("doc_id", "text")).groupBy("doc_id", "term").count()
+              .groupBy("doc_id").agg(F.sum("count").alias("n_content"), F.count("*").alias("n_distinct_content")))
+    return docs.join(counts, "doc_id", "left").fillna(0, ["n_content", "n_distinct_content"])
 
 
 def document_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per article: characters, tokens, content terms and distinct content terms."""
     w = Workload(spark, tables_dir)
     docs = w.tables.articles.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _content_arrays(w, docs).select(
-        "doc_id", F.length("text").cast("bigint").alias("n_chars"), "n_tokens",
-        F.size("content").cast("bigint").alias("n_content"),
-        F.size(F.array_distinct("content")).cast("bigint").alias("n_distinct_content"))
+    sized = docs.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), F.size(tokenize(F.col("text"))).cast("bigint").alias("n_tokens"), "text")
+    return _content_counts(w, sized).select("doc_id", "n_chars", "n_tokens", "n_content", "n_distinct_content")
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles per class and split, and how many of them carry no content term."""
     w = Workload(spark, tables_dir)
     docs = C.resolved_corpus(w.tables.articles, w.classes)
-    arr = _content_arrays(w, docs)
-    return (arr.groupBy("label", split_name(F.col("doc_id")).alias("split"))
+    return (_content_counts(w, docs).groupBy("label", split_name(F.col("doc_id")).alias("split"))
             .agg(F.count(F.lit(1)).alias("n_docs"),
-                 F.count_if(F.size("content") == 0).alias("n_no_content"))
+                 F.count_if(F.col("n_content") == 0).alias("n_no_content"))
             .select("label", "split", w.classes.name_of(F.col("label")).alias("class_name"),
                     "n_docs", "n_no_content"))
 
@@ -169,6 +157,22 @@ def duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.size("labels") > 1).alias("conflicting")))
 
 
+def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of articles, of the corpus and a later crawl, whose texts differ only in white space or case.
+
+    Articles are grouped by digests, so texts are never shuffled.
+    """
+    w = Workload(spark, tables_dir)
+    both = w.tables.articles.unionByName(w.tables.recrawled_articles)
+    plain = F.trim(F.regexp_replace(F.lower("text"), r"(?U)[\s\u001c-\u001f]+", " "))
+    keyed = (both.select("doc_id", w.classes.label_of_folder(F.col("class_dir")).alias("label"), F.sha2("text", 256).alias("exact"), plain.alias("plain"))
+             .where(F.col("plain") != "").select("doc_id", "label", "exact", F.sha2("plain", 256).alias("alike")))
+    groups = keyed.groupBy("alike").agg(
+        F.min("doc_id").alias("first_doc_id"), F.array_sort(F.collect_list("doc_id")).alias("doc_ids"),
+        F.count("*").alias("n_docs"), F.count_distinct("exact").alias("n_texts"), F.array_sort(F.collect_set("label")).alias("labels"))
+    return groups.where("n_texts > 1").drop("alike").withColumn("conflicting", F.size("labels") > 1)
+
+
 def approx_top_terms_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated top 40 content terms per class from one bounded-memory pass.
 

@@ -28,15 +28,8 @@ class NaiveBayesBundle:
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.vocabulary.to_frame(spark).write.mode("overwrite").parquet(f"{path}/vocabulary")
-        lem = self.lemmatizer
-        if lem.inline:
-            lexicon = spark.createDataFrame([(x,) for x in lem.lexicon], "lemma string")
-            exceptions = spark.createDataFrame([(t, v) for t, ls in lem.exceptions.items() for v in ls],
-                                               "token string, lemma string")
-        else:
-            lexicon, exceptions = lem.lexicon_df, lem.exceptions_df
-        lexicon.write.mode("overwrite").parquet(f"{path}/noun_lexicon")
-        exceptions.write.mode("overwrite").parquet(f"{path}/noun_exceptions")
+        self.lemmatizer.lexicon.write.mode("overwrite").parquet(f"{path}/noun_lexicon")
+        self.lemmatizer.exceptions.write.mode("overwrite").parquet(f"{path}/noun_exceptions")
         spark.createDataFrame(list(zip(self.classes.labels, self.classes.names, self.classes.dirs,
                                        self.classes.search_terms)),
                               "label int, class_name string, class_dir string, search_term string") \
@@ -49,7 +42,7 @@ class NaiveBayesBundle:
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesBundle":
         meta = json.loads(spark.read.text(f"{path}/model").first()["value"])
         vocab = Vocabulary.from_frame(spark.read.parquet(f"{path}/vocabulary"), int(meta["width"]))
-        lem = Lemmatizer.from_tables(spark.read.parquet(f"{path}/noun_lexicon"),
-                                     spark.read.parquet(f"{path}/noun_exceptions"))
+        lem = Lemmatizer(spark.read.parquet(f"{path}/noun_lexicon"),
+                         spark.read.parquet(f"{path}/noun_exceptions"))
         classes = Classes.from_table(spark.read.parquet(f"{path}/topics"))
         return cls(NaiveBayesModel.from_json(meta["model"]), vocab, lem, classes)

@@ -66,6 +66,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("submitted_at", T.TimestampType()),
         T.StructField("received_at", T.TimestampType()),
     ]),
+    "recrawled_articles": T.StructType([
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("class_dir", T.StringType()),
+        T.StructField("source_url", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("added_at", T.TimestampType()),
+    ]),
     "libsvm_lines": T.StructType([
         T.StructField("path", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
@@ -81,7 +89,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 # Tables whose rows carry texts that every job tokenises or parses: per-row work on
 # them is CPU-heavy. Fetched pages are spread only where paragraphs are extracted.
-TEXT_TABLES = ("articles", "incoming_documents", "libsvm_lines")
+TEXT_TABLES = ("articles", "recrawled_articles", "incoming_documents", "libsvm_lines")
 
 
 def spread_small(df: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ SUFFIXES = st.sampled_from(["", "s", "es", "ses", "ves", "xes", "zes", "ches", "
 @given(st.lists(st.tuples(WORD_PARTS, SUFFIXES), min_size=80, max_size=80))
 def test_lemmas_match_rules(spark, parts):
     tokens = sorted({a + b for a, b in parts} | {"media", "data", "men", "news", "s"})
-    lem = Lemmatizer.from_lists(LEXICON, EXCEPTIONS)
+    lem = Lemmatizer.from_lists(spark, LEXICON, EXCEPTIONS)
     df = spark.createDataFrame([(t,) for t in tokens], "token string")
     got = dict(lem.with_lemma(df).select("token", "lemma").collect())
     assert got == {t: python_lemma(t) for t in tokens}
@@ -70,26 +70,22 @@ def test_split_bucket_matches_python(spark):
     assert got == {i: int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 10000 for i in ids}
 
 
-def test_vectorising_paths_agree_and_batches_do_not_matter(spark):
+def test_vectors_do_not_depend_on_batches(spark):
     # Made-up documents for the test.
     texts = ["Markets rose; the company said the market likes companies.", "", "Teams play games. The team’s game",
              "Media apps use data", "Boxes, foxes and wives", "nothing relevant here", "votes VOTES vote"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     vocab = Vocabulary({"company": 1, "data": 2, "game": 3, "market": 4, "team": 5, "vote": 6, "box": 7,
                         "wife": 8}, 9)
-    inline = Lemmatizer.from_lists(LEXICON, EXCEPTIONS)
-    joined = Lemmatizer(None, None, spark.createDataFrame([(x,) for x in LEXICON], "lemma string"),
-                        spark.createDataFrame(EXCEPTIONS, "token string, lemma string"))
-    a = {r["doc_id"]: (r["indices"], r["counts"]) for r in document_cells(docs, inline, vocab).collect()}
-    b = {r["doc_id"]: (r["indices"], r["counts"]) for r in document_cells(docs, joined, vocab).collect()}
-    assert a == b
+    lem = Lemmatizer.from_lists(spark, LEXICON, EXCEPTIONS)
+    a = {r["doc_id"]: (r["indices"], r["counts"]) for r in document_cells(docs, lem, vocab).collect()}
     # "wives" stays as it is: the rule ves -> f gives "wif", which is no lexicon entry.
     assert a[0] == ([1, 4], [2, 2]) and a[1] == ([], []) and a[6] == ([6], [3]) and a[4] == ([7], [1])
     # Scoring a document alone or within a batch gives the same result.
     rows = spark.createDataFrame([(0, [1, 4], [2.0, 2.0]), (1, [3, 5], [2.0, 2.0]), (1, [5], [1.0])],
                                  "label int, indices array<int>, vals array<double>")
     model = fit_naive_bayes(rows, 9)
-    cells = document_cells(docs, inline, vocab)
+    cells = document_cells(docs, lem, vocab)
     batch = {r["doc_id"]: (r["prediction"], r["probability"]) for r in model.predict(cells, "indices", "counts")
              .collect()}
     alone = model.predict(cells.where("doc_id = 2"), "indices", "counts").first()
@@ -110,20 +106,13 @@ def test_time_id_key_orders_and_decodes(spark):
     assert [(r["ts"], r["id"]) for r in sorted(got, key=lambda r: r["k"])] == sorted(rows)
 
 
-def test_large_list_fallbacks_give_the_same_content_terms(spark):
+def test_content_terms(spark):
     from newsclass.operators.classes import StopWords
     from newsclass.operators.corpus import content_terms, token_occurrences
     # Made-up documents for the test.
     docs = spark.createDataFrame([(1, "The markets and the companies said the vote was won"),
                                   (2, "Boxes of data, media and men"), (3, None)], "doc_id bigint, text string")
-    words = spark.createDataFrame([("the",), ("and",), ("said",), ("was",), ("won",), ("of",)], "word string")
-    inline = (Lemmatizer.from_lists(LEXICON, EXCEPTIONS), StopWords.from_table(words))
-    joined = (Lemmatizer(None, None, spark.createDataFrame([(x,) for x in LEXICON], "lemma string"),
-                         spark.createDataFrame(EXCEPTIONS, "token string, lemma string")),
-              StopWords(None, words))
-    results = []
-    for lem, stop in (inline, joined):
-        occ = token_occurrences(docs, lem).drop("token")
-        results.append(sorted(tuple(r) for r in content_terms(occ, stop).select("doc_id", "pos", "term").collect()))
-    assert results[0] == results[1]
-    assert (1, 2, "market") in results[0] and (2, 6, "man") in results[0]
+    words = spark.createDataFrame([("the",), ("and",), ("said",), ("was",), ("won",), ("of",), (None,)], "word string")
+    occ = token_occurrences(docs, Lemmatizer.from_lists(spark, LEXICON, EXCEPTIONS)).drop("token")
+    got = {tuple(r) for r in content_terms(occ, StopWords(words)).select("doc_id", "pos", "term").collect()}
+    assert {(1, 2, "market"), (2, 6, "man")} <= got and not {t for _, _, t in got} & {"the", "and"}

@@ -32,12 +32,10 @@ def test_split_lines_rules(spark):
     assert got == [["a", "b"], ["a", "", "b"], [], [], ["x"]]
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_lemmas(spark, inline):
-    lem = Lemmatizer.from_lists(LEXICON, EXCEPTIONS)
-    if not inline:
-        lem = Lemmatizer(None, None, spark.createDataFrame([(x,) for x in LEXICON], "lemma string"),
-                         spark.createDataFrame(EXCEPTIONS, "token string, lemma string"))
+@pytest.mark.parametrize("more", [0, 120_000])
+def test_lemmas(spark, more):
+    lexicon = LEXICON + [f"w{i}q" for i in range(more)]
+    lem = Lemmatizer.from_lists(spark, lexicon, EXCEPTIONS)
     toks = spark.createDataFrame([(t,) for t in "parties media data uses apps coaches 3rd s".split()], "token string")
     got = dict(lem.with_lemma(toks).select("token", "lemma").collect())
     assert got == {"parties": "party", "media": "medium", "data": "data", "uses": "us", "apps": "apps",
@@ -55,10 +53,10 @@ def test_mini_corpus_vocabulary_and_lines(spark):
             (7, 3, "Media apps use data; the company sells company data"),
             (8, 3, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, label int, text string")
-    lem = Lemmatizer.from_lists(LEXICON, EXCEPTIONS)
+    lem = Lemmatizer.from_lists(spark, LEXICON, EXCEPTIONS)
     stop = set("the and on it is a said like won".split())
-    terms = (docs.withColumn("tokens", tokenize(F.col("text")))
-             .select("doc_id", "label", F.explode(lem.lemmatize_array("tokens")).alias("term"))
+    tokens = docs.select("doc_id", "label", F.explode(tokenize(F.col("text"))).alias("token"))
+    terms = (lem.with_lemma(tokens, "token", "term")
              .where(F.col("term").rlike(r"^\p{L}{3,}$") & ~F.col("term").isin(sorted(stop))))
     top = top_terms_per_class(class_term_counts(terms), 2)
     vocab_df = number_vocabulary(top)
