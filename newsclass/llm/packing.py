@@ -84,11 +84,13 @@ def _gather(flat: np.ndarray, starts: np.ndarray, which: np.ndarray) -> tuple[np
     sizes = (starts[1:] - starts[:-1])[which]
     at = np.zeros(len(which) + 1, np.int64)
     np.cumsum(sizes, out=at[1:])
-    return flat[np.repeat(starts[which] - at[:-1], sizes) + np.arange(at[-1])], at
+    index = np.repeat((starts[which] - at[:-1]).astype(np.int32), sizes)
+    index += np.arange(at[-1], dtype=np.int32)
+    return flat[index], at
 
 
 def pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, doc_id: str = "doc_id", text: str = "text",
-           batch_bytes: int = 1 << 24) -> DataFrame:
+           batch_bytes: int = 1 << 23) -> DataFrame:
     """(`doc_id`, `piece`, `start`, `length`, `tokens`) of every document.
 
     `tokens` holds little-endian unsigned 32-bit ids and ends with id 0 at the end of the document.
@@ -113,6 +115,8 @@ def pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
             out = pa.RecordBatch.from_arrays([ids.take(pa.array(np.repeat(np.arange(len(sizes)), n))), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), tokens.cast(pa.binary())],
                                              names=["doc_id", "piece", "start", "length", "tokens"])
             yield from (out.slice(i, 4096) for i in range(0, out.num_rows, 4096))
+            del ids, texts, flat, tokens, out
+            pa.default_memory_pool().release_unused()  # workers stay for later tasks of any kind
 
     kind = documents.schema[doc_id].dataType.simpleString()
     return (documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
