@@ -219,3 +219,16 @@ def test_hourly_counts_restart_with_redeliveries(spark, small, tmp_path):
     assert _rows(got, ["window_start", "label", "n"]) == _rows(expected, ["window_start", "label", "n"])
     late = spark.read.parquet(f"{base}/late")
     assert late.count() == late.select("doc_id").distinct().count()
+
+
+def test_building_the_crawl_plan_runs_no_job(spark, data_root):
+    from newsclass.plans.context import Workload
+    from newsclass.plans.crawl_jobs import topic_articles
+    w = Workload(spark, f"{data_root}/sf0.001")
+    assert w.classes.labels
+    spark.sparkContext.setJobGroup("plan-only", "building a plan")
+    try:
+        topic_articles(w)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan-only")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
