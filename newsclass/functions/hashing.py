@@ -28,3 +28,8 @@ def is_train(key: Column, seed: int = SPLIT_SEED, train_share: int = TRAIN_SHARE
 def split_name(key: Column, seed: int = SPLIT_SEED, train_share: int = TRAIN_SHARE) -> Column:
     """'train' or 'test' for a key column."""
     return F.when(is_train(key, seed, train_share), F.lit("train")).otherwise(F.lit("test"))
+
+
+def text_fold(text: Column, folds: int) -> Column:
+    """Fold 0..folds-1 of a text by its MD5 digest; equal texts share a fold."""
+    return (F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % folds).cast("int")

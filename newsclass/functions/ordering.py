@@ -36,3 +36,8 @@ def key_time(key: Column) -> Column:
     """The timestamp packed in a key."""
     low = F.pmod(key, F.expr(_TWO_64))
     return F.timestamp_micros(((key - low) / F.expr(_TWO_64)).cast("bigint"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

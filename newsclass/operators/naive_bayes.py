@@ -53,16 +53,24 @@ class NaiveBayesModel:
             dot = (f"aggregate(zip_with({sql_ident(indices)}, {sql_ident(values)}, "
                    f"(_i, _v) -> CAST(_v AS DOUBLE) * element_at({theta}, _i)), 0D, (_a, _x) -> _a + _x)")
             out.append(f"{sql_double(prior)} + {dot}")
-        return F.expr(f"array({', '.join(out)})")
+        return F.expr(f"CAST(array({', '.join(out)}) AS ARRAY<DOUBLE>)")
 
-    def predict(self, df: DataFrame, indices: str = "indices", values: str = "vals") -> DataFrame:
-        """Add `prediction` (label) and `probability` (array over the model's labels)."""
+    def predict(self, df: DataFrame, indices: str = "indices", values: str = "vals",
+                margin_over: str | None = None) -> DataFrame:
+        """Add `prediction` (label) and `probability` (array over the model's labels).
+
+        With `margin_over`, the name of a label column, also add `margin`: by how much the prediction's
+        score exceeds that label's, null for a label the model lacks."""
         s = F.col("_scores")
         pos = F.array_position(s, F.array_max(s))
         exps = F.transform(s, lambda x: F.exp(x - F.array_max(s)))
         total = F.aggregate(exps, F.lit(0.0), lambda a, x: a + x)
-        labels = F.array(*[F.lit(x) for x in self.labels])
-        return (df.withColumn("_scores", self.scores(indices, values))
+        labels = F.array(*[F.lit(x) for x in self.labels]).cast("array<int>")
+        scored = df.withColumn("_scores", self.scores(indices, values))
+        if margin_over:
+            own = F.try_element_at(s, F.nullif(F.array_position(labels, F.col(margin_over)), F.lit(0)).cast("int"))
+            scored = scored.withColumn("margin", F.array_max(s) - own)
+        return (scored
                 .withColumn("prediction", F.element_at(labels, pos.cast("int")).cast("int"))
                 .withColumn("probability", F.transform(exps, lambda e: e / total))
                 .drop("_scores"))

@@ -24,15 +24,15 @@ def class_term_counts(terms: DataFrame) -> DataFrame:
     return terms.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_terms_per_class(counts: DataFrame, k: int = TOP_K) -> DataFrame:
-    """(label, rank, term, n): the k most frequent terms of each class.
+def top_terms_per_class(counts: DataFrame, k: int = TOP_K, by: tuple[str, ...] = ("label",)) -> DataFrame:
+    """(*by, rank, term, n): the k most frequent terms of each class, or of other groups.
 
     Rank is by count descending, ties broken by term in code-point order.
     """
-    w = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("term").asc())
+    w = Window.partitionBy(*by).orderBy(F.col("n").desc(), F.col("term").asc())
     return (counts.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
-            .select("label", F.col("rank").cast("int").alias("rank"), "term", "n"))
+            .select(*by, F.col("rank").cast("int").alias("rank"), "term", "n"))
 
 
 def number_vocabulary(top_terms: DataFrame) -> DataFrame:

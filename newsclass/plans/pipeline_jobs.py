@@ -8,20 +8,26 @@ the text processing and survives the loss of an executor.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsclass.functions.hashing import is_train
+from newsclass.functions.hashing import is_train, text_fold
+from newsclass.functions.libsvm import parse_lines
+from newsclass.functions.ordering import utc_date
 from newsclass.operators import corpus as C
 from newsclass.operators.mlp import fit_mlp
 from newsclass.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from newsclass.operators.vectors import document_cells
-from newsclass.operators.vocabulary import Vocabulary
+from newsclass.operators.vocabulary import Vocabulary, load_vocabulary, top_terms_per_class
 from newsclass.plans.context import Workload
 from newsclass.plans.crawl_jobs import topic_articles
 from newsclass.plans.model_jobs import accuracy
-from newsclass.plans.vector_jobs import built_vocabulary, corpus_vectors, incoming_vectors
-from newsclass.sources.bundle import NaiveBayesBundle
+from newsclass.plans.text_jobs import term_counts
+from newsclass.plans.vector_jobs import built_vocabulary, corpus_vectors, incoming_vectors, training_lines
+from newsclass.sources.bundle import ClassifierBundle, MlpBundle, NaiveBayesBundle
+from newsclass.sources.files import read_documents, read_lines, read_vocabulary_file, write_text, write_vocabulary_file
 from newsclass.sources.storage import run_dir
 
 PREVIEW_ROWS = 20
@@ -39,8 +45,8 @@ def _scored(model, vectors: DataFrame, w: Workload) -> DataFrame:
     return scored.withColumn("class_name", w.classes.name_of(F.col("prediction")))
 
 
-def _incoming_result(model, w: Workload, vocab: Vocabulary) -> DataFrame:
-    return (_scored(model, incoming_vectors(w, vocab), w)
+def _incoming_result(model, w: Workload, vocab: Vocabulary, incoming: DataFrame | None = None) -> DataFrame:
+    return (_scored(model, incoming_vectors(w, vocab, incoming), w)
             .select("doc_id", "prediction", "class_name", "probability"))
 
 
@@ -69,7 +75,7 @@ def classify_incoming_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_balance_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted topics per day of incoming documents beside the corpus's class shares."""
     w = Workload(spark, tables_dir)
-    days = w.tables.incoming_documents.groupBy("doc_id").agg(F.to_date(F.any_value("received_at")).alias("day"))
+    days = w.tables.incoming_documents.groupBy("doc_id").agg(utc_date(F.any_value("received_at")).alias("day"))
     counts = (classify_incoming_naive_bayes(spark, tables_dir).join(days, "doc_id")
               .groupBy("day", F.col("prediction").alias("label")).agg(F.count("*").alias("n")))
     totals = counts.groupBy("day").agg(F.sum("n").alias("total"))
@@ -83,9 +89,13 @@ def class_balance_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty incoming documents with the smallest ids, as classified by naive Bayes."""
-    result = classify_incoming_naive_bayes(spark, tables_dir)
-    return result.orderBy("doc_id").limit(PREVIEW_ROWS).select("doc_id", "prediction", "class_name")
+    """The twenty incoming documents with the smallest ids, as classified by naive Bayes. Only these are scored."""
+    w = Workload(spark, tables_dir)
+    model, vocab = fit_corpus_naive_bayes(w, run_dir(spark, "preview_predictions"))
+    docs = w.tables.incoming_documents
+    first = docs.select("doc_id").distinct().orderBy("doc_id").limit(PREVIEW_ROWS)
+    shown = incoming_vectors(w, vocab, docs.join(F.broadcast(first), "doc_id", "left_semi"))
+    return _scored(model, shown, w).select("doc_id", "prediction", "class_name").orderBy("doc_id")
 
 
 def train_naive_bayes_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +107,17 @@ def train_naive_bayes_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_with_bundle(NaiveBayesBundle.load(spark, f"{out}/bundle"), w.tables.incoming_documents)
 
 
-def score_with_bundle(bundle: NaiveBayesBundle, incoming: DataFrame) -> DataFrame:
+def train_mlp_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the 5-4 network from the corpus, save it as a bundle, reload it and score incoming documents."""
+    w = Workload(spark, tables_dir)
+    out = run_dir(spark, "train_mlp_bundle")
+    vocab = built_vocabulary(w)
+    model = fit_mlp(_training_rows(w, vocab, out), vocab.width, values="counts")
+    MlpBundle(model, vocab, w.lemmatizer, w.classes).save(spark, f"{out}/bundle")
+    return score_with_bundle(MlpBundle.load(spark, f"{out}/bundle"), w.tables.incoming_documents)
+
+
+def score_with_bundle(bundle: ClassifierBundle, incoming: DataFrame) -> DataFrame:
     """(doc_id, prediction, class_name, probability) of documents, scored by a frozen bundle."""
     docs = incoming.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     cells = document_cells(docs, bundle.lemmatizer, bundle.vocabulary).drop("text").dropDuplicates(["doc_id"])
@@ -143,6 +163,71 @@ def mispredicted_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
                     w.classes.name_of(F.col("prediction")).alias("predicted_class")))
 
 
+def _restricted(cells: DataFrame, kept: list[int]) -> DataFrame:
+    """Vectors with the features `kept` only, renumbered from 1; those left without any are dropped."""
+    features = F.array(*map(F.lit, kept)).cast("array<int>")
+    pairs = F.filter(F.arrays_zip("indices", "counts"), lambda c: F.array_contains(features, c["indices"]))
+    return (cells.withColumn("_cells", pairs).where(F.size("_cells") > 0)
+            .withColumn("indices", F.transform("_cells", lambda c: F.array_position(features, c["indices"]).cast("int")))
+            .withColumn("counts", F.col("_cells.counts")).drop("_cells"))
+
+
+def audit_corpus_labels(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Articles that naive Bayes puts into another class than their folder, the surest errors having the
+    largest `margin`.
+
+    Articles are split into folds by a hash of their text, so copies share a fold. Each fold is judged by a
+    vocabulary and model learned from the others. Terms are counted once for each fold and summed over the
+    others, and texts are vectorised once, over the vocabularies of all folds together.
+    """
+    w = Workload(spark, tables_dir)
+    out = run_dir(spark, "audit_corpus_labels")
+    docs = C.resolved_corpus(w.tables.articles, w.classes).withColumn("fold", text_fold(F.col("text"), folds))
+    judged = F.explode(F.array_remove(F.array(*map(F.lit, range(folds))), F.col("fold")))
+    counts = (term_counts(w, docs, ("fold", "label")).withColumn("fold", judged)
+              .groupBy("fold", "label", "term").agg(F.sum("n").alias("n")))
+    terms = top_terms_per_class(counts, by=("fold", "label")).groupBy("term").agg(F.collect_set("fold").alias("folds")).collect()
+    terms = sorted(terms, key=lambda r: r["term"])
+    vocab = Vocabulary({r["term"]: i for i, r in enumerate(terms, 1)}, len(terms))
+    corpus_vectors(w, vocab, docs.select("doc_id", "label", "fold", "text")).write.parquet(f"{out}/rows")
+    cells = spark.read.parquet(f"{out}/rows")
+    scored = []
+    for fold in range(folds):
+        kept = [i for i, r in enumerate(terms, 1) if fold in r["folds"]]
+        rows = _restricted(cells, kept)
+        model = fit_naive_bayes(rows.where(F.col("fold") != fold), len(kept), values="counts")
+        scored.append(model.predict(rows.where(F.col("fold") == fold), "indices", "counts", margin_over="label"))
+    wrong = reduce(DataFrame.union, scored).where(F.col("prediction") != F.col("label"))
+    return wrong.select("doc_id", "fold", "label", w.classes.name_of(F.col("label")).alias("class_name"), "prediction",
+                        w.classes.name_of(F.col("prediction")).alias("predicted_class"), "margin")
+
+
+def classify_text_folders(spark: SparkSession, corpus_dir: str, unseen_dir: str, tables_dir: str) -> DataFrame:
+    """Learn from text files in class folders and name the topic of every file of another folder.
+
+    `corpus_dir` has a sub-folder of text files for each class; `tables_dir` holds the class legend, lemma
+    tables and stop words. The vocabulary and the training rows are written as text files and read back, so
+    they can be kept or exchanged. `doc_id` is a file's name without its ending.
+    """
+    w = Workload(spark, tables_dir)
+    out = run_dir(spark, "classify_text_folders")
+    folder = F.element_at(F.split("doc_id", "/"), -2)
+    read_documents(spark, corpus_dir).withColumn("class_dir", folder).write.parquet(f"{out}/documents")
+    docs = spark.read.parquet(f"{out}/documents")
+
+    learned = built_vocabulary(w, docs)
+    write_vocabulary_file(learned.to_frame(spark), f"{out}/features_file")
+    vocab = Vocabulary.from_frame(load_vocabulary(read_vocabulary_file(spark, f"{out}/features_file")))
+    corpus_vectors(w, vocab, C.resolved_corpus(docs, w.classes)).write.parquet(f"{out}/vectors")
+    write_text(training_lines(spark.read.parquet(f"{out}/vectors")), f"{out}/classify_input")
+    rows = parse_lines(read_lines(spark, f"{out}/classify_input"), "line", list(w.classes.labels), vocab.width)
+    model = fit_naive_bayes(rows.where("error IS NULL"), vocab.width)
+
+    name = F.regexp_extract("doc_id", r"([^/]*?)(\.[^./]*)?$", 1)
+    unseen = read_documents(spark, unseen_dir).withColumn("doc_id", name)
+    return _incoming_result(model, w, vocab, unseen)
+
+
 def classify_pages_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search hits → extracted articles → naive Bayes topic, compared with the search term's class."""
     w = Workload(spark, tables_dir)

@@ -345,13 +345,27 @@ SELECT r.doc_id, a.received_at, r.prediction, r.class_name, r.probability
 FROM result r JOIN arrivals a ON a.doc_id = r.doc_id
 """
 
-# Hold-out from text: split by hash of doc_id, vocabulary from training-side articles only,
-# naive Bayes on training rows with a hit, predictions for test rows with a hit.
-_HOLDOUT_TEXT_NAIVE_BAYES = _TOKENS + ", " + _LEMMAS + ", " + _CLASSES + r""",
-sides AS (
-  SELECT doc_id, ('0x' || substr(md5('42:' || doc_id::VARCHAR), 1, 8))::BIGINT % 10000 < 8000 AS is_train
-  FROM articles
+STREAM_ACCURACY_DAILY_SQL = f"""
+WITH {_TEXT_NAIVE_BAYES},
+reviewed AS (
+  SELECT v.doc_id, k.label FROM document_reviews v JOIN topic_keys k ON k.k = lower(trim(v.topic))
+  QUALIFY row_number() OVER (PARTITION BY v.doc_id ORDER BY v.reviewed_at DESC, v.review_id DESC) = 1
 ),
+arrivals AS (SELECT DISTINCT doc_id, received_at::DATE AS day FROM incoming_documents)
+SELECT a.day, count(*)::BIGINT AS n, count(*) FILTER (WHERE r.prediction = v.label)::BIGINT AS n_correct,
+       n_correct / n AS accuracy
+FROM result r JOIN arrivals a ON a.doc_id = r.doc_id JOIN reviewed v ON v.doc_id = r.doc_id GROUP BY a.day
+"""
+
+
+def _holdout_from_text(is_train: str) -> str:
+    """Hold-out from text: `is_train` splits the articles, vocabulary from training-side articles
+    only, naive Bayes on training rows with a hit, predictions for test rows with a hit."""
+    return (_TOKENS + ", " + _LEMMAS + ", " + _CLASSES + ", sides AS (SELECT doc_id, " + is_train
+            + " AS is_train FROM articles)," + _HOLDOUT_STEPS)
+
+
+_HOLDOUT_STEPS = r"""
 train_content AS (
   SELECT o.doc_id, o.lemma AS term FROM occ o JOIN sides s ON s.doc_id = o.doc_id
   WHERE s.is_train AND regexp_full_match(o.lemma, '\p{L}{3,}') AND o.lemma NOT IN (SELECT word FROM stop_words)
@@ -394,6 +408,9 @@ preds AS (
   QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, cls) = 1
 )"""
 
+_HOLDOUT_TEXT_NAIVE_BAYES = _holdout_from_text(
+    "('0x' || substr(md5('42:' || doc_id::VARCHAR), 1, 8))::BIGINT % 10000 < 8000")
+
 EVALUATE_NAIVE_BAYES_FROM_TEXT_SQL = f"""
 WITH {_HOLDOUT_TEXT_NAIVE_BAYES}
 SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE prediction = label)::BIGINT AS n_correct,
@@ -408,6 +425,17 @@ FROM preds p JOIN topics a ON a.label = p.label JOIN topics b ON b.label = p.pre
 WHERE p.prediction <> p.label
 """
 
+AUDIT_CORPUS_LABELS_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  WITH {_holdout_from_text(f"('0x' || substr(md5(coalesce(text, '')), 1, 8))::BIGINT % 5 <> {fold}")}
+  SELECT p.doc_id, {fold} AS fold, p.label::INT AS label, a.class_name, p.prediction::INT AS prediction,
+         b.class_name AS predicted_class, best.score - own.score AS margin
+  FROM preds p JOIN topics a ON a.label = p.label JOIN topics b ON b.label = p.prediction
+  JOIN scores best ON best.doc_id = p.doc_id AND best.cls = p.prediction
+  LEFT JOIN scores own ON own.doc_id = p.doc_id AND own.cls = p.label
+  WHERE p.prediction <> p.label
+)""" for fold in range(5))
+
 DEDUPE_INCOMING_DOCUMENTS_SQL = """
 SELECT doc_id, any_value(name) AS name, any_value(text) AS text, any_value(submitted_at) AS submitted_at,
        any_value(received_at) AS received_at, count(*)::BIGINT AS n_copies

@@ -59,13 +59,18 @@ def content_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _content_terms(w, w.tables.articles).select("doc_id", "pos", "term")
 
 
-def class_term_counts_frame(w: Workload, articles: DataFrame | None = None) -> DataFrame:
-    """Occurrences are counted by class and token before lemmas are looked up, so a frequent word is
-    one row for each task and class."""
-    docs = C.resolved_corpus(articles if articles is not None else w.tables.articles, w.classes)
-    tokens = docs.select("label", F.explode(tokenize(F.col("text"))).alias("token")).groupBy("label", "token").agg(F.count("*").alias("n"))
+def term_counts(w: Workload, docs: DataFrame, by: tuple[str, ...] = ("label",)) -> DataFrame:
+    """(*by, term, n): content terms of each group of documents.
+
+    Occurrences are counted by group and token before lemmas are looked up, so a frequent word is
+    one row for each task and group."""
+    tokens = docs.select(*by, F.explode(tokenize(F.col("text"))).alias("token")).groupBy(*by, "token").agg(F.count("*").alias("n"))
     terms = C.content_terms(w.lemmatizer.with_lemma(tokens).drop("token"), w.stop_words)
-    return terms.groupBy("label", "term").agg(F.sum("n").alias("n"))
+    return terms.groupBy(*by, "term").agg(F.sum("n").alias("n"))
+
+
+def class_term_counts_frame(w: Workload, articles: DataFrame | None = None) -> DataFrame:
+    return term_counts(w, C.resolved_corpus(articles if articles is not None else w.tables.articles, w.classes))
 
 
 def class_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

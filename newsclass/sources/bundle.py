@@ -10,22 +10,34 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from typing import Self
 
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import SparkSession
 
 from newsclass.functions.lemma import Lemmatizer
 from newsclass.operators.classes import Classes
+from newsclass.operators.mlp import MlpModel
 from newsclass.operators.naive_bayes import NaiveBayesModel
 from newsclass.operators.vocabulary import Vocabulary
 
 
 @dataclass
-class NaiveBayesBundle:
-    model: NaiveBayesModel
+class ClassifierBundle:
+    """Parts that every classifier's bundle has; subclasses say how the model itself is kept."""
+
+    model: NaiveBayesModel | MlpModel
     vocabulary: Vocabulary
     lemmatizer: Lemmatizer
     classes: Classes
 
+    def _save_model(self, path: str) -> dict:
+        raise NotImplementedError
+
+    @staticmethod
+    def _load_model(path: str, state: dict) -> NaiveBayesModel | MlpModel:
+        raise NotImplementedError
+
     def save(self, spark: SparkSession, path: str) -> None:
         self.vocabulary.to_frame(spark).write.mode("overwrite").parquet(f"{path}/vocabulary")
         self.lemmatizer.lexicon.write.mode("overwrite").parquet(f"{path}/noun_lexicon")
@@ -35,14 +47,38 @@ class NaiveBayesBundle:
                               "label int, class_name string, class_dir string, search_term string") \
             .write.mode("overwrite").parquet(f"{path}/topics")
         # written last: a bundle with this part is complete
-        meta = {"model": self.model.to_json(), "width": self.vocabulary.width}
+        meta = {"model": self._save_model(path), "width": self.vocabulary.width}
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/model")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "NaiveBayesBundle":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         meta = json.loads(spark.read.text(f"{path}/model").first()["value"])
         vocab = Vocabulary.from_frame(spark.read.parquet(f"{path}/vocabulary"), int(meta["width"]))
         lem = Lemmatizer(spark.read.parquet(f"{path}/noun_lexicon"),
                          spark.read.parquet(f"{path}/noun_exceptions"))
         classes = Classes.from_table(spark.read.parquet(f"{path}/topics"))
-        return cls(NaiveBayesModel.from_json(meta["model"]), vocab, lem, classes)
+        return cls(cls._load_model(path, meta["model"]), vocab, lem, classes)
+
+
+class NaiveBayesBundle(ClassifierBundle):
+    """Naive Bayes with its parameters as JSON."""
+
+    def _save_model(self, path: str) -> dict:
+        return self.model.to_json()
+
+    @staticmethod
+    def _load_model(path: str, state: dict) -> NaiveBayesModel:
+        return NaiveBayesModel.from_json(state)
+
+
+class MlpBundle(ClassifierBundle):
+    """The network, whose weights are kept in MLlib's own format."""
+
+    def _save_model(self, path: str) -> dict:
+        self.model.model.write().overwrite().save(f"{path}/network")
+        return {"labels": self.model.labels, "width": self.model.width}
+
+    @staticmethod
+    def _load_model(path: str, state: dict) -> MlpModel:
+        network = MultilayerPerceptronClassificationModel.load(f"{path}/network")
+        return MlpModel(network, tuple(state["labels"]), state["width"])

@@ -6,11 +6,17 @@ which is one small file whose line number is the feature index.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsclass.functions.text import LINE_BREAK_PATTERN
 
+DOCUMENT_SCHEMA = "doc_id string, text string"
+TASK_BYTES = 128 << 20
+FILE_OPEN_BYTES = 1 << 20  # opening a file takes as long as reading this many bytes
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(path, line): one row per line of every file under `path`."""
@@ -18,12 +24,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, text): one row per whole file, keyed by its path.
+    """(doc_id, text): one row per file of a folder and of its sub-folders, keyed by its path.
 
-    Zero-byte files and files whose names start with '_' or '.' give no row.
+    Empty files have a row too, which Spark's table readers leave out, so files are read as an RDD.
+    Files whose names start with '_' or '.' give no row.
     """
-    return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("text")))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    size = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder)
+    if not size.getFileCount():
+        return spark.createDataFrame([], DOCUMENT_SCHEMA)
+    tasks = math.ceil((size.getLength() + size.getFileCount() * FILE_OPEN_BYTES) / TASK_BYTES)
+    return spark.createDataFrame(spark.sparkContext.wholeTextFiles(f"{path}/*", tasks), DOCUMENT_SCHEMA)
 
 
 def write_text(lines: DataFrame, path: str, column: str = "line") -> None:

@@ -74,6 +74,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("text", T.StringType()),
         T.StructField("added_at", T.TimestampType()),
     ]),
+    "document_reviews": T.StructType([
+        T.StructField("review_id", T.LongType()),
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("reviewed_at", T.TimestampType()),
+    ]),
     "libsvm_lines": T.StructType([
         T.StructField("path", T.StringType()),
         T.StructField("line_no", T.IntegerType()),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from newsclass.functions.ordering import utc_date
 from newsclass.functions.small import collect_bounded
 from newsclass.operators import crawl as CR
 from newsclass.operators import vectors as VE
@@ -190,6 +191,40 @@ def hourly_counts_from_state(spark: SparkSession, base: str, bundle: NaiveBayesB
                          F.col("m.n").alias("n"))
 
 
+# ---- daily accuracy against reviewers' topics ------------------------------------------------
+
+def reviews_stream(stream: DataFrame, bundle: NaiveBayesBundle, output: str, checkpoint: str):
+    """Start a query appending every review whose topic names a class to `output`."""
+    label = bundle.classes.label_of_folder(F.col("topic"))
+    return (stream.select("review_id", "doc_id", "reviewed_at", label.alias("label")).where(F.col("label").isNotNull())
+            .writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output))
+
+
+def daily_accuracy(predictions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(day, n, n_correct, accuracy) of reviewed documents; a document's latest review counts."""
+    latest = reviews.groupBy("doc_id").agg(F.max(F.struct("reviewed_at", "review_id", "label")).alias("r"))
+    right = F.col("prediction") == F.col("r.label")
+    return (predictions.join(latest, "doc_id").groupBy(utc_date(F.col("received_at")).alias("day"))
+            .agg(F.count("*").alias("n"), F.count_if(right).alias("n_correct"))
+            .withColumn("accuracy", F.col("n_correct") / F.col("n")))
+
+
+def stream_accuracy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily accuracy of the streaming classifier, measured against the topics reviewers gave.
+
+    Documents and reviews arrive as two streams, each stored exactly once. The report joins what both have
+    stored, so a late review or document corrects days already reported."""
+    w = Workload(spark, tables_dir)
+    base = job_dir(spark, "stream_accuracy_daily", tables_dir)
+    bundle = frozen_bundle(spark, w, f"{base}/bundle")
+    _run(classify_stream(stream_table(spark, tables_dir, "incoming_documents"), bundle,
+                         f"{base}/predictions", f"{base}/checkpoint"))
+    _run(reviews_stream(stream_table(spark, tables_dir, "document_reviews"), bundle,
+                        f"{base}/reviews", f"{base}/checkpoint-reviews"))
+    return daily_accuracy(spark.read.parquet(f"{base}/predictions"), spark.read.parquet(f"{base}/reviews"))
+
+
 # ---- crawl to articles on a stream of responses ------------------------------------------
 
 def extract_articles_streams(stream: DataFrame, base: str):

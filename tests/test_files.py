@@ -7,10 +7,13 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from newsclass.functions.libsvm import parse_lines
+from newsclass.operators.corpus import resolved_corpus
 from newsclass.operators.naive_bayes import fit_naive_bayes
 from newsclass.operators.vectors import dense_counts, dense_libsvm_line, sparse_libsvm_line
+from newsclass.plans import pipeline_jobs
 from newsclass.sources.files import (read_documents, read_libsvm, read_lines, read_vocabulary_file, write_text,
                                      write_vocabulary_file)
+from tests.compare import rows_of_spark
 
 
 def test_vocabulary_file_round_trip(spark):
@@ -52,11 +55,25 @@ def test_documents_and_lines_from_files(spark):
     with open(os.path.join(folder, "empty.txt"), "w") as f:
         f.write("")
     docs = {os.path.basename(r["doc_id"]): r["text"] for r in read_documents(spark, folder).collect()}
-    assert docs == texts
+    assert docs == texts | {"empty.txt": ""}
     lines = sorted(r["line"] for r in read_lines(spark, folder).collect())
     assert lines == sorted(["First line", "second line", "one line, no newline", "x", "y"])
 
 
+def test_text_folders_are_classified_like_the_tables_they_come_from(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.01"
+    w = pipeline_jobs.Workload(spark, tables)
+    folder_of = dict(zip(w.classes.labels, w.classes.dirs))
+    files = [(f"corpus/{folder_of[r['label']]}", r) for r in resolved_corpus(w.tables.articles, w.classes).collect()]
+    files += [("unseen", r) for r in w.tables.incoming_documents.collect()]
+    for folder, r in files:
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / f"{r['doc_id']}.txt").write_bytes((r["text"] or "").encode())
+    got = pipeline_jobs.classify_text_folders(spark, str(tmp_path / "corpus"), str(tmp_path / "unseen"), tables)
+    expected = pipeline_jobs.classify_incoming_naive_bayes(spark, tables)
+    assert rows_of_spark(got.withColumn("doc_id", F.col("doc_id").cast("long"))) == rows_of_spark(expected)
+
+
 def test_naive_bayes_matches_mllib(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.01/libsvm_lines.parquet").where(
         F.col("path").startswith("classify_input/"))

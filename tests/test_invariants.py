@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsclass.plans import crawl_jobs, model_jobs, pipeline_jobs, text_jobs, vector_jobs
+from newsclass.operators.mlp import fit_mlp
+from newsclass.sources.bundle import MlpBundle
 from newsclass.streaming import incoming
 from tests.compare import canon
 
@@ -67,6 +69,20 @@ def test_bundle_and_streams_match_batch(spark, small):
     assert [r["doc_id"] for r in preview] == sorted(r[0] for r in batch)[:20]
 
 
+def test_reloaded_network_scores_alike_and_beats_the_largest_class(spark, small, tmp_path):
+    w = pipeline_jobs.Workload(spark, small)
+    vocab = vector_jobs.built_vocabulary(w)
+    vector_jobs.corpus_vectors(w, vocab).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows")).where(F.size("indices") > 0)
+    model = fit_mlp(rows, vocab.width, values="counts")
+    right = model.predict(rows, "indices", "counts").where("prediction = label").count()
+    assert right > 1.5 * max(r["count"] for r in rows.groupBy("label").count().collect())
+    MlpBundle(model, vocab, w.lemmatizer, w.classes).save(spark, str(tmp_path / "bundle"))
+    before = pipeline_jobs.score_with_bundle(MlpBundle(model, vocab, w.lemmatizer, w.classes), w.tables.incoming_documents)
+    after = pipeline_jobs.score_with_bundle(MlpBundle.load(spark, str(tmp_path / "bundle")), w.tables.incoming_documents)
+    assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
+
+
 def test_hourly_counts_match_batch(spark, small):
     pred = pipeline_jobs.classify_incoming_naive_bayes(spark, small)
     docs = spark.read.parquet(f"{small}/incoming_documents.parquet").dropDuplicates(["doc_id"])

@@ -57,6 +57,8 @@ PAIRS = {
     "evaluate_naive_bayes_from_text": (pipeline_jobs.evaluate_naive_bayes_from_text,
                                        RS.EVALUATE_NAIVE_BAYES_FROM_TEXT_SQL),
     "mispredicted_articles": (pipeline_jobs.mispredicted_articles, RS.MISPREDICTED_ARTICLES_SQL),
+    "audit_corpus_labels": (pipeline_jobs.audit_corpus_labels, RS.AUDIT_CORPUS_LABELS_SQL),
+    "stream_accuracy_daily": (incoming.stream_accuracy_daily, RS.STREAM_ACCURACY_DAILY_SQL),
     "dedupe_incoming_documents": (text_jobs.dedupe_incoming_documents, RS.DEDUPE_INCOMING_DOCUMENTS_SQL),
 }
 
