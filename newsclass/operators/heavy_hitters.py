@@ -1,56 +1,20 @@
-"""Approximate per-class term counts in one pass with bounded memory (Misra-Gries).
+"""Approximate most frequent terms per class, in one pass with bounded memory.
 
-Each task keeps, per class, at most `capacity` counters over the rows it reads:
-a batch's exact counts are merged into the counters and, when more than
-`capacity` remain, the (capacity + 1)-th largest count is subtracted from all of
-them and non-positive ones are dropped. A counter then under-estimates its term
-by at most N_task / (capacity + 1). Summing the per-task summaries by
-(class, term) keeps the bound for the class: |estimate - count| <= N / (capacity + 1).
-
-Memory per task is O(classes × capacity) whatever the data size, and only the
-summaries (at most classes × capacity rows per task) cross the shuffle.
+Spark's `approx_top_k` keeps a sketch of `counters` terms for each class and task, and only sketches are
+shuffled. Of N terms, it is off by at most about 3.5 N / counters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CAPACITY = 1000
-
-
-def _summaries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[int, pd.Series] = {}
-        for pdf in batches:
-            for label, group in pdf.groupby("label", sort=False):
-                merged = group["term"].value_counts()
-                if label in counters:
-                    merged = counters[label].add(merged, fill_value=0)
-                if len(merged) > capacity:
-                    cut = merged.nlargest(capacity + 1).iloc[-1]
-                    merged = merged[merged > cut] - cut
-                counters[label] = merged
-        for label, series in counters.items():
-            if len(series):
-                yield pd.DataFrame({"label": label, "term": series.index.astype(str),
-                                    "n": series.to_numpy().astype("int64")})
-    return summarize
-
-
-def approximate_term_counts(terms: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """(label, term, n_est) from rows of (label, term); under-estimates by at most
-    N_label / (capacity + 1), where N_label is the class's number of rows."""
-    sketch = terms.select(F.col("label").cast("int"), "term").mapInPandas(
-        _summaries(capacity), "label int, term string, n bigint")
-    return sketch.groupBy("label", "term").agg(F.sum("n").alias("n_est"))
+COUNTERS = 10_000
 
 
-def approximate_top_terms(terms: DataFrame, k: int, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """(label, term, n_est, rank): the k terms with the highest estimates per class."""
-    est = approximate_term_counts(terms, capacity)
+def approximate_top_terms(terms: DataFrame, k: int, counters: int = COUNTERS) -> DataFrame:
+    """(label, term, n_est, rank): the k terms with the highest estimates per class, from rows of (label, term)."""
+    top = (terms.groupBy("label").agg(F.expr(f"approx_top_k(term, {2 * k}, {counters})").alias("top"))  # more than k, as ties rank by term
+           .select("label", F.inline("top").alias("term", "n_est")))
     w = Window.partitionBy("label").orderBy(F.col("n_est").desc(), F.col("term").asc())
-    return est.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return top.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -181,12 +181,11 @@ def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_terms_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated top 40 content terms per class from one bounded-memory pass.
 
-    Each estimate is within 0.001 of the class's content-term occurrences of the
-    exact count (1000 counters per class and task).
+    Each estimate is within 0.001 of the class's content-term occurrences of the exact count.
     """
     w = Workload(spark, tables_dir)
     docs = C.resolved_corpus(w.tables.articles, w.classes)
-    top = approximate_top_terms(_content_terms(w, docs, keep=("label",)), V.TOP_K, capacity=1000)
+    top = approximate_top_terms(_content_terms(w, docs, keep=("label",)), V.TOP_K)
     return top.select("label", w.classes.name_of(F.col("label")).alias("class_name"), "term", "n_est", "rank")
 
 
