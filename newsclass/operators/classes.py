@@ -11,10 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsclass.functions.small import collect_bounded
-
-MAX_CLASSES = 10_000
-
 # White space removed around folder names: ASCII white space and Unicode separators.
 _SURROUNDING_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
@@ -34,8 +30,7 @@ class Classes:
 
     @classmethod
     def from_table(cls, topics: DataFrame) -> "Classes":
-        rows = collect_bounded(topics.select("label", "class_name", "class_dir", "search_term"),
-                               MAX_CLASSES, "topics")
+        rows = topics.select("label", "class_name", "class_dir", "search_term").collect()
         rows = sorted(rows, key=lambda r: r["label"])
         return cls(tuple(r["label"] for r in rows), tuple(r["class_name"] for r in rows),
                    tuple(r["class_dir"] for r in rows), tuple(r["search_term"] for r in rows))

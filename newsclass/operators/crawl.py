@@ -11,7 +11,7 @@ page by joining on the chosen fetch_id, so only the needed pages' texts move.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsclass.functions.html import paragraphs
@@ -54,25 +54,24 @@ RESPONSE_KEY = ("search_term", "begin_date", "end_date", "page")
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """One usable response per (search_term, begin_date, end_date, page): status 200, a
-    valid body, the earliest request (then smaller response_id). Keeps `docs`.
+    valid body, the earliest request (then smaller response_id). Keeps `docs`."""
+    return judged_responses(responses).where("reason is null")
 
-    Groups hold a handful of retries each, so the min-of-struct aggregation is cheap.
-    """
-    ok = keep_where(with_docs(responses).withColumn("_ok", F.col("reason").isNull()), "_ok")
-    best = ok.groupBy(*RESPONSE_KEY).agg(
-        F.min(time_id_key(F.col("requested_at"), F.col("response_id"))).alias("_first"))
-    return (ok.join(best.select(*RESPONSE_KEY, key_id(F.col("_first")).alias("response_id")),
-                    [*RESPONSE_KEY, "response_id"], "left_semi"))
 
+def judged_responses(responses: DataFrame) -> DataFrame:
+    """All responses with `docs` and the `reason` why one isn't used: 'status', 'invalid_body' or 'repeat'.
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """Responses not kept, with the reason: 'status', 'invalid_body' or 'repeat'."""
+    Each body is parsed once. A page of results has a handful of requests, which are ranked by time."""
     d = with_docs(responses)
-    kept = usable_responses(responses).select("response_id")
-    return (d.join(kept.withColumn("_kept", F.lit(True)), "response_id", "left")
-            .where(F.col("_kept").isNull())
-            .select("response_id", *RESPONSE_KEY, "requested_at", "status",
-                    F.coalesce("reason", F.lit("repeat")).alias("reason")))
+    tries = Window.partitionBy(*RESPONSE_KEY, "reason").orderBy("requested_at", "response_id")
+    repeat = F.when(F.row_number().over(tries) > 1, "repeat")
+    return d.withColumn("reason", F.coalesce("reason", repeat))
+
+
+def rejected_responses(responses: DataFrame) -> DataFrame:
+    """Responses not kept, with the reason."""
+    return (judged_responses(responses).where("reason is not null")
+            .select("response_id", *RESPONSE_KEY, "requested_at", "status", "reason"))
 
 
 def result_urls(usable: DataFrame) -> DataFrame:
@@ -192,7 +191,13 @@ def attach_pages(hits: DataFrame, pages: DataFrame) -> DataFrame:
     latest = latest_per_url(pages).select("url", F.col("ok_fetch_id").alias("fetch_id"))
     with_id = hits.join(latest, "url", "left")
     html = _needed_pages(pages, with_id).select("fetch_id", "html").dropDuplicates(["fetch_id"])
-    return with_id.join(html, "fetch_id", "left")
+    return _with_fetched(with_id, html)
+
+
+def _with_fetched(hits: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Left join on `fetch_id`. Hits without one are spread over the tasks by their url."""
+    spread = hits.withColumn("_task", F.coalesce("fetch_id", F.xxhash64("url")))
+    return spread.join(fetched.withColumn("_task", F.col("fetch_id")), ["_task", "fetch_id"], "left").drop("_task")
 
 
 def hit_articles(hits: DataFrame, pages: DataFrame) -> DataFrame:
@@ -203,5 +208,5 @@ def hit_articles(hits: DataFrame, pages: DataFrame) -> DataFrame:
     with_id = hits.join(latest, "url", "left")
     ids = with_id.select("fetch_id").where(F.col("fetch_id").isNotNull()).distinct()
     arts = assembled(pages).select("fetch_id", F.col("text").alias("_text")).join(ids, "fetch_id").dropDuplicates(["fetch_id"])
-    return (with_id.join(arts, "fetch_id", "left")
+    return (_with_fetched(with_id, arts)
             .withColumn("text", F.coalesce("_text", F.lit(""))).drop("_text"))

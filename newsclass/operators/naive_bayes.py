@@ -26,12 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsclass.functions.small import collect_bounded
 from newsclass.functions.sql_text import sql_double, sql_ident
 
-MAX_PARAMETERS = 50_000_000
-
-
 def _ln(x: float) -> float:
     return math.log(x) if x > 0 else float("nan")
 
@@ -102,9 +98,8 @@ def fit_naive_bayes(rows: DataFrame, width: int, smoothing: float = 1.0,
                                            F.col(values).cast("array<double>").alias("v")))
     sums = (rows.select(F.col(label).alias("label"), F.explode(cells).alias("c"))
             .groupBy("label", F.col("c.i").alias("i")).agg(F.sum("c.v").alias("s")))
-    collected = collect_bounded(sums, MAX_PARAMETERS, "naive Bayes parameters")
     by_label: dict[int, dict[int, float]] = {}
-    for r in collected:
+    for r in sums.collect():
         by_label.setdefault(int(r["label"]), {})[int(r["i"])] = float(r["s"])
     labels = sorted(by_label)
     n = sum(by_label[c][0] for c in labels)

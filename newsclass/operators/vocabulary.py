@@ -13,10 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsclass.functions.small import collect_bounded
-
 TOP_K = 40
-MAX_VOCABULARY = 1_000_000
 
 
 def class_term_counts(terms: DataFrame) -> DataFrame:
@@ -73,8 +70,7 @@ class Vocabulary:
 
     @classmethod
     def from_frame(cls, vocab: DataFrame, width: int | None = None) -> "Vocabulary":
-        rows = collect_bounded(vocab.select("term", "feature_index"), MAX_VOCABULARY, "vocabulary")
-        index = {r["term"]: int(r["feature_index"]) for r in rows}
+        index = {r["term"]: int(r["feature_index"]) for r in vocab.select("term", "feature_index").collect()}
         return cls(index, width if width is not None else max(index.values(), default=0))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -96,13 +96,16 @@ def crawl_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search term: requests, successes, invalid bodies, usable responses, hits,
     distinct hit URLs and those with a usable download."""
     w = Workload(spark, tables_dir)
-    responses = w.tables.search_responses
-    req = (CR.with_docs(responses).groupBy("search_term")
+    out = run_dir(spark, "crawl_status_summary")
+    judged = CR.judged_responses(w.tables.search_responses)
+    judged.select("response_id", "search_term", "page", "status", "reason", "docs").write.parquet(f"{out}/responses")
+    judged = spark.read.parquet(f"{out}/responses")
+    req = (judged.groupBy("search_term")
            .agg(F.count(F.lit(1)).alias("n_requests"),
                 F.count_if(F.col("status") == 200).alias("n_ok"),
-                F.count_if((F.col("status") == 200) & F.col("docs").isNull()).alias("n_invalid")))
-    usable = CR.usable_responses(responses).groupBy("search_term").agg(F.count(F.lit(1)).alias("n_usable"))
-    hits = CR.result_urls(CR.usable_responses(responses))
+                F.count_if(F.col("reason") == "invalid_body").alias("n_invalid"),
+                F.count_if(F.col("reason").isNull()).alias("n_usable")))
+    hits = CR.result_urls(judged.where("reason is null"))
     fetched = (CR.latest_per_url(w.tables.fetched_pages).where(F.col("ok_fetch_id").isNotNull())
                .select("url", F.lit(True).alias("_fetched")))
     per_term_url = (hits.groupBy("search_term", "url").agg(F.count(F.lit(1)).alias("_n"))
@@ -111,7 +114,7 @@ def crawl_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("_n").alias("n_hits"), F.count(F.lit(1)).alias("n_urls"),
         F.count_if(F.col("_fetched").isNotNull()).alias("n_urls_fetched"))
     zero = F.lit(0).cast("bigint")
-    return (req.join(usable, "search_term", "left").join(hit_stats, "search_term", "left")
+    return (req.join(hit_stats, "search_term", "left")
             .select("search_term", "n_requests", "n_ok", "n_invalid",
                     *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c)
                       for c in ("n_usable", "n_hits", "n_urls", "n_urls_fetched")]))
@@ -132,7 +135,12 @@ def pages_to_request(spark: SparkSession, tables_dir: str, pages: int = 10) -> D
 
 def topic_articles(w: Workload) -> DataFrame:
     """Hits as labelled article texts: class, split, file name, fetch and text."""
-    tagged = CR.tag_splits(_hits(w), w.classes)
+    return articles_of(w, w.tables.search_responses)
+
+
+def articles_of(w: Workload, responses: DataFrame) -> DataFrame:
+    """The labelled article texts that `responses` lead to."""
+    tagged = CR.tag_splits(CR.result_urls(CR.usable_responses(responses)), w.classes)
     return (CR.hit_articles(tagged, w.tables.fetched_pages)
             .select("response_id", "ordinal", "search_term", "page", "url", "class_name", "split", "doc_name",
                     "fetch_id", "text"))

@@ -3,7 +3,7 @@
 Exactly-once, also across restarts, comes from two mechanisms:
 
 * Spark's file sink, whose commit log makes every micro-batch's files visible
-  exactly once; or, where one batch feeds several outputs, `foreachBatch`
+  exactly once; or, for changing counts and several outputs, `foreachBatch`
   writing each batch to its own folder with overwrite, so a batch re-run after
   a failure replaces its own output instead of adding to it.
 * Checkpointed state: re-delivered doc_ids are dropped by a stateful
@@ -21,13 +21,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from newsclass.functions.ordering import utc_date
-from newsclass.functions.small import collect_bounded
 from newsclass.operators import crawl as CR
 from newsclass.operators import vectors as VE
 from newsclass.plans.context import Workload
+from newsclass.plans.crawl_jobs import articles_of
 from newsclass.plans.pipeline_jobs import fit_corpus_naive_bayes
 from newsclass.plans.vector_jobs import frozen_vocabulary
 from newsclass.sources.bundle import NaiveBayesBundle
@@ -154,11 +155,10 @@ def class_counts_streams(stream: DataFrame, bundle: NaiveBayesBundle, base: str)
     There is no watermark, as files may arrive in any order: the state holds one count per hour
     and label, which is small for years of documents."""
     docs = stream.select("doc_id", "submitted_at", "received_at", "text").dropDuplicates(["doc_id"])
-    scored = _scored(bundle, docs).select("doc_id", "submitted_at", "received_at", "prediction")
-    late = (scored.where(is_late()).writeStream.format("parquet").outputMode("append")
+    late = (docs.drop("text").where(is_late()).writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", f"{base}/checkpoint-late").trigger(availableNow=True)
             .start(f"{base}/late"))
-    counts = (scored.where(~is_late())
+    counts = (_scored(bundle, docs.where(~is_late()))
               .groupBy(F.window("submitted_at", WINDOW).alias("w"), F.col("prediction").alias("label"))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "label", "n"))
@@ -227,54 +227,27 @@ def stream_accuracy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- crawl to articles on a stream of responses ------------------------------------------
 
-def extract_articles_streams(stream: DataFrame, base: str):
-    """Start the two queries: responses set apart (bad status or body) appended to their
-    table, and the earliest valid response per (term, window, page) kept as state, each
-    micro-batch writing only the keys whose earliest response changed."""
-    d = CR.with_docs(stream)
-    rejected = (d.where(F.col("reason").isNotNull()).drop("docs")
-                .writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", f"{base}/checkpoint-rejected").trigger(availableNow=True)
-                .start(f"{base}/rejected"))
-    best = (d.where(F.col("reason").isNull())
-            .groupBy(*CR.RESPONSE_KEY)
-            .agg(F.min(F.struct("requested_at", "response_id", "body")).alias("b")))
+def responses_stream(stream: DataFrame, base: str):
+    """Start a query storing every response once, those with a bad status or body apart from the rest."""
+    d = CR.with_docs(stream).withColumn("apart", F.col("reason").isNotNull())
+    return (d.drop("docs", "reason").writeStream.format("parquet").outputMode("append").partitionBy("apart")
+            .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start(f"{base}/responses"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/best/batch={batch_id}")
-
-    kept = (best.writeStream.outputMode("update").foreachBatch(write_batch)
-            .option("checkpointLocation", f"{base}/checkpoint-best").trigger(availableNow=True).start())
-    return rejected, kept
-
-
-def articles_from_state(spark: SparkSession, w: Workload, base: str) -> DataFrame:
-    """The crawl's article rows from the kept responses under `base`, joined with the
-    fetch log as it stands now; written partitioned by class_name and split."""
-    # Update mode emits a page key whenever its earliest response changes: the emission
-    # of the highest batch is the final one.
-    best_all = spark.read.parquet(f"{base}/best")
-    last = collect_bounded(best_all.agg(F.max("batch")), 1, "batches")[0][0]
-    latest = best_all.groupBy(*CR.RESPONSE_KEY).agg(F.max(F.struct("batch", "b")).alias("m"))
-    best = latest.select(
-        F.col("m.b.response_id").alias("response_id"), *CR.RESPONSE_KEY,
-        F.col("m.b.requested_at").alias("requested_at"), F.col("m.b.body").alias("body"))
-    usable = CR.with_docs(best.withColumn("status", F.lit(200)))
-    tagged = CR.tag_splits(CR.result_urls(usable), w.classes)
-    articles = (CR.hit_articles(tagged, w.tables.fetched_pages)
-                .select("response_id", "ordinal", "search_term", "page", "url", "class_name", "split", "doc_name",
-                        "fetch_id", "text"))
-    out = f"{base}/articles/batch={last}"
-    articles.write.mode("overwrite").partitionBy("class_name", "split").parquet(out)
-    return (spark.read.schema(articles.schema).parquet(out)
-            .select("response_id", "ordinal", "search_term", "page", "url", "class_name", "split", "doc_name",
-                    "fetch_id", "text"))
+
+def stored_articles(spark: SparkSession, w: Workload, base: str) -> DataFrame:
+    """The crawl's article rows from the responses stored under `base`, joined with the fetch log as it
+    stands now; written partitioned by class_name and split. The earliest request of a page counts,
+    whenever it arrived."""
+    stored = spark.read.schema(T.StructType([*SCHEMAS["search_responses"], T.StructField("apart", T.BooleanType())])).parquet(f"{base}/responses").where("not apart").drop("apart")
+    out = run_dir(spark, "stream_extract_articles")
+    articles = articles_of(w, stored)
+    articles.write.partitionBy("class_name", "split").parquet(out)
+    return spark.read.schema(articles.schema).parquet(out).select(articles.columns)
 
 
 def stream_extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crawl-to-article job over search responses read as a stream."""
     w = Workload(spark, tables_dir)
     base = job_dir(spark, "stream_extract_articles", tables_dir)
-    for q in extract_articles_streams(stream_table(spark, tables_dir, "search_responses"), base):
-        _run(q)
-    return articles_from_state(spark, w, base)
+    _run(responses_stream(stream_table(spark, tables_dir, "search_responses"), base))
+    return stored_articles(spark, w, base)

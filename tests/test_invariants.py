@@ -3,6 +3,7 @@ bounds on the small tables."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,34 @@ def test_reloaded_network_scores_alike_and_beats_the_largest_class(spark, small,
     assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
 
 
+def test_network_weights_reproduce_its_probabilities(spark, small):
+    weights = {(r["layer"], r["from_unit"], r["to_unit"]): r["weight"] for r in model_jobs.fit_mlp_weights(spark, small).collect()}
+    layers = []
+    for layer in (1, 2, 3):
+        shape = [max(k[i] for k in weights if k[0] == layer) for i in (1, 2)]
+        layers.append(np.array([[weights[layer, i, o] for o in range(1, shape[1] + 1)] for i in range(shape[0] + 1)]))
+    w = pipeline_jobs.Workload(spark, small)
+    lines = {(r["path"], r["line_no"]): r for r in model_jobs.valid_lines(w, model_jobs.SCORE_PREFIX).collect()}
+    scored = model_jobs.classify_mlp(spark, small).collect()
+    assert scored
+    for r in scored:
+        line = lines[r["path"], r["line_no"]]
+        x = np.zeros(len(layers[0]) - 1)
+        x[np.array(line["indices"], int) - 1] = line["vals"]
+        for layer in layers[:-1]:
+            x = 1 / (1 + np.exp(-(layer[0] + x @ layer[1:])))
+        out = np.exp(layers[-1][0] + x @ layers[-1][1:])
+        assert np.allclose(out / out.sum(), r["probability"], atol=1e-6)
+
+
+def test_a_stop_while_the_bundle_is_saved_does_no_harm(spark, small, tmp_path):
+    w = pipeline_jobs.Workload(spark, small)
+    path = str(tmp_path / "bundle")
+    w.tables.feature_terms.write.parquet(f"{path}/vocabulary")  # what an earlier attempt left, made up for the test
+    bundle = incoming.frozen_bundle(spark, w, path)
+    assert bundle.vocabulary == vector_jobs.built_vocabulary(w)
+
+
 def test_hourly_counts_match_batch(spark, small):
     pred = pipeline_jobs.classify_incoming_naive_bayes(spark, small)
     docs = spark.read.parquet(f"{small}/incoming_documents.parquet").dropDuplicates(["doc_id"])
@@ -196,13 +225,13 @@ def test_stream_extract_arrival_order_and_restart(spark, small, tmp_path):
         spark.createDataFrame(part, responses.schema).coalesce(1).write.parquet(str(arrivals / f"batch-{i}"))
         stream = spark.readStream.schema(SCHEMAS["search_responses"]).option("recursiveFileLookup", "true") \
             .parquet(str(arrivals))
-        for q in incoming.extract_articles_streams(stream, base):
-            q.awaitTermination()
+        incoming.responses_stream(stream, base).awaitTermination()
     cols = ["response_id", "ordinal", "url", "class_name", "split", "doc_name", "fetch_id", "text"]
-    assert _rows(incoming.articles_from_state(spark, w, base), cols) == \
+    assert _rows(incoming.stored_articles(spark, w, base), cols) == \
         _rows(crawl_jobs.crawl_topic_articles(spark, small), cols)
-    rejected = spark.read.parquet(f"{base}/rejected")
-    assert rejected.count() == rejected.select("response_id").distinct().count()
+    stored = spark.read.parquet(f"{base}/responses")
+    assert stored.count() == stored.select("response_id").distinct().count() == len(rows)
+    assert 0 < stored.where("apart = 'true'").count() < len(rows)
 
 
 def test_hourly_counts_restart_with_redeliveries(spark, small, tmp_path):
