@@ -1,7 +1,8 @@
 """Removal of passages that occur more than once, to the byte.
 
 Strings are ranked at growing lengths, and positions leave as soon as their string is unique. Ranks
-are 64-bit fingerprints, so equal strings have equal ranks wherever they are:
+are fingerprints, so equal strings have equal ranks wherever they are. Strings count as repeated only if
+two fingerprints agree, of 96 bits and more together, so that trillions of strings don't collide:
 
 1. Every window of `LENGTH` bytes holds an anchor, the 32-byte string in it with the smallest
    fingerprint. Equal windows have equal anchors in the same place, so anchors, about 3 % of all positions, stand for
@@ -27,6 +28,7 @@ LENGTH = 100
 ANCHOR = 32
 PIECE = 1 << 18
 FACTOR = 0x9E3779B97F4A7C15
+SECOND_FACTOR = 0xC2B2AE3D27D4EB4F
 MIX = np.uint64(0xD6E8FEB86659FD93)
 ROWS = 1 << 16
 
@@ -38,6 +40,7 @@ def _powers(base: int) -> np.ndarray:
 
 
 POWERS, INVERSES = _powers(FACTOR), _powers(pow(FACTOR, -1, 1 << 64))
+SECOND_POWERS, SECOND_INVERSES = _powers(SECOND_FACTOR), _powers(pow(SECOND_FACTOR, -1, 1 << 64))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -45,10 +48,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _sums(text: np.ndarray) -> np.ndarray:
+def _sums(text: np.ndarray, powers: np.ndarray = POWERS) -> np.ndarray:
     """Prefix sums from which the fingerprint of any part follows."""
     out = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((text + np.uint64(1)) * POWERS[:len(text)], out=out[1:])
+    np.cumsum((text + np.uint64(1)) * powers[:len(text)], out=out[1:])
     return out
 
 
@@ -77,14 +80,16 @@ def _anchors(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _windows(text: np.ndarray, first: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """(rank, first byte) of the windows that begin in the given runs."""
+    """(rank, second fingerprint, first byte) of the windows that begin in the given runs."""
     starts = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
     starts.sort()
     for begin in range(0, len(text), PIECE):
         own = starts[np.searchsorted(starts, begin):np.searchsorted(starts, begin + PIECE)] - begin
         if len(own):
-            sums = _sums(text[begin:begin + PIECE + LENGTH - 1].astype(np.uint64))
-            yield _mixed((sums[own + LENGTH] - sums[own]) * INVERSES[own]), own + begin
+            part = text[begin:begin + PIECE + LENGTH - 1].astype(np.uint64)
+            one, two = _sums(part), _sums(part, SECOND_POWERS)
+            second = _mixed((two[own + LENGTH] - two[own]) * SECOND_INVERSES[own]) >> np.uint64(32)
+            yield _mixed((one[own + LENGTH] - one[own]) * INVERSES[own]), second.astype(np.uint32).view(np.int32), own + begin
 
 
 def _later(rank: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -123,13 +128,13 @@ def _rank_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = []
         for i in range(batch.num_rows):
             run = runs[i].values
-            for rank, start in _windows(values[at[i]:at[i + 1]], run.field("start").to_numpy(), run.field("n").to_numpy().astype(np.int64)):
-                found.append((rank, start, np.full(len(rank), ids[i])))
+            for rank, second, start in _windows(values[at[i]:at[i + 1]], run.field("start").to_numpy(), run.field("n").to_numpy().astype(np.int64)):
+                found.append((rank, second, start, np.full(len(rank), ids[i])))
         if found:
-            rank, start, doc_id = map(np.concatenate, zip(*found, strict=True))
+            rank, second, start, doc_id = map(np.concatenate, zip(*found, strict=True))
             seen = _later(rank, doc_id, start)
             rank[seen] = _mixed(np.arange(seen.sum(), dtype=np.uint64) + rank[seen])
-            yield from _emit({"rank": rank, "doc_id": doc_id, "start": start, "seen": seen})
+            yield from _emit({"rank": rank, "second": second, "doc_id": doc_id, "start": start, "seen": seen})
 
 
 def _kept(text: bytes, first: np.ndarray, n: np.ndarray) -> tuple[bytes, int]:
@@ -160,8 +165,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         return rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     edges = (docs.select("doc_id", "text").join(by_document(runs.where("not again")), "doc_id").select("doc_id", "text", "runs")
-             .mapInArrow(_rank_windows, "rank long, doc_id long, start long, seen boolean"))
-    windows = written(edges.selectExpr("*", "seen or rank() over (partition by rank order by doc_id, start) > 1 as again")
+             .mapInArrow(_rank_windows, "rank long, second int, doc_id long, start long, seen boolean"))
+    windows = written(edges.selectExpr("*", "seen or rank() over (partition by rank, second order by doc_id, start) > 1 as again")
                       .where("again").select("doc_id", "start", F.lit(1).alias("n")), "repeated-windows")
     repeated = by_document(runs.where("again").select("doc_id", "start", "n").union(windows))
 
