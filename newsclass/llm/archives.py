@@ -124,6 +124,12 @@ def _converted(path: str, content: bytes, earlier: dict[int, dict]) -> Iterator[
             yield warc_record("response" if head else "resource", fields, record.block)
 
 
+def make_folder(folder: str) -> None:
+    """Make a folder of the shared store, so that it can be read even if no file comes."""
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root)
+
+
 def write_file(folder: str, name: str, chunks: Iterator[bytes]) -> str:
     """Write a file of the shared store under a name of its own, then give it its final name, so a
     repeated task replaces the file as a whole."""
@@ -163,8 +169,10 @@ def convert(archives: DataFrame, folder: str) -> DataFrame:
 
     Of records with equal payloads the one captured first is a response (ties: by archive name and place); the others
     become revisits that refer to it. Answers by other protocols become resources. Only digests are shuffled, not
-    contents; each archive is one row and must fit a task.
+    contents; each archive is one row and must fit a task. Without archives, `folder` is made and stays empty.
     """
+    make_folder(folder)
+
     def index(row):
         for r in arc_records(row["content"]):
             yield {"path": row["path"], "number": r.number, "id": record_id(row["path"], r), "date": warc_date(r.fields.get("Archive-date", "")),

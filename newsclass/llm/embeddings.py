@@ -110,6 +110,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, tables: int = 8, ne
     Vectors of the same label are linked if their cosine, in double precision, is at least `least`.
     `n_links` counts the other rows linked directly; `component_id` is the smallest id reachable. A
     vector that is null, empty, zero or has a null or non-finite component, or has no label, links with nothing.
+    A vector whose rows all lack an id has no links and no component.
 
     Equal vectors are compared once. Lattice cells yield groups of connected vectors; as all links
     of a vector are in its group, they are then counted there, in blocks. No pairs are emitted.

@@ -31,6 +31,8 @@ FACTOR = 0x9E3779B97F4A7C15
 SECOND_FACTOR = 0xC2B2AE3D27D4EB4F
 MIX = np.uint64(0xD6E8FEB86659FD93)
 ROWS = 1 << 16
+#: Different texts under one id begin at different multiples of this, so that their places never meet.
+SPACE = 1 << 40
 
 
 def _powers(base: int) -> np.ndarray:
@@ -112,8 +114,9 @@ def _emit(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
 def _rank_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, at = flat_bytes(batch["text"])
-        ids = batch["doc_id"].to_numpy()
-        found = [(*part, np.full(len(part[0]), ids[i])) for i in np.flatnonzero(np.diff(at) >= LENGTH) for part in _anchors(values[at[i]:at[i + 1]])]
+        ids, base = batch["doc_id"].to_numpy(), batch["base"].to_numpy()
+        found = [(gram, whole, start + base[i], n, np.full(len(n), ids[i]))
+                 for i in np.flatnonzero(np.diff(at) >= LENGTH) for gram, whole, start, n in _anchors(values[at[i]:at[i + 1]])]
         if found:
             gram, whole, start, n, doc_id = map(np.concatenate, zip(*found, strict=True))
             seen = _later(whole, doc_id, start)
@@ -124,12 +127,12 @@ def _rank_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _rank_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, at = flat_bytes(batch["text"])
-        ids, runs = batch["doc_id"].to_numpy(), batch["runs"]
+        ids, base, runs = batch["doc_id"].to_numpy(), batch["base"].to_numpy(), batch["runs"]
         found = []
         for i in range(batch.num_rows):
             run = runs[i].values
             for rank, second, start in _windows(values[at[i]:at[i + 1]], run.field("start").to_numpy(), run.field("n").to_numpy().astype(np.int64)):
-                found.append((rank, second, start, np.full(len(rank), ids[i])))
+                found.append((rank, second, start + base[i], np.full(len(rank), ids[i])))
         if found:
             rank, second, start, doc_id = map(np.concatenate, zip(*found, strict=True))
             seen = _later(rank, doc_id, start)
@@ -151,20 +154,26 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     `kept` holds the UTF-8 bytes of the text that lie in no string of 100 bytes that also starts
     earlier: in a document with a smaller id, or before in the same one. `n_spans` counts the runs removed.
-    Null and short texts stay as they are. Null ids count as the largest. Rows that repeat an id should have
-    the same text: then neither counts as earlier; what is removed from one is removed from all.
+    Null and short texts stay as they are. Rows that repeat both id and text all stay, as neither is earlier; different
+    texts under one id are told apart, and one of them counts as the earlier. Null ids count as the largest.
     """
-    docs = documents.select(F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long").alias("doc_id"), "text")
-    anchors = docs.select("doc_id", "text").mapInArrow(_rank_anchors, "gram long, whole long, doc_id long, start long, n int, seen boolean")
+    digest = F.xxhash64("text")
+    docs = documents.select(F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.pmod(digest, F.lit(1 << 62)) + (1 << 62)).cast("long").alias("doc_id"), "text")
+    shared = written(docs.groupBy("doc_id").agg(F.min(digest).alias("a"), F.max(digest).alias("b")).where("a <> b").select(F.col("doc_id").alias("shared_id")), "shared-ids")
+    base = F.when(F.col("shared_id").isNotNull(), F.pmod(digest, F.lit(1 << 23)) * SPACE).otherwise(0).cast("long")
+    docs = docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").select("own_id", "doc_id", base.alias("base"), "text")
+    anchors = docs.select("doc_id", "base", "text").mapInArrow(_rank_anchors, "gram long, whole long, doc_id long, start long, n int, seen boolean")
     runs = written(
         anchors.selectExpr("*", "min(whole) over (partition by gram) <> max(whole) over (partition by gram) as several")
         .selectExpr("*", "seen or rank() over (partition by gram, whole order by doc_id, start) > 1 as again")
         .where("again or several").select("doc_id", "start", "n", "again"), "repeated-runs")
 
     def by_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+        place = F.col("start") % SPACE
+        return (rows.select("doc_id", (F.col("start") - place).alias("base"), place.alias("start"), "n")
+                .groupBy("doc_id", "base").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
 
-    edges = (docs.select("doc_id", "text").join(by_document(runs.where("not again")), "doc_id").select("doc_id", "text", "runs")
+    edges = (docs.select("doc_id", "base", "text").join(by_document(runs.where("not again")), ["doc_id", "base"]).select("doc_id", "base", "text", "runs")
              .mapInArrow(_rank_windows, "rank long, second int, doc_id long, start long, seen boolean"))
     windows = written(edges.selectExpr("*", "seen or rank() over (partition by rank, second order by doc_id, start) > 1 as again")
                       .where("again").select("doc_id", "start", F.lit(1).alias("n")), "repeated-windows")
@@ -179,5 +188,5 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             out.append({"kept": kept, "n_spans": n})
         return pa.array(out, pa.struct([("kept", pa.binary()), ("n_spans", pa.int64())]))
 
-    return (docs.join(repeated, "doc_id", "left").select("own_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), cut("text", "runs").alias("cut"))
+    return (docs.join(repeated, ["doc_id", "base"], "left").select("own_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), cut("text", "runs").alias("cut"))
             .select(F.col("own_id").alias("doc_id"), "n_bytes", "cut.kept", "cut.n_spans"))

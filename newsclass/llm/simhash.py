@@ -86,7 +86,8 @@ def near_duplicates(documents: DataFrame, distance: int = 4, words: int = 4, doc
 
     Documents whose fingerprints differ in at most `distance` bits are linked; `component_id` is
     the smallest id reachable over links. Null, empty and blank texts have fingerprint 0
-    and link like any other; repeated rows stay repeated; other columns are ignored.
+    and link like any other; repeated rows stay repeated; other columns are ignored. A null id is never the
+    smallest, so a group of rows without ids has a null `component_id`.
 
     Only distinct fingerprints are compared, so a text copied a million times costs one row.
     """
