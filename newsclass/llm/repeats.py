@@ -164,7 +164,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     docs = docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").select("own_id", "doc_id", base.alias("base"), "text")
     anchors = docs.select("doc_id", "base", "text").mapInArrow(_rank_anchors, "gram long, whole long, doc_id long, start long, n int, seen boolean")
     runs = written(
-        anchors.selectExpr("*", "min(whole) over (partition by gram) <> max(whole) over (partition by gram) as several")
+        anchors.repartition("gram").sortWithinPartitions("gram", "whole", "doc_id", "start")  # one order serves both windows
+        .selectExpr("*", "min(whole) over (partition by gram) <> max(whole) over (partition by gram) as several")
         .selectExpr("*", "seen or rank() over (partition by gram, whole order by doc_id, start) > 1 as again")
         .where("again or several").select("doc_id", "start", "n", "again"), "repeated-runs")
 
