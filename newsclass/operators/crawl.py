@@ -186,10 +186,18 @@ def _needed_pages(pages: DataFrame, fetch_ids: DataFrame) -> DataFrame:
     return pages.where(is_usable_fetch()).join(ids, "fetch_id", "left_semi")
 
 
+def _with_fetch_id(hits: DataFrame, pages: DataFrame) -> DataFrame:
+    """Hits with `fetch_id` of the latest usable download of their url.
+
+    The second key has the summary of downloads shuffled for this join. Joined as it comes out of its
+    aggregation, it would keep Spark from splitting a url with very many hits over several tasks."""
+    latest = latest_per_url(pages).select("url", F.xxhash64("url").alias("_key"), F.col("ok_fetch_id").alias("fetch_id"))
+    return hits.withColumn("_key", F.xxhash64("url")).join(latest, ["url", "_key"], "left").drop("_key")
+
+
 def attach_pages(hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Hits with fetch_id and html of the latest usable download of their url."""
-    latest = latest_per_url(pages).select("url", F.col("ok_fetch_id").alias("fetch_id"))
-    with_id = hits.join(latest, "url", "left")
+    with_id = _with_fetch_id(hits, pages)
     html = _needed_pages(pages, with_id).select("fetch_id", "html").dropDuplicates(["fetch_id"])
     return _with_fetched(with_id, html)
 
@@ -204,8 +212,7 @@ def hit_articles(hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Hits with fetch_id and the assembled article text of that fetch ('' if none).
 
     Articles are extracted where pages are read, so texts are shuffled, not HTML."""
-    latest = latest_per_url(pages).select("url", F.col("ok_fetch_id").alias("fetch_id"))
-    with_id = hits.join(latest, "url", "left")
+    with_id = _with_fetch_id(hits, pages)
     ids = with_id.select("fetch_id").where(F.col("fetch_id").isNotNull()).distinct()
     arts = assembled(pages).select("fetch_id", F.col("text").alias("_text")).join(ids, "fetch_id").dropDuplicates(["fetch_id"])
     return (_with_fetched(with_id, arts)

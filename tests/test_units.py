@@ -233,3 +233,23 @@ def test_sequence_ids_are_dense(spark):
     got = with_sequence(df, ["k"], 10, "seq").collect()
     assert sorted(r["seq"] for r in got) == list(range(10, 1010))
     assert [r["k"] for r in sorted(got, key=lambda r: r["seq"])] == sorted(r["k"] for r in got)
+
+
+def test_a_url_with_very_many_hits_is_split_over_tasks(spark):
+    url = lambda i: F.when(i % 3 == 0, "http://live").otherwise(F.concat(F.lit("http://a/"), i % 5000))
+    hits = spark.range(200_000, numPartitions=8).select(F.col("id").alias("response_id"), url(F.col("id")).alias("url"))
+    pages = spark.range(15_000).select(F.col("id").alias("fetch_id"), url(F.col("id")).alias("url"), F.timestamp_seconds("id").alias("fetched_at"),
+                                       F.lit(200).alias("status"), F.lit("<p>").alias("html"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        found = CR.attach_pages(hits, pages)
+        assert len(found.collect()) == 200_000
+        assert "SortMergeJoin(skew=true) [url#" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
