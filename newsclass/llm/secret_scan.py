@@ -7,7 +7,9 @@ and the usual identifiers. A key or password does not: it adds almost its own le
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -23,13 +25,15 @@ SHAPES = (
 )
 KINDS = (*(kind for kind, *_ in SHAPES), "novel")
 
-#: A word that announces a credential, then at most 24 characters of the same line, then
-#: a string of 16 or more characters that has digits and letters.
-SENSITIVE = re.compile(
-    r"(?ai:pass(?:word|wd|phrase)|pwd|secret|token|credential|api[_ -]?key|private[_ -]?key|access[_ -]?key|bearer|authorization)"
-    r"[^\n]{0,24}?(?<![A-Za-z0-9+/_=~-])(?=[A-Za-z+/_=~-]*[0-9])(?=[0-9+/_=~-]*[A-Za-z])([A-Za-z0-9+/_=~-]{16,})")
+#: A word that announces a credential.
+SENSITIVE = re.compile(r"(?ai:pass(?:word|wd|phrase)|pwd|secret|token|credential|api[_ -]?key|private[_ -]?key|access[_ -]?key|bearer|authorization)")
+#: A string that is long enough for a key, with its padding. Any other `=` ends a name.
+LONG = re.compile(r"[A-Za-z0-9+/_~-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=~-]))?")
+LEAST = 16
+#: Characters between a sensitive word and a string that still belongs to it.
+NEAR = 24
 
-#: Identifiers that code and configuration often name.
+#: Words that code, configuration and prose often use.
 IDENTIFIERS = (
     "access account address admin apikey application argument array authorization base64 bearer boolean buffer callback "
     "certificate class client config configuration connection const content context credential database default "
@@ -38,38 +42,106 @@ IDENTIFIERS = (
     "message method module namespace null object option package parameter password path private production property "
     "protocol provider public query reference request resource response return schema secret server service session "
     "settings source static status string struct template timeout timestamp token true undefined update username "
-    "value variable version window 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    "value variable version window "
+    "accept action allow anonymous append asynchronous attribute authority available backward behaviour between block cache change channel "
+    "character check child collection color command comment common compatibility component computer control count create current "
+    "custom decode delegate delete delimiter delta directory disable domain download early empty enable encrypt error event every "
+    "exist expired extract failure feature field filter finish first flag force format fragment global group hash highlight hidden "
+    "ignore implement information input internal invalid keyboard language layout length level library list load local lock machine "
+    "make manager match maximum member memory minimum missing model move multiple network nested normal number offset operation "
+    "order output overflow override owner package parent parse permission person plugin position prefix previous primary print "
+    "process program project python quick raise range read recursive register release remote remove replace report repository "
+    "require restore result review rule sample script search section select sequence share should signature simple single skip "
+    "special specific split standard start state storage stream strict structure style support switch syntax system table target "
+    "template temporary test text theme thread title together trust type undefined unique unsafe unsigned usage valid verify view "
+    "visible warning which wildcard without worker write 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("novelty", pa.float64())])
 
 
+def surroundings(text: str, start: int, end: int, around: int = 1024) -> str:
+    """The `around` characters on either side of text[start:end], those after it first."""
+    return f"{text[end:end + around]}\n{text[max(0, start - around):start]}"
+
+
 def novelty(text: str, start: int, end: int, around: int = 1024, identifiers: str = IDENTIFIERS) -> float:
     """Bytes that text[start:end] adds to its surroundings when compressed, for each of its own.
 
     The compressor knows `identifiers` and `around` characters on either side. Near 0: said
     before; about 0.75 and more: random.
     """
-    known = f"{identifiers}\n{text[end:end + around]}\n{text[max(0, start - around):start]}".encode()
+    known = f"{identifiers}\n{surroundings(text, start, end, around)}".encode()
     compressor = zstandard.ZstdCompressor(level=3, write_content_size=False, write_checksum=False, dict_data=zstandard.ZstdCompressionDict(
         known, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
     own = text[start:end].encode()
     return (len(compressor.compress(own)) - len(compressor.compress(b""))) / len(own)
 
 
+def triples(text: str) -> list[str]:
+    """All runs of three characters, in small case."""
+    text = text.lower()
+    return [text[i:i + 3] for i in range(len(text) - 2)]
+
+
+USUAL = frozenset(triples(IDENTIFIERS))
+
+
+def is_name(text: str, start: int, end: int, most_usual: float = 0.4) -> bool:
+    """Whether text[start:end] is made of words, which a compressor can't shorten when they are few.
+
+    More than `most_usual` of the letter triples of names occur in the surroundings or in common
+    words; in random strings about one in thirty does.
+    """
+    own, near = triples(text[start:end]), set(triples(surroundings(text, start, end)))
+    return sum(x in USUAL or x in near for x in own) > most_usual * len(own)
+
+
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the long strings that follow a sensitive word, on its line or later ones.
+
+    At most `NEAR` characters lie between the word, or the long string before, and each string.
+    So all parts of a key in lines are found, and all values of a list.
+    """
+    words = [m.end() for m in SENSITIVE.finditer(text)]
+    if not words:
+        return
+    at, reach = 0, -1
+    for m in LONG.finditer(text):
+        start, end = m.span()
+        while at < len(words) and words[at] <= start:
+            reach = words[at] + NEAR
+            at += 1
+        inside = words[at] if at < len(words) and words[at] <= end else None
+        while at < len(words) and words[at] <= end:
+            at += 1
+        if start <= reach:
+            yield start, end
+        elif inside is None:
+            continue
+        else:  # a name or path that goes on after the word
+            start = end - len(text[inside:end].lstrip("_~/+-"))
+            if end - start >= LEAST:
+                yield start, end
+        reach = end + NEAR
+
+
 def scan(text: str | None, least_novelty: float = 0.7) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, novelty) of every secret in `text`, by start, then kind; code points, end exclusive.
 
-    Matches of the known shapes are always reported. A string in a sensitive context that they
-    don't cover is reported as `novel` if its novelty is at least `least_novelty`.
+    Matches of the known shapes are always reported. A long string near a sensitive word that they
+    don't cover is reported as `novel` if its novelty is at least `least_novelty` and it isn't a name.
     """
     if not text:
         return []
-    found = [(kind, *m.span()) for kind, pattern, group, least in SHAPES
-             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    out = [(kind, start, end, novelty(text, start, end)) for kind, start, end in found]
-    for m in SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        if not any(a < end and start < b for _, a, b in found) and (new := novelty(text, start, end)) >= least_novelty:
+    found = sorted((m.start(), m.end(), kind) for kind, pattern, group, least in SHAPES
+                   for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least)
+    out = [(kind, start, end, novelty(text, start, end)) for start, end, kind in found]
+    starts, ends = [start for start, *_ in found], list(accumulate((end for _, end, _ in found), max))
+    for start, end in candidates(text):
+        before = bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            continue
+        if (new := novelty(text, start, end)) >= least_novelty and not is_name(text, start, end):
             out.append(("novel", start, end, new))
     return sorted(out, key=lambda x: (x[1], KINDS.index(x[0])))
 
