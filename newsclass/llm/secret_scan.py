@@ -27,8 +27,9 @@ KINDS = (*(kind for kind, *_ in SHAPES), "novel")
 
 #: A word that announces a credential.
 SENSITIVE = re.compile(r"(?ai:pass(?:word|wd|phrase)|pwd|secret|token|credential|api[_ -]?key|private[_ -]?key|access[_ -]?key|bearer|authorization)")
-#: A string that is long enough for a key, with its padding. Any other `=` ends a name.
-LONG = re.compile(r"[A-Za-z0-9+/_~-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=~-]))?")
+#: A string that is long enough for a key, and the padding that may follow. Any other `=` ends a name.
+LONG = re.compile(r"[A-Za-z0-9+/_~-]{16,}")
+PADDING = re.compile(r"(?:={1,2}(?![A-Za-z0-9+/_=~-]))?")
 LEAST = 16
 #: Characters between a sensitive word and a string that still belongs to it.
 NEAR = 24
@@ -60,15 +61,19 @@ SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32
 
 
 def surroundings(text: str, start: int, end: int, around: int = 1024) -> str:
-    """The `around` characters on either side of text[start:end], those after it first."""
-    return f"{text[end:end + around]}\n{text[max(0, start - around):start]}"
+    """The `around` characters on either side of text[start:end], those after it first.
+    Blanks take the place of its own copies, also of those that only begin or end there."""
+    own, blank = text[start:end], " " * (end - start)
+    after = text[end:end + around + len(own)].replace(own, blank)[:around]
+    before = text[max(0, start - around - len(own)):start].replace(own, blank)[-around:]
+    return f"{after}\n{before}"
 
 
 def novelty(text: str, start: int, end: int, around: int = 1024, identifiers: str = IDENTIFIERS) -> float:
     """Bytes that text[start:end] adds to its surroundings when compressed, for each of its own.
 
-    The compressor knows `identifiers` and `around` characters on either side. Near 0: said
-    before; about 0.75 and more: random.
+    The compressor knows `identifiers` and `around` characters on either side, without exact
+    copies: a key that is repeated stays new. Near 0: usual; about 0.75 and more: random.
     """
     known = f"{identifiers}\n{surroundings(text, start, end, around)}".encode()
     compressor = zstandard.ZstdCompressor(level=3, write_content_size=False, write_checksum=False, dict_data=zstandard.ZstdCompressionDict(
@@ -125,24 +130,41 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
         reach = end + NEAR
 
 
+def copies(text: str, strings: set[str]) -> Iterator[tuple[int, int]]:
+    """Spans of all places of `strings` in `text`, padding included. All have `LEAST` characters or more."""
+    heads: dict[str, list[str]] = {}
+    for string in strings:
+        heads.setdefault(string[:LEAST], []).append(string)
+    for m in LONG.finditer(text) if heads else ():
+        for at in range(m.start(), m.end() - LEAST + 1):
+            for string in heads.get(text[at:at + LEAST], ()):
+                if text.startswith(string, at):
+                    yield at, PADDING.match(text, at + len(string)).end()
+
+
 def scan(text: str | None, least_novelty: float = 0.7) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, novelty) of every secret in `text`, by start, then kind; code points, end exclusive.
 
-    Matches of the known shapes are always reported. A long string near a sensitive word that they
-    don't cover is reported as `novel` if its novelty is at least `least_novelty` and it isn't a name.
+    Matches of the known shapes are always reported. A long string near a sensitive word is new if
+    its novelty is at least `least_novelty` and it isn't a name. All its copies, wherever they are,
+    are reported as `novel` unless a known shape covers them.
     """
     if not text:
         return []
     found = sorted((m.start(), m.end(), kind) for kind, pattern, group, least in SHAPES
                    for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least)
     out = [(kind, start, end, novelty(text, start, end)) for start, end, kind in found]
-    starts, ends = [start for start, *_ in found], list(accumulate((end for _, end, _ in found), max))
+    new: dict[str, bool] = {}
     for start, end in candidates(text):
+        if not new.get(text[start:end]):
+            new[text[start:end]] = novelty(text, start, end) >= least_novelty and not is_name(text, start, end)
+    starts, ends = [start for start, *_ in found], list(accumulate((end for _, end, _ in found), max))
+    done = 0
+    for start, end in sorted(copies(text, {string for string, is_new in new.items() if is_new}), key=lambda x: (x[0], -x[1])):
         before = bisect_right(starts, start)
-        if before and ends[before - 1] >= end:
-            continue
-        if (new := novelty(text, start, end)) >= least_novelty and not is_name(text, start, end):
-            out.append(("novel", start, end, new))
+        if end > done and not (before and ends[before - 1] >= end):
+            out.append(("novel", start, end, novelty(text, start, end)))
+            done = end
     return sorted(out, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
