@@ -13,7 +13,7 @@ from newsclass.llm.work import written
 
 WORDS = 5
 CONTAINMENT = 0.8
-#: Search keys up to which a copy of them goes to every task: 16 bytes each, 16 MB at most.
+#: Search keys up to which a copy of them goes to every task: 24 bytes each, 24 MB at most.
 BROADCAST_KEYS = 1_000_000
 
 
@@ -27,18 +27,19 @@ def shingles(text: Column, words: int = WORDS) -> Column:
 
 
 def sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """(`item_id`, `n`, `hash`, `probe`): every distinct shingle of every item, its MinHash keys marked.
+    """(`item_id`, `version`, `n`, `hash`, `probe`): every distinct shingle of every item, its MinHash keys marked.
+    Each text of an id is an item of its own; `version` is its digest.
 
     Items are partitioned by size, in powers of two. A document that contains an item's share
     `containment` lacks at most the rest of its n shingles, so of any n - ceil(containment n) + 1
     shingles it has one. Each size class takes so many smallest hashes for its largest n: no contained item is missed.
     """
-    hashed = items.select("item_id", F.array_distinct(shingles(F.col("text"))).alias("h")).where(F.size("h") > 0)
+    hashed = items.select("item_id", F.xxhash64("text").alias("version"), F.array_distinct(shingles(F.col("text"))).alias("h")).where(F.size("h") > 0)
     n = F.size("h")
     largest = F.pow(F.lit(2), F.floor(F.log2(n)) + 1) - 1
     keys = F.least(n, largest - F.ceil(largest * containment - 1e-9) + 1)
-    return (hashed.select("item_id", n.alias("n"), keys.alias("keys"), F.posexplode(F.array_sort("h")).alias("at", "hash"))
-            .select("item_id", "n", "hash", (F.col("at") < F.col("keys")).alias("probe")))
+    return (hashed.select("item_id", "version", n.alias("n"), keys.alias("keys"), F.posexplode(F.array_sort("h")).alias("at", "hash"))
+            .select("item_id", "version", "n", "hash", (F.col("at") < F.col("keys")).alias("probe")))
 
 
 def contained_items(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -46,23 +47,23 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, containment: flo
 
     An item is contained if the document has at least `containment` of its distinct five-word
     shingles, anywhere. Items under five words have none and are never contained; null ids and
-    texts match nothing; repeated rows count once. Other columns are ignored.
+    texts match nothing; repeated rows count once. If an id has several texts, each is searched by
+    itself and the figures are those of the one contained most. Other columns are ignored.
     """
-    items = written(sketches(benchmark.select("item_id", "text").where("item_id is not null").distinct()
-                             .groupBy("item_id").agg(F.concat_ws(" . ", F.collect_list("text")).alias("text")), containment), "sketches")
+    items = written(sketches(benchmark.select("item_id", "text").where("item_id is not null").distinct(), containment), "sketches")
     docs = documents.select("doc_id", "text").where("doc_id is not null and text is not null").withColumn("digest", F.xxhash64("text"))
 
-    probes = items.where("probe").select("hash", "item_id").distinct()
+    probes = items.where("probe").select("hash", "item_id", "version").distinct()
     if probes.count() <= BROADCAST_KEYS:
         probes = F.broadcast(probes)
     candidates = written(docs.select("doc_id", "digest", F.explode(shingles(F.col("text"))).alias("hash")).join(probes, "hash")
-                         .select("doc_id", "digest", "item_id").distinct(), "candidates")
+                         .select("doc_id", "digest", "item_id", "version").distinct(), "candidates")
 
     suspects = docs.join(candidates.select("doc_id", "digest").distinct(), ["doc_id", "digest"], "left_semi")
     found = (suspects.select("doc_id", "digest", F.explode(F.array_distinct(shingles(F.col("text")))).alias("hash"))
-             .join(items.select("item_id", "n", "hash"), "hash")
-             .groupBy("doc_id", "digest", "item_id").agg(F.first("n").alias("n_shingles"), F.countDistinct("hash").alias("n_shared"))
-             .join(candidates, ["doc_id", "digest", "item_id"], "left_semi"))
+             .join(items.select("item_id", "version", "n", "hash"), "hash")
+             .groupBy("doc_id", "digest", "item_id", "version").agg(F.first("n").alias("n_shingles"), F.countDistinct("hash").alias("n_shared"))
+             .join(candidates, ["doc_id", "digest", "item_id", "version"], "left_semi"))
     return (found.withColumn("containment", F.col("n_shared") / F.col("n_shingles")).where(F.col("containment") >= containment - 1e-9)
-            .groupBy("doc_id", "item_id").agg(F.first("n_shingles").alias("n_shingles"), F.max("n_shared").alias("n_shared"),
-                                              F.max("containment").alias("containment")))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("containment", "n_shared", "n_shingles")).alias("most"))
+            .select("doc_id", "item_id", "most.n_shingles", "most.n_shared", "most.containment"))
