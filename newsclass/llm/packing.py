@@ -63,7 +63,11 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's begin. A null text has none."""
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-        coded = pc.ascii_lower(split.flatten()).dictionary_encode()
+        spelled = split.flatten()
+        coded = pc.ascii_lower(spelled)
+        if pc.any(control := pc.match_substring(spelled, "<|")).as_py():  # control tokens have one spelling only
+            coded = pc.if_else(control, spelled, coded)
+        coded = coded.dictionary_encode()
         words = coded.dictionary
         ends = pc.match_substring_regex(words, "[a-z][.,]$")
         stems = pc.if_else(ends, pc.utf8_slice_codeunits(words, 0, -1), words)
