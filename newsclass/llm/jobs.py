@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsclass.llm import decontaminate, embeddings, language, packing, quality, repeats, secret_scan, sharding, simhash
+from newsclass.llm import decontaminate, embeddings, language, mixing, packing, quality, repeats, secret_scan, sharding, simhash, whitening
 from newsclass.llm.work import read, written
 from newsclass.sources.storage import run_dir
 
@@ -91,3 +91,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without passages of 100 bytes and more that occur earlier."""
     return (repeats.without_repeats(read(spark, tables_dir, "documents"))
             .select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the four main components of all, scaled to equal variance."""
+    return whitening.whitened(read(spark, tables_dir, "embeddings"), most=4)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 3, 1 and 2 in turn."""
+    return (mixing.mix(read(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"))
