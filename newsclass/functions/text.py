@@ -41,7 +41,7 @@ def split_lines(text: Column) -> Column:
 
     Empty text has no line. Empty lines between two separators are kept.
     """
-    body = F.regexp_replace(text_or_empty(text), r"(\r\n|\n|\r)$", "")
+    body = F.regexp_replace(text_or_empty(text), r"(\r\n|\n|\r)\z", "")  # '$' would match before a last line break too
     return F.when(text_or_empty(text) == "", F.array().cast("array<string>")).otherwise(
         F.split(body, LINE_BREAK_PATTERN, -1)
     )

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from newsclass.functions.html import paragraphs
 from newsclass.functions.ordering import key_id, key_time, time_id_key
+from newsclass.operators.as_of import with_latest_event
 from newsclass.operators.classes import Classes
 from newsclass.operators.corpus import keep_where
+from newsclass.sources.storage import written
 from newsclass.sources.tables import spread_small
 
 SELECTORS = ("story-content", "e2kc3sl0")
@@ -74,14 +76,14 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
             .select("response_id", *RESPONSE_KEY, "requested_at", "status", "reason"))
 
 
-def result_urls(usable: DataFrame) -> DataFrame:
-    """(response_id, ordinal, search_term, page, url): one row per docs element whose
+def result_urls(usable: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(response_id, ordinal, search_term, page, *keep, url): one row per docs element whose
     web_url is a string; ordinal is the 1-based array position (elements without a
     url still count)."""
-    el = usable.select("response_id", "search_term", "page", F.posexplode("docs").alias("p", "e"))
+    el = usable.select("response_id", "search_term", "page", *keep, F.posexplode("docs").alias("p", "e"))
     url_v = F.expr("variant_get(e, '$.web_url')")
     return (el.where(F.expr("schema_of_variant(variant_get(e, '$.web_url'))") == "STRING")
-            .select("response_id", (F.col("p") + 1).cast("int").alias("ordinal"), "search_term", "page",
+            .select("response_id", (F.col("p") + 1).cast("int").alias("ordinal"), "search_term", "page", *keep,
                     url_v.cast("string").alias("url")))
 
 
@@ -217,3 +219,25 @@ def hit_articles(hits: DataFrame, pages: DataFrame) -> DataFrame:
     arts = assembled(pages).select("fetch_id", F.col("text").alias("_text")).join(ids, "fetch_id").dropDuplicates(["fetch_id"])
     return (_with_fetched(with_id, arts)
             .withColumn("text", F.coalesce("_text", F.lit(""))).drop("_text"))
+
+
+def pages_as_searched(hits: DataFrame, pages: DataFrame) -> DataFrame:
+    """Hits, which have `requested_at`, with `fetch_id` of the latest usable download of their url that isn't later."""
+    fetches = pages.where(is_usable_fetch()).select("url", F.col("fetched_at").alias("requested_at"), "fetch_id")
+    return with_latest_event(hits, fetches, "url", "requested_at", "fetch_id")
+
+
+def articles_as_searched(hits: DataFrame, pages: DataFrame) -> DataFrame:
+    """Hits with `fetch_id` and the article `text` of the page as it stood at `requested_at` ('' if none).
+
+    `changed` tells whether the latest download of all gives another text; it is null without a `fetch_id`. Each page that either
+    needs is read and shortened to its article once. Texts are compared by digest."""
+    then = written(pages_as_searched(hits, pages), "hits-as-searched")
+    both = written(_with_fetch_id(then.withColumnRenamed("fetch_id", "_then"), pages), "hits-with-pages")
+    ids = both.select(F.explode(F.array("_then", "fetch_id")).alias("fetch_id")).where("fetch_id is not null").distinct()
+    arts = written(assembled(pages).select("fetch_id", "text").join(ids, "fetch_id").dropDuplicates(["fetch_id"])
+                   .withColumn("_digest", F.sha2("text", 256)), "needed-articles")
+    now = _with_fetched(both, arts.select("fetch_id", F.col("_digest").alias("_now"))).drop("fetch_id").withColumnRenamed("_then", "fetch_id")
+    return (_with_fetched(now, arts.withColumnRenamed("text", "_text"))
+            .withColumn("text", F.coalesce("_text", F.lit(""))).withColumn("changed", F.col("_digest") != F.col("_now"))
+            .drop("_text", "_digest", "_now"))

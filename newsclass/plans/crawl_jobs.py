@@ -162,6 +162,20 @@ def crawl_topic_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "fetch_id", "text"))
 
 
+def crawl_articles_as_searched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl with every page as it stood when its search was made, and whether its article has changed since.
+
+    A crawler that reads each page right after its search sees these texts. Writes the articles partitioned by
+    class_name and split."""
+    w = Workload(spark, tables_dir)
+    hits = CR.result_urls(CR.usable_responses(w.tables.search_responses), keep=("requested_at",))
+    articles = (CR.articles_as_searched(CR.tag_splits(hits, w.classes), w.tables.fetched_pages)
+                .select("response_id", "ordinal", "url", "class_name", "split", "doc_name", "fetch_id", "text", "changed"))
+    out = run_dir(spark, "crawl_articles_as_searched")
+    articles.write.partitionBy("class_name", "split").parquet(out)
+    return spark.read.schema(articles.schema).parquet(out).select(articles.columns)
+
+
 def upsert_corpus(articles: DataFrame, new_rows: DataFrame, w: Workload) -> tuple[DataFrame, DataFrame]:
     """Merge crawled articles into the corpus by source URL.
 

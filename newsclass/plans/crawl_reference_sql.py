@@ -98,3 +98,13 @@ SELECT r.search_term, r.n_requests::BIGINT AS n_requests, r.n_ok::BIGINT AS n_ok
         WHERE h.search_term = r.search_term AND l.ok_fetch_id IS NOT NULL)::BIGINT AS n_urls_fetched
 FROM req r
 """
+
+# The download that each hit's page came from when the search was made; texts have no statement.
+PAGES_AS_SEARCHED_SQL = f"""
+WITH {_USABLE},
+asked AS (SELECT h.response_id, h.ordinal, h.url, u.requested_at FROM hits h JOIN usable u USING (response_id))
+SELECT a.response_id, a.ordinal, a.url, arg_max(p.fetch_id, (p.fetched_at, p.fetch_id)) AS fetch_id
+FROM asked a LEFT JOIN fetched_pages p
+  ON p.url = a.url AND p.fetched_at <= a.requested_at AND p.status = 200 AND p.html IS NOT NULL
+GROUP BY a.response_id, a.ordinal, a.url
+"""

@@ -55,7 +55,7 @@ def write_vocabulary_file(vocab: DataFrame, path: str) -> None:
 def read_vocabulary_file(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, term) of a vocabulary text file: the 1-based line number is the index."""
     whole = spark.read.text(path, wholetext=True)
-    body = F.regexp_replace(F.col("value"), r"(\r\n|\n|\r)$", "")
+    body = F.regexp_replace(F.col("value"), r"(\r\n|\n|\r)\z", "")
     return (whole.select(F.posexplode(F.split(body, LINE_BREAK_PATTERN, -1)).alias("p", "term"))
             .select((F.col("p") + 1).cast("int").alias("line_no"), "term"))
 

@@ -32,6 +32,13 @@ def test_split_lines_rules(spark):
     assert got == [["a", "b"], ["a", "", "b"], [], [], ["x"]]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_only_the_last_separator_is_dropped(spark, end):
+    df = spark.createDataFrame([(f"a{end}{end}",), (f"{end}{end}",), (end,), (f"a{end} {end}",)], "text string")
+    got = [r[0] for r in df.select(split_lines(F.col("text"))).collect()]
+    assert got == [["a", ""], ["", ""], [""], ["a", " "]]
+
+
 @pytest.mark.parametrize("more", [0, 120_000])
 def test_lemmas(spark, more):
     lexicon = LEXICON + [f"w{i}q" for i in range(more)]
