@@ -36,6 +36,11 @@ def is_content_shape(term: Column, min_length: int = MIN_TERM_LENGTH) -> Column:
     return term.rlike(CONTENT_TERM_PATTERN) & (F.length(term) >= min_length)
 
 
+def plain_text(text: Column) -> Column:
+    """Small case, and one space for each run of white space but none at the ends: what copies of a text share."""
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)[\s\u001c-\u001f]+", " "))
+
+
 def split_lines(text: Column) -> Column:
     """Lines of a text; a final separator does not start another line.
 

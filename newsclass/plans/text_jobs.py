@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsclass.functions.hashing import split_name
-from newsclass.functions.text import tokenize
+from newsclass.functions.text import plain_text, tokenize
 from newsclass.operators import corpus as C
 from newsclass.operators.heavy_hitters import approximate_top_terms
 from newsclass.operators import vocabulary as V
+from newsclass.operators.splits import split_groups
 from newsclass.plans.context import Workload
 from newsclass.sources.files import write_vocabulary_file
 from newsclass.sources.storage import run_dir
@@ -116,6 +117,15 @@ def split_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", "label", split_name(F.col("doc_id")).alias("split"))
 
 
+def split_corpus_without_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train/test side of every resolved article: a fifth of each class, all copies of a text on one side."""
+    w = Workload(spark, tables_dir)
+    docs = C.resolved_corpus(w.tables.articles, w.classes)
+    alike = plain_text(F.col("text"))
+    group = F.when(alike != "", F.sha2(alike, 256)).otherwise(F.concat(F.lit("blank "), F.col("doc_id").cast("string")))
+    return split_groups(docs.select("doc_id", "label", group.alias("group")))
+
+
 def _content_counts(w: Workload, docs: DataFrame) -> DataFrame:
     """`docs` with the number of content terms and of distinct ones."""
     counts = (_content_terms(w, docs.select("doc_id", "text")).groupBy("doc_id", "term").count()
@@ -169,8 +179,7 @@ def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     w = Workload(spark, tables_dir)
     both = w.tables.articles.unionByName(w.tables.recrawled_articles)
-    plain = F.trim(F.regexp_replace(F.lower("text"), r"(?U)[\s\u001c-\u001f]+", " "))
-    keyed = (both.select("doc_id", w.classes.label_of_folder(F.col("class_dir")).alias("label"), F.sha2("text", 256).alias("exact"), plain.alias("plain"))
+    keyed = (both.select("doc_id", w.classes.label_of_folder(F.col("class_dir")).alias("label"), F.sha2("text", 256).alias("exact"), plain_text(F.col("text")).alias("plain"))
              .where(F.col("plain") != "").select("doc_id", "label", "exact", F.sha2("plain", 256).alias("alike")))
     groups = keyed.groupBy("alike").agg(
         F.min("doc_id").alias("first_doc_id"), F.array_sort(F.collect_list("doc_id")).alias("doc_ids"),
