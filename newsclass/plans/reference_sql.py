@@ -52,17 +52,21 @@ lemmas AS (
 occ AS (SELECT t.doc_id, t.pos, t.token, l.lemma FROM tokens t JOIN lemmas l ON t.token = l.token)"""
 
 # Class of each article: folder name trimmed and case-folded, matching exactly one topic.
-_CLASSES = r"""
+def _classes_of(source: str) -> str:
+    return r"""
 topic_keys AS (
   SELECT k, min(label) AS label FROM (
     SELECT lower(class_dir) AS k, label FROM topics UNION SELECT lower(class_name), label FROM topics
   ) GROUP BY k HAVING count(DISTINCT label) = 1
 ),
 resolved AS (
-  SELECT a.doc_id, tk.label FROM articles a
+  SELECT a.doc_id, tk.label FROM """ + source + r""" a
   JOIN topic_keys tk ON tk.k = lower(trim(a.class_dir))
 )"""
 
+
+_CLASSES = _classes_of("articles")
+
 _CONTENT = r"""
 content AS (
   SELECT doc_id, pos, lemma AS term FROM occ
@@ -83,6 +87,16 @@ SELECT t.label::INT AS label, tp.class_name, t.rank::INT AS rank, t.term, t.n::B
 FROM top t JOIN topics tp ON tp.label = t.label
 """
 
+# Articles of both crawls; of those with the same page the latest.
+STREAM_TOP_TERMS_SQL = f"""
+WITH counting AS (
+  SELECT * FROM (SELECT * FROM articles UNION ALL SELECT * FROM recrawled_articles)
+  QUALIFY source_url IS NULL OR row_number() OVER (PARTITION BY source_url ORDER BY added_at DESC, doc_id DESC) = 1
+), {_tokens_from("counting")}, {_LEMMAS}, {_classes_of("counting")}, {_CONTENT}
+SELECT t.label::INT AS label, tp.class_name, t.rank::INT AS rank, t.term, t.n::BIGINT AS n
+FROM top t JOIN topics tp ON tp.label = t.label
+"""
+
 CLASS_TERM_COUNTS_SQL = f"""
 WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}
 SELECT label::INT AS label, term, n::BIGINT AS n FROM counts

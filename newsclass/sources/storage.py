@@ -39,3 +39,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def latest_version(spark: SparkSession, folder: str, name: str) -> int | None:
+    """The largest N of the complete tables `folder`/`name`=N; null if there is none."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)

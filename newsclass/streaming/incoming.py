@@ -85,7 +85,7 @@ def _scored(bundle: NaiveBayesBundle, docs: DataFrame) -> DataFrame:
     return scored.withColumn("class_name", bundle.classes.name_of(F.col("prediction")))
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -106,7 +106,7 @@ def stream_classify_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     base = job_dir(spark, "stream_classify_incoming", tables_dir)
     bundle = frozen_bundle(spark, w, f"{base}/bundle")
-    _run(classify_stream(stream_table(spark, tables_dir, "incoming_documents"), bundle,
+    run_to_end(classify_stream(stream_table(spark, tables_dir, "incoming_documents"), bundle,
                          f"{base}/predictions", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/predictions")
 
@@ -137,7 +137,7 @@ def stream_featurize_incoming(spark: SparkSession, tables_dir: str) -> DataFrame
     """Dense LIBSVM lines of arriving documents over the frozen vocabulary, written continuously."""
     w = Workload(spark, tables_dir)
     base = job_dir(spark, "stream_featurize_incoming", tables_dir)
-    _run(featurize_stream(stream_table(spark, tables_dir, "incoming_documents"), w, f"{base}/out",
+    run_to_end(featurize_stream(stream_table(spark, tables_dir, "incoming_documents"), w, f"{base}/out",
                           f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out/rows").select("doc_id", "line")
 
@@ -178,7 +178,7 @@ def stream_class_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFram
     bundle = frozen_bundle(spark, w, f"{base}/bundle")
     stream = stream_table(spark, tables_dir, "incoming_documents")
     for q in class_counts_streams(stream, bundle, base):
-        _run(q)
+        run_to_end(q)
     return hourly_counts_from_state(spark, base, bundle)
 
 
@@ -218,9 +218,9 @@ def stream_accuracy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     base = job_dir(spark, "stream_accuracy_daily", tables_dir)
     bundle = frozen_bundle(spark, w, f"{base}/bundle")
-    _run(classify_stream(stream_table(spark, tables_dir, "incoming_documents"), bundle,
+    run_to_end(classify_stream(stream_table(spark, tables_dir, "incoming_documents"), bundle,
                          f"{base}/predictions", f"{base}/checkpoint"))
-    _run(reviews_stream(stream_table(spark, tables_dir, "document_reviews"), bundle,
+    run_to_end(reviews_stream(stream_table(spark, tables_dir, "document_reviews"), bundle,
                         f"{base}/reviews", f"{base}/checkpoint-reviews"))
     return daily_accuracy(spark.read.parquet(f"{base}/predictions"), spark.read.parquet(f"{base}/reviews"))
 
@@ -249,5 +249,5 @@ def stream_extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crawl-to-article job over search responses read as a stream."""
     w = Workload(spark, tables_dir)
     base = job_dir(spark, "stream_extract_articles", tables_dir)
-    _run(responses_stream(stream_table(spark, tables_dir, "search_responses"), base))
+    run_to_end(responses_stream(stream_table(spark, tables_dir, "search_responses"), base))
     return stored_articles(spark, w, base)

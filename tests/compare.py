@@ -8,7 +8,7 @@ import math
 from collections import Counter
 
 TABLES = ("topics", "stop_words", "noun_lexicon", "noun_exceptions", "feature_terms", "search_responses",
-          "fetched_pages", "articles", "incoming_documents", "libsvm_lines", "document_reviews")
+          "fetched_pages", "articles", "recrawled_articles", "incoming_documents", "libsvm_lines", "document_reviews")
 
 
 def canon(v, digits: int = 6):

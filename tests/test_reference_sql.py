@@ -6,7 +6,7 @@ from newsclass.plans import crawl_jobs, model_jobs, pipeline_jobs, text_jobs, ve
 from newsclass.plans import crawl_reference_sql as CS
 from newsclass.plans import model_reference_sql as MS
 from newsclass.plans import reference_sql as RS
-from newsclass.streaming import incoming
+from newsclass.streaming import corpus, incoming
 from tests.compare import diff, duckdb_views, rows_of_duckdb, rows_of_spark
 
 PAIRS = {
@@ -58,6 +58,7 @@ PAIRS = {
                                        RS.EVALUATE_NAIVE_BAYES_FROM_TEXT_SQL),
     "mispredicted_articles": (pipeline_jobs.mispredicted_articles, RS.MISPREDICTED_ARTICLES_SQL),
     "audit_corpus_labels": (pipeline_jobs.audit_corpus_labels, RS.AUDIT_CORPUS_LABELS_SQL),
+    "stream_top_terms": (corpus.stream_top_terms, RS.STREAM_TOP_TERMS_SQL),
     "stream_accuracy_daily": (incoming.stream_accuracy_daily, RS.STREAM_ACCURACY_DAILY_SQL),
     "dedupe_incoming_documents": (text_jobs.dedupe_incoming_documents, RS.DEDUPE_INCOMING_DOCUMENTS_SQL),
 }
