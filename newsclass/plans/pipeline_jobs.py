@@ -33,10 +33,11 @@ from newsclass.sources.storage import run_dir
 PREVIEW_ROWS = 20
 
 
-def _training_rows(w: Workload, vocab: Vocabulary, out: str) -> DataFrame:
+def _training_rows(w: Workload, vocab: Vocabulary, out: str, articles: DataFrame | None = None) -> DataFrame:
     """Resolved articles with at least one vocabulary hit. All vectors are written and
     the empty ones dropped when reading back, so the filter never re-runs the work."""
-    corpus_vectors(w, vocab).write.parquet(f"{out}/training_rows")
+    docs = None if articles is None else C.resolved_corpus(articles, w.classes).select("doc_id", "label", "text")
+    corpus_vectors(w, vocab, docs).write.parquet(f"{out}/training_rows")
     return w.spark.read.parquet(f"{out}/training_rows").where(F.size("indices") > 0)
 
 
@@ -50,9 +51,10 @@ def _incoming_result(model, w: Workload, vocab: Vocabulary, incoming: DataFrame
             .select("doc_id", "prediction", "class_name", "probability"))
 
 
-def fit_corpus_naive_bayes(w: Workload, out: str) -> tuple[NaiveBayesModel, Vocabulary]:
-    vocab = built_vocabulary(w)
-    rows = _training_rows(w, vocab, out)
+def fit_corpus_naive_bayes(w: Workload, out: str, articles: DataFrame | None = None) -> tuple[NaiveBayesModel, Vocabulary]:
+    """Vocabulary and model learned from `articles`, by default the whole corpus."""
+    vocab = built_vocabulary(w, articles)
+    rows = _training_rows(w, vocab, out, articles)
     return fit_naive_bayes(rows, vocab.width, values="counts"), vocab
 
 

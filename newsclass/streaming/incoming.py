@@ -17,6 +17,7 @@ run it with the RocksDB state store provider.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,13 +68,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def frozen_bundle(spark: SparkSession, w: Workload, path: str) -> NaiveBayesBundle:
-    """The naive Bayes bundle at `path`, trained from the corpus and saved on first use.
+def frozen_bundle(spark: SparkSession, w: Workload, path: str, articles: DataFrame | None = None) -> NaiveBayesBundle:
+    """The naive Bayes bundle at `path`, trained from `articles` (by default the corpus) and saved on first use.
 
     Each attempt trains in a folder of its own, and the part that marks a bundle as complete is
     written last, so a job stopped while training starts over when it is called again."""
     if not _exists(spark, f"{path}/model"):
-        model, vocab = fit_corpus_naive_bayes(w, run_dir(spark, "bundle-training"))
+        model, vocab = fit_corpus_naive_bayes(w, run_dir(spark, "bundle-training"), articles)
         NaiveBayesBundle(model, vocab, w.lemmatizer, w.classes).save(spark, path)
     return NaiveBayesBundle.load(spark, path)
 
@@ -111,6 +112,45 @@ def stream_classify_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/predictions")
 
 
+# ---- classify with a model of each month -----------------------------------------------
+
+def monthly_bundle(w: Workload, folder: str, month: dt.date) -> NaiveBayesBundle:
+    """The model of a month, learned from the articles added before it began (UTC). Each month has a version of its own
+    below `folder`, which is trained when it is first needed and never changes."""
+    begin = int(dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    known = w.tables.articles.where(F.unix_micros("added_at") < begin)
+    return frozen_bundle(w.spark, w, f"{folder}/month={month:%Y-%m}", known)
+
+
+def newest_model_stream(stream: DataFrame, w: Workload, base: str):
+    """Start a query scoring each distinct doc_id once, by the model of the month in which it was received."""
+    month = F.trunc(utc_date(F.col("received_at")), "month")
+    docs = stream.select("doc_id", "received_at", "text").dropDuplicates(["doc_id"]).withColumn("model_month", month)
+    none = {"prediction": "int", "class_name": "string", "probability": "array<double>"}
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        unscored = lambda df: df.withColumns({c: F.lit(None).cast(t) for c, t in none.items()})
+        scored = unscored(batch.drop("text").where("false"))
+        for (m,) in batch.select("model_month").distinct().orderBy("model_month").collect():
+            own, bundle = batch.where(F.col("model_month") == m), monthly_bundle(w, f"{base}/models", m)
+            scored = scored.unionByName((_scored(bundle, own) if bundle.model.labels else unscored(own)).select(scored.columns))
+        scored.write.mode("overwrite").parquet(f"{base}/predictions/batch={batch_id}")
+        batch.unpersist()
+
+    return (docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
+def stream_classify_newest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify arriving documents with a model that is retrained every month, while the stream goes on."""
+    w = Workload(spark, tables_dir)
+    base = job_dir(spark, "stream_classify_newest_model", tables_dir)
+    run_to_end(newest_model_stream(stream_table(spark, tables_dir, "incoming_documents"), w, base))
+    return (spark.read.parquet(f"{base}/predictions")
+            .select("doc_id", "received_at", "model_month", "prediction", "class_name", "probability"))
+
+
 # ---- featurize arriving documents --------------------------------------------------
 
 def featurize_stream(stream: DataFrame, w: Workload, output: str, checkpoint: str):
