@@ -347,6 +347,17 @@ WITH {_TEXT_NAIVE_BAYES}
 SELECT doc_id, prediction, class_name, probability FROM result
 """
 
+EXPLAIN_PREDICTIONS_SQL = f"""
+WITH {_TEXT_NAIVE_BAYES},
+duels AS (
+  SELECT doc_id, min(cls) FILTER (WHERE rk = 1) AS prediction, min(cls) FILTER (WHERE rk = 2) AS rival FROM ranked GROUP BY doc_id
+)
+SELECT d.doc_id, v.term, d.prediction::INT AS prediction, d.rival::INT AS rival, c.x::BIGINT AS n,
+       c.x * (a.log_likelihood - b.log_likelihood) AS weight
+FROM duels d JOIN icells c ON c.doc_id = d.doc_id JOIN vocab v ON v.feature_index = c.i
+JOIN params a ON a.label = d.prediction AND a.feature_index = c.i JOIN params b ON b.label = d.rival AND b.feature_index = c.i
+"""
+
 PREVIEW_PREDICTIONS_SQL = f"""
 WITH {_TEXT_NAIVE_BAYES}
 SELECT doc_id, prediction, class_name FROM result ORDER BY doc_id LIMIT 20

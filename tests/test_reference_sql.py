@@ -2,7 +2,7 @@
 
 import pytest
 
-from newsclass.plans import crawl_jobs, model_jobs, pipeline_jobs, text_jobs, vector_jobs
+from newsclass.plans import crawl_jobs, model_jobs, pipeline_jobs, selection_jobs, text_jobs, vector_jobs
 from newsclass.plans import crawl_reference_sql as CS
 from newsclass.plans import model_reference_sql as MS
 from newsclass.plans import reference_sql as RS
@@ -52,6 +52,7 @@ PAIRS = {
     "classify_incoming_naive_bayes": (pipeline_jobs.classify_incoming_naive_bayes,
                                       RS.CLASSIFY_INCOMING_NAIVE_BAYES_SQL),
     "train_naive_bayes_bundle": (pipeline_jobs.train_naive_bayes_bundle, RS.CLASSIFY_INCOMING_NAIVE_BAYES_SQL),
+    "explain_predictions": (selection_jobs.explain_predictions, RS.EXPLAIN_PREDICTIONS_SQL),
     "preview_predictions": (pipeline_jobs.preview_predictions, RS.PREVIEW_PREDICTIONS_SQL),
     "stream_classify_incoming": (incoming.stream_classify_incoming, RS.STREAM_CLASSIFY_INCOMING_SQL),
     "evaluate_naive_bayes_from_text": (pipeline_jobs.evaluate_naive_bayes_from_text,
