@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -33,6 +34,8 @@ PADDING = re.compile(r"(?:={1,2}(?![A-Za-z0-9+/_=~-]))?")
 LEAST = 16
 #: Characters between a sensitive word and a string that still belongs to it.
 NEAR = 24
+#: Characters on either side that a compressor knows before it sees a string.
+AROUND = 1024
 
 #: Words that code, configuration and prose often use.
 IDENTIFIERS = (
@@ -57,35 +60,34 @@ IDENTIFIERS = (
     "template temporary test text theme thread title together trust type undefined unique unsafe unsigned usage valid verify view "
     "visible warning which wildcard without worker write 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
-SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("novelty", pa.float64())])
+SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("novelty", pa.int64())])
 
 
-def surroundings(text: str, start: int, end: int, around: int = 1024) -> str:
-    """The `around` characters on either side of text[start:end], those after it first.
+def surroundings(text: str, start: int, end: int) -> str:
+    """The `AROUND` characters on either side of text[start:end], those after it first.
     Blanks take the place of its own copies, also of those that only begin or end there."""
-    own, blank = text[start:end], " " * (end - start)
-    after = text[end:end + around + len(own)].replace(own, blank)[:around]
-    before = text[max(0, start - around - len(own)):start].replace(own, blank)[-around:]
+    head, tail = text[start:min(end, start + AROUND)], text[max(start, end - AROUND):end]  # the whole string, unless it is long
+    after = text[end:end + AROUND + len(head)].replace(head, " " * len(head))[:AROUND]
+    before = text[max(0, start - AROUND - len(tail)):start].replace(tail, " " * len(tail))[-AROUND:]
     return f"{after}\n{before}"
 
 
-def novelty(text: str, start: int, end: int, around: int = 1024, identifiers: str = IDENTIFIERS) -> float:
-    """Bytes that text[start:end] adds to its surroundings when compressed, for each of its own.
+def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) -> int:
+    """Bytes that text[start:end] adds to its surroundings when compressed.
 
-    The compressor knows `identifiers` and `around` characters on either side, without exact
-    copies: a key that is repeated stays new. Near 0: usual; about 0.75 and more: random.
+    The compressor knows `identifiers` and `AROUND` characters on either side, without exact copies: a key that is repeated
+    stays new. Usual strings add a few bytes however long they are, random ones of 16 characters 12 and more. What is
+    known of a string doesn't hide the rest of it.
     """
-    known = f"{identifiers}\n{surroundings(text, start, end, around)}".encode()
+    known = f"{identifiers}\n{surroundings(text, start, end)}".encode()
     compressor = zstandard.ZstdCompressor(level=3, write_content_size=False, write_checksum=False, dict_data=zstandard.ZstdCompressionDict(
         known, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-    own = text[start:end].encode()
-    return (len(compressor.compress(own)) - len(compressor.compress(b""))) / len(own)
+    return len(compressor.compress(text[start:end].encode())) - len(compressor.compress(b""))
 
 
-def triples(text: str) -> list[str]:
+def triples(text: str) -> Iterator[str]:
     """All runs of three characters, in small case."""
-    text = text.lower()
-    return [text[i:i + 3] for i in range(len(text) - 2)]
+    return (text[i:i + 3].lower() for i in range(len(text) - 2))
 
 
 USUAL = frozenset(triples(IDENTIFIERS))
@@ -94,11 +96,19 @@ USUAL = frozenset(triples(IDENTIFIERS))
 def is_name(text: str, start: int, end: int, most_usual: float = 0.4) -> bool:
     """Whether text[start:end] is made of words, which a compressor can't shorten when they are few.
 
-    More than `most_usual` of the letter triples of names occur in the surroundings or in common
-    words; in random strings about one in thirty does.
+    In every part of a name of `LEAST` characters, more than `most_usual` of the letter triples occur in the surroundings or in common
+    words; in random strings about one in thirty does. So a key is found behind a known head.
     """
-    own, near = triples(text[start:end]), set(triples(surroundings(text, start, end)))
-    return sum(x in USUAL or x in near for x in own) > most_usual * len(own)
+    near, width = set(triples(surroundings(text, start, end))), LEAST - 2
+    flags, usual = deque(maxlen=width), 0
+    for triple in triples(text[start:end]):
+        if len(flags) == width:
+            usual -= flags[0]
+        flags.append(triple in USUAL or triple in near)
+        usual += flags[-1]
+        if len(flags) == width and usual <= most_usual * width:
+            return False
+    return True
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
@@ -132,22 +142,23 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
 
 def copies(text: str, strings: set[str]) -> Iterator[tuple[int, int]]:
     """Spans of all places of `strings` in `text`, padding included. All have `LEAST` characters or more."""
-    heads: dict[str, list[str]] = {}
+    heads: dict[str, dict[int, set[str]]] = {}
     for string in strings:
-        heads.setdefault(string[:LEAST], []).append(string)
+        heads.setdefault(string[:LEAST], {}).setdefault(len(string), set()).add(string)
     for m in LONG.finditer(text) if heads else ():
         for at in range(m.start(), m.end() - LEAST + 1):
-            for string in heads.get(text[at:at + LEAST], ()):
-                if text.startswith(string, at):
-                    yield at, PADDING.match(text, at + len(string)).end()
+            for size, own in heads.get(text[at:at + LEAST], {}).items():
+                if text[at:at + size] in own:
+                    yield at, PADDING.match(text, at + size).end()
 
 
-def scan(text: str | None, least_novelty: float = 0.7) -> list[tuple[str, int, int, float]]:
+def scan(text: str | None, least_novelty: int = 12) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, novelty) of every secret in `text`, by start, then kind; code points, end exclusive.
 
     Matches of the known shapes are always reported. A long string near a sensitive word is new if
-    its novelty is at least `least_novelty` and it isn't a name. All its copies, wherever they are,
-    are reported as `novel` unless a known shape covers them.
+    it adds `least_novelty` bytes or more and isn't a name. All its copies, wherever they are,
+    are reported as `novel` unless a known shape covers them. Texts and strings may have any length; memory
+    grows with the text, by a few times its size.
     """
     if not text:
         return []
@@ -180,7 +191,7 @@ def redact(text: str | None, mark: str = "[secret]") -> str | None:
 
 def secrets(texts: Column) -> Column:
     """Array of (kind, start, end, novelty) for each text; empty for null and empty ones."""
-    @F.arrow_udf("array<struct<kind: string, start: int, end: int, novelty: double>>")
+    @F.arrow_udf("array<struct<kind: string, start: int, end: int, novelty: long>>")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             yield pa.array(([dict(zip(("kind", "start", "end", "novelty"), x, strict=True)) for x in scan(v.as_py())] for v in values), pa.list_(SPAN))
