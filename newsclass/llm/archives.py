@@ -14,10 +14,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,34 +38,26 @@ class ArcRecord(NamedTuple):
     block: bytes
 
 
-def unpacked(content: bytes) -> bytes:
-    """The content of an archive file, which may be gzipped as a whole or record by record."""
-    if content[:2] != b"\x1f\x8b":
-        return content
-    with gzip.open(io.BytesIO(content)) as members:  # gzip.decompress copies the rest of the file for each member
-        return members.read()
+def opened(content: bytes) -> BinaryIO:
+    """An archive file, which may be gzipped as a whole or record by record. It is unpacked while it is read."""
+    return io.BufferedReader(gzip.open(io.BytesIO(content))) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
 
 
-def arc_records(content: bytes) -> Iterator[ArcRecord]:
+def arc_records(archive: BinaryIO) -> Iterator[ArcRecord]:
     """Records of one ARC file, without its version block.
 
     The version block names the fields of header lines. Fields are counted from the right, as old URLs may
     hold spaces. Reading ends at a header line without a valid length: nothing after it can be placed.
     """
-    data, at, number, names = unpacked(content), 0, 0, ARC_FIELDS["1"]
-    while at < len(data):
-        if data[at:at + 1] in b"\r\n":
-            at += 1
+    number, names = 0, ARC_FIELDS["1"]
+    while raw := archive.readline():
+        if not (line := raw.decode("utf-8", "replace").rstrip("\r\n")):
             continue
-        end = data.find(b"\n", at)
-        line = data[at:end if end >= 0 else len(data)].decode("utf-8", "replace").rstrip("\r")
-        begin = end + 1 if end >= 0 else len(data)
         version = line.startswith("filedesc:")
         parts = line.rsplit(" ", len(ARC_FIELDS["1"] if version else names) - 1)
         if not parts[-1].isdigit() or len(parts) < 2:
             return
-        at = begin + int(parts[-1])
-        block = data[begin:at]
+        block = archive.read(int(parts[-1]))
         if version:
             lines = block.decode("utf-8", "replace").splitlines()
             names = lines[1].split() if len(lines) > 1 and lines[1].startswith("URL") else ARC_FIELDS.get(lines[0][:1] if lines else "1", names)
@@ -103,47 +94,37 @@ def record_id(path: str, record: ArcRecord) -> str:
 
 
 def warc_record(kind: str, fields: dict[str, str], block: bytes) -> bytes:
-    """One gzipped WARC record."""
+    """One WARC record, without the line break that ends it."""
     head = "".join(f"{k}: {v}\r\n" for k, v in {"WARC-Type": kind, **fields, "Content-Length": len(block)}.items())
-    return gzip.compress(b"WARC/1.0\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n", 3, mtime=0)
+    return b"WARC/1.0\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r"
 
 
-def _converted(path: str, content: bytes, earlier: dict[int, dict]) -> Iterator[bytes]:
-    """WARC records of one ARC file; `earlier` has the first capture for each record that repeats one."""
+def _converted(path: str, content: bytes, earlier: dict[int, str]) -> Iterator[bytes]:
+    """WARC records of one ARC file; `earlier` has the id of the first capture for each record that repeats one."""
     yield warc_record("warcinfo", {"WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, path)}>", "WARC-Date": "1970-01-01T00:00:00Z",
                                    "Content-Type": "application/warc-fields"}, f"description: converted from {path.rsplit('/', 1)[-1]}\r\n".encode())
-    for record in arc_records(content):
+    for record in arc_records(opened(content)):
         head, payload = split_http(record.block)
         fields = {"WARC-Record-ID": record_id(path, record), "WARC-Target-URI": record.fields.get("URL", ""),
                   "WARC-Date": warc_date(record.fields.get("Archive-date", "")), "WARC-IP-Address": record.fields.get("IP-address", "0.0.0.0"),
                   "WARC-Payload-Digest": f"sha1:{digest(payload)}",
                   "Content-Type": "application/http; msgtype=response" if head else record.fields.get("Content-type", "application/octet-stream")}
         if first := earlier.get(record.number):
-            yield warc_record("revisit", fields | {"WARC-Profile": REVISIT, "WARC-Refers-To": first["id"], "WARC-Original-Payload-Length": str(len(payload))}, head)
+            yield warc_record("revisit", fields | {"WARC-Profile": REVISIT, "WARC-Refers-To": first, "WARC-Original-Payload-Length": str(len(payload))}, head)
         else:
             yield warc_record("response" if head else "resource", fields, record.block)
 
 
-def make_folder(folder: str) -> None:
-    """Make a folder of the shared store, so that it can be read even if no file comes."""
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root)
+def write_archives(records: DataFrame, folder: str, per_file: int = 0) -> None:
+    """Write each `record`, whole bytes without their last line break, to gzipped archive files in `folder`.
 
+    Records of ARC and WARC end with a line break, so Spark's text writer makes valid archives of them, in any store that it
+    knows, and replaces what a repeated task has left. `per_file` limits the records of a file."""
+    (records.select(F.col("record").cast("string")).write.options(compression="gzip", maxRecordsPerFile=per_file)
+     .option("zlib.compress.level", "BEST_SPEED").text(folder))
 
-def write_file(folder: str, name: str, chunks: Iterator[bytes]) -> str:
-    """Write a file of the shared store under a name of its own, then give it its final name, so a
-    repeated task replaces the file as a whole."""
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root)
-    part = f"{root}/.{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(part, compression=None) as out:
-        for chunk in chunks:
-            out.write(chunk)
-    store.move(part, f"{root}/{name}")
-    return f"{folder}/{name}"
 
-
-def archive_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def archive_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """(`path`, `content`) of the archive files of a folder, in any store that Spark reads."""
     return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
 
@@ -164,34 +145,47 @@ def _by_file(schema: pa.Schema, rows_of, batch_bytes: int = 1 << 24):
     return run
 
 
-def convert(archives: DataFrame, folder: str) -> DataFrame:
-    """Convert ARC files (`path`, `content`) to WARC files in `folder`; returns (`path`, `warc`).
+def convert(archives: DataFrame, folder: str, order_header: str | None = None) -> None:
+    """Convert ARC files (`path`, `content`) to WARC files in `folder`.
 
-    Of records with equal payloads the one captured first is a response (ties: by archive name and place); the others
-    become revisits that refer to it. Answers by other protocols become resources. Only digests are shuffled, not
-    contents; each archive is one row and must fit a task. Without archives, `folder` is made and stays empty.
+    Of records with equal payloads the one captured first is a response; the others become revisits that refer to it. At the
+    same moment the smaller whole number in the HTTP header `order_header` is first, if it is given, then the archive's name and the place. Answers by
+    other protocols become resources. Only digests are shuffled, not contents; each archive is one row, which must fit a
+    task in its packed form. Without archives, `folder` has no records.
     """
-    make_folder(folder)
+    number = re.compile(rb"(?im)^%s: *(-?\d{1,19})\r?$" % (order_header or "").encode()) if order_header else None
 
     def index(row):
-        for r in arc_records(row["content"]):
+        for r in arc_records(opened(row["content"])):
+            head, payload = split_http(r.block)
+            order = number.search(head) if number else None
             yield {"path": row["path"], "number": r.number, "id": record_id(row["path"], r), "date": warc_date(r.fields.get("Archive-date", "")),
-                   "digest": digest(split_http(r.block)[1])}, 0
+                   "order": int(order[1]) if order else None, "digest": digest(payload)}, 0
 
-    kinds = pa.schema([("path", pa.string()), ("number", pa.int32()), ("id", pa.string()), ("date", pa.string()), ("digest", pa.string())])
-    records = written(archives.mapInArrow(_by_file(kinds, index), "path string, number int, id string, date string, digest string"), "arc-index")
-    first = records.groupBy("digest").agg(F.min(F.struct("date", "path", "number", "id")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    kinds = pa.schema([("path", pa.string()), ("number", pa.int32()), ("id", pa.string()), ("date", pa.string()), ("order", pa.int64()), ("digest", pa.string())])
+    records = written(archives.mapInArrow(_by_file(kinds, index), "path string, number int, id string, date string, order long, digest string"), "arc-index")
+    capture = F.struct("date", F.col("order").isNull().alias("unordered"), "order", "path", "number", "id")
+    first = records.groupBy("digest").agg(F.min(capture).alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = (records.join(first, "digest").where("id <> first.id")
                 .groupBy(F.col("path").alias("archive")).agg(F.collect_list(F.struct("number", F.col("first.id").alias("id"))).alias("earlier")))
 
     def convert_one(row):
-        earlier = {x["number"]: x for x in row["earlier"] or ()}
-        name = re.sub(r"(\.arc)?(\.gz)?$", "", row["path"].rsplit("/", 1)[-1]) + ".warc.gz"
-        yield {"path": row["path"], "warc": write_file(folder, name, _converted(row["path"], row["content"], earlier))}, 0
+        for record in _converted(row["path"], row["content"], {x["number"]: x["id"] for x in row["earlier"] or ()}):
+            yield {"record": record}, len(record)
+
+    made = archives.join(written(revisits, "revisits"), F.col("path") == F.col("archive"), "left").select("path", "content", "earlier")
+    write_archives(made.mapInArrow(_by_file(pa.schema([("record", pa.binary())]), convert_one), "record binary"), folder)
+
 
-    made = (archives.join(written(revisits, "revisits"), F.col("path") == F.col("archive"), "left").select("path", "content", "earlier")
-            .mapInArrow(_by_file(pa.schema([("path", pa.string()), ("warc", pa.string())]), convert_one), "path string, warc string"))
-    return written(made, "converted-archives")
+def warc_items(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record of a WARC file."""
+    while line := archive.readline():
+        if line.startswith(b"WARC/"):
+            fields = {}
+            while head := archive.readline().rstrip(b"\r\n"):
+                name, _, value = head.decode("utf-8", "replace").partition(":")
+                fields[name] = value.strip()
+            yield fields, archive.read(int(fields["Content-Length"]))
 
 
 def warc_records(archives: DataFrame, payloads: bool = True) -> DataFrame:
@@ -201,14 +195,10 @@ def warc_records(archives: DataFrame, payloads: bool = True) -> DataFrame:
     revisits, and for all records unless `payloads`. `http` is the head of the HTTP answer.
     """
     def rows(row):
-        data, at = unpacked(row["content"]), 0
-        while (begin := data.find(b"WARC/", at)) >= 0:
-            end = data.index(b"\r\n\r\n", begin)
-            fields = dict(line.split(": ", 1) for line in data[begin:end].decode().split("\r\n")[1:])
-            at = end + 4 + int(fields["Content-Length"])
+        for fields, block in warc_items(opened(row["content"])):
             if fields["WARC-Type"] == "warcinfo":
                 continue
-            head, payload = split_http(data[end + 4:at])
+            head, payload = split_http(block)
             revisit = fields["WARC-Type"] == "revisit"
             yield {"record_id": fields["WARC-Record-ID"], "record_type": fields["WARC-Type"], "url": fields["WARC-Target-URI"], "date": fields["WARC-Date"],
                    "refers_to": fields.get("WARC-Refers-To"), "http": head.decode("utf-8", "replace"),
