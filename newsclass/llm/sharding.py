@@ -12,6 +12,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsclass.sources.storage import latest_version
+
 SLOTS = 8192
 SlotMap = list[int]
 
@@ -24,7 +26,7 @@ def slot_of(doc_id: Column, slots: int = SLOTS) -> Column:
 def rebalanced(slot_map: SlotMap, sizes: dict[int, int], shards: int) -> SlotMap:
     """The next version of `slot_map`: `sizes` (bytes by slot) nearly equal over `shards`.
 
-    Each shard keeps its largest slots up to the mean size. The others go, largest first, to
+    A slot above the mean size gets a shard for itself. Each other shard keeps its largest slots up to the mean size. The others go, largest first, to
     the shard with the least. Slots of shards that are gone move too; empty slots stay where they can.
     """
     held = defaultdict(list)
@@ -32,8 +34,13 @@ def rebalanced(slot_map: SlotMap, sizes: dict[int, int], shards: int) -> SlotMap
         held[shard].append(slot)
     mean = sum(sizes.values()) / shards
     new, load, free = list(slot_map), [0] * shards, []
+    large = sorted((s for s, size in sizes.items() if size > mean), key=lambda s: (-sizes[s], s))  # fewer than there are shards
+    for slot in large:
+        at = slot_map[slot]
+        new[slot] = at if at < shards and not load[at] else load.index(0)
+        load[new[slot]] = sizes[slot]
     for shard, slots in held.items():
-        for slot in sorted(slots, key=lambda s: (-sizes.get(s, 0), s)):
+        for slot in sorted(set(slots) - set(large), key=lambda s: (-sizes.get(s, 0), s)):
             size = sizes.get(slot, 0)
             if shard < shards and load[shard] + size <= mean:
                 load[shard] += size
@@ -66,16 +73,18 @@ def shard(records: DataFrame, shards: int, folder: str, slots: int = SLOTS) -> D
     """`records` with `virtual_slot`, `shard` and `slot`, the place in the shard, gapless from 0.
 
     `records` has `doc_id`, `size` in bytes and other columns, which are kept; it is read twice, so
-    pass a written table. Version 0 of the map in `folder` deals slots out in turn; version 1
-    is rebalanced by the bytes in each slot. Only slots' totals, `slots` rows, reach the driver. Rows that repeat an id share its slot.
+    pass a written table. The latest version of the map in `folder` is rebalanced by the bytes in each slot and saved as the next one, so
+    few records move when data or shards are added. Without a map, version 0 deals slots out in turn. Only slots' totals, `slots` rows, reach the driver. Rows that repeat an id share its slot.
     """
     spark = records.sparkSession
     placed = records.withColumn("virtual_slot", slot_of(F.col("doc_id"), slots))
     totals = placed.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-    first = [s % shards for s in range(slots)]
-    save_map(spark, first, folder, 0)
-    current = rebalanced(first, {r["virtual_slot"]: r["bytes"] for r in totals}, shards)
-    table = save_map(spark, current, folder, 1)
+    version = latest_version(spark, folder, "version")
+    if version is None:
+        version = 0
+        save_map(spark, [s % shards for s in range(slots)], folder, version)
+    current = rebalanced(load_map(spark, folder, version), {r["virtual_slot"]: r["bytes"] for r in totals}, shards)
+    table = save_map(spark, current, folder, version + 1)
 
     rows, begin, filled = {r["virtual_slot"]: r["rows"] for r in totals}, [], [0] * shards
     for slot, to in enumerate(current):
