@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsclass.llm.work import written
@@ -50,6 +50,7 @@ def sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     Items are partitioned by size, in powers of two. A document that contains an item's share
     `containment` lacks at most the rest of its n shingles, so of any n - ceil(containment n) + 1
     shingles it has one. Each size class takes so many smallest hashes for its largest n: no contained item is missed.
+    Shingles that many items share come last, so that a common phrase doesn't lead each document to all of them.
     """
     tokens, size = F.col("tokens"), F.size("tokens")
     whole = F.coalesce(*(F.when(size >= n, runs(tokens, n)) for n in range(WORDS, 0, -1)))
@@ -58,8 +59,10 @@ def sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     n = F.size("h")
     largest = F.pow(F.lit(2), F.floor(F.log2(n)) + 1) - 1
     keys = F.least(n, largest - F.ceil(largest * containment - 1e-9) + 1)
-    return (hashed.select("item_id", "version", "short", n.alias("n"), keys.alias("keys"), F.posexplode(F.array_sort("h")).alias("at", "hash"))
-            .select("item_id", "version", "short", "n", "hash", (F.col("at") < F.col("keys")).alias("probe")))
+    each = written(hashed.select("item_id", "version", "short", n.alias("n"), keys.alias("keys"), F.explode("h").alias("hash")).distinct(), "item-shingles")
+    shared = each.groupBy("hash").agg(F.count("*").alias("shared_by")).where("shared_by > 1")
+    order = Window.partitionBy("item_id", "version").orderBy(F.coalesce("shared_by", F.lit(1)), "hash")
+    return each.join(shared, "hash", "left").select("item_id", "version", "short", "n", "hash", (F.row_number().over(order) <= F.col("keys")).alias("probe"))
 
 
 def contained_items(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -82,11 +85,11 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, containment: flo
     candidates = written(docs.select("doc_id", "digest", F.explode(shingles(F.col("text"), lengths)).alias("hash")).join(probes, "hash")
                          .select("doc_id", "digest", "item_id", "version").distinct(), "candidates")
 
+    wanted = candidates.join(items.where("short is null").select("item_id", "version", "n", "hash"), ["item_id", "version"])
     suspects = docs.join(candidates.select("doc_id", "digest").distinct(), ["doc_id", "digest"], "left_semi")
     found = (suspects.select("doc_id", "digest", F.explode(F.array_distinct(shingles(F.col("text")))).alias("hash"))
-             .join(items.where("short is null").select("item_id", "version", "n", "hash"), "hash")
-             .groupBy("doc_id", "digest", "item_id", "version").agg(F.first("n").alias("n_shingles"), F.countDistinct("hash").alias("n_shared"))
-             .join(candidates, ["doc_id", "digest", "item_id", "version"], "left_semi"))
+             .join(wanted, ["doc_id", "digest", "hash"])  # only shingles of the document's own candidates
+             .groupBy("doc_id", "digest", "item_id", "version").agg(F.first("n").alias("n_shingles"), F.countDistinct("hash").alias("n_shared")))
     if len(lengths) > 1:  # one hash isn't proof: compare the words
         line = lambda tokens: F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
         pairs = candidates.join(short.select("item_id", "version", line(F.col("short")).alias("words")), ["item_id", "version"])
