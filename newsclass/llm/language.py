@@ -81,7 +81,10 @@ def fit(labelled: DataFrame, per_language: int = 400, landmarks: int = 60, ridge
     `landmarks` of them are landmarks. Only their slots, 4 KB each, reach the driver. Rows without
     a language or text are left out; without any row the model answers `und`.
     """
-    chosen = (labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    # Of frequent languages only ids with small hashes are ranked, three times as many as are needed, so no task gets a whole language.
+    sizes = usable.groupBy("lang").agg((F.lit(3.0) * per_language / F.count("*")).alias("share"))
+    chosen = (usable.join(sizes, "lang").where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.col("share")).drop("share")
               .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
               .where(F.col("n") <= per_language))
 
