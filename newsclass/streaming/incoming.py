@@ -73,10 +73,12 @@ def frozen_bundle(spark: SparkSession, w: Workload, path: str, articles: DataFra
 
     Each attempt trains in a folder of its own, and the part that marks a bundle as complete is
     written last, so a job stopped while training starts over when it is called again."""
-    if not _exists(spark, f"{path}/model"):
-        model, vocab = fit_corpus_naive_bayes(w, run_dir(spark, "bundle-training"), articles)
-        NaiveBayesBundle(model, vocab, w.lemmatizer, w.classes).save(spark, path)
-    return NaiveBayesBundle.load(spark, path)
+    if _exists(spark, f"{path}/model"):
+        return NaiveBayesBundle.load(spark, path)
+    model, vocab = fit_corpus_naive_bayes(w, run_dir(spark, "bundle-training"), articles)
+    bundle = NaiveBayesBundle(model, vocab, w.lemmatizer, w.classes)
+    bundle.save(spark, path)
+    return bundle
 
 
 def _scored(bundle: NaiveBayesBundle, docs: DataFrame) -> DataFrame:
