@@ -31,7 +31,7 @@ def plain(texts, least_length=6, least_count=5, ratio=5):
     return {(w, form.get(w), root(w), n[w], len(near[w]), n.get(form.get(w))) for w in n}
 
 
-def changed(rng, word):
+def changed(rng, word):  # misspellings made up for the test
     at, letter = rng.randrange(len(word) + 1), rng.choice("abéÿ÷")
     return rng.choice([word[:at] + letter + word[at:], word[:at] + word[at + 1:], word[:at] + letter + word[at + 1:]])
 
