@@ -97,6 +97,18 @@ SELECT t.label::INT AS label, tp.class_name, t.rank::INT AS rank, t.term, t.n::B
 FROM top t JOIN topics tp ON tp.label = t.label
 """
 
+# Terms of both crawls by month; every version of a page counts.
+TOP_TERMS_BY_MONTH_SQL = f"""
+WITH arrived AS (SELECT * FROM articles UNION ALL SELECT * FROM recrawled_articles), {_tokens_from("arrived")}, {_LEMMAS}, {_classes_of("arrived")}, {_CONTENT},
+monthly AS (
+  SELECT date_trunc('month', a.added_at)::DATE AS month, r.label, c.term, count(*) AS n_est
+  FROM content c JOIN resolved r ON r.doc_id = c.doc_id JOIN arrived a ON a.doc_id = c.doc_id GROUP BY ALL
+)
+SELECT m.month, m.label::INT AS label, tp.class_name, row_number() OVER (PARTITION BY m.month, m.label ORDER BY m.n_est DESC, m.term)::INT AS rank,
+       m.term, m.n_est::BIGINT AS n_est
+FROM monthly m JOIN topics tp ON tp.label = m.label QUALIFY rank <= 40
+"""
+
 CLASS_TERM_COUNTS_SQL = f"""
 WITH {_TOKENS}, {_LEMMAS}, {_CLASSES}, {_CONTENT}
 SELECT label::INT AS label, term, n::BIGINT AS n FROM counts

@@ -46,3 +46,11 @@ def latest_version(spark: SparkSession, folder: str, name: str) -> int | None:
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}=*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
+
+
+def complete_batches(spark: SparkSession, folder: str) -> list[str]:
+    """One complete table of each batch N, where attempts at it are the tables `folder`/batch=N/attempt=*."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    attempts = [f.getPath().getParent() for f in found]
+    return sorted({a.getParent().getName(): a.toString() for a in attempts}.values())

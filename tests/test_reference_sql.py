@@ -6,7 +6,7 @@ from newsclass.plans import crawl_jobs, model_jobs, pipeline_jobs, selection_job
 from newsclass.plans import crawl_reference_sql as CS
 from newsclass.plans import model_reference_sql as MS
 from newsclass.plans import reference_sql as RS
-from newsclass.streaming import corpus, incoming
+from newsclass.streaming import corpus, incoming, term_sketches
 from tests.compare import diff, duckdb_views, rows_of_duckdb, rows_of_spark
 
 PAIRS = {
@@ -60,6 +60,7 @@ PAIRS = {
     "mispredicted_articles": (pipeline_jobs.mispredicted_articles, RS.MISPREDICTED_ARTICLES_SQL),
     "audit_corpus_labels": (pipeline_jobs.audit_corpus_labels, RS.AUDIT_CORPUS_LABELS_SQL),
     "stream_top_terms": (corpus.stream_top_terms, RS.STREAM_TOP_TERMS_SQL),
+    "top_terms_by_month": (term_sketches.top_terms_by_month, RS.TOP_TERMS_BY_MONTH_SQL),
     "stream_accuracy_daily": (incoming.stream_accuracy_daily, RS.STREAM_ACCURACY_DAILY_SQL),
     "dedupe_incoming_documents": (text_jobs.dedupe_incoming_documents, RS.DEDUPE_INCOMING_DOCUMENTS_SQL),
 }
