@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsclass.functions.hashing import is_train, text_fold
 from newsclass.functions.libsvm import parse_lines
 from newsclass.functions.ordering import utc_date
+from newsclass.functions.text import plain_text
 from newsclass.operators import corpus as C
+from newsclass.operators.bootstrap import measures_with_intervals
 from newsclass.operators.mlp import fit_mlp
 from newsclass.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from newsclass.operators.vectors import document_cells
@@ -128,16 +130,16 @@ def score_with_bundle(bundle: ClassifierBundle, incoming: DataFrame) -> DataFram
                          "probability")
 
 
-def _holdout(w: Workload, out: str) -> tuple[DataFrame, Vocabulary]:
-    """Vectors of both sides of the split, vocabulary learned on the training side only."""
-    docs = C.resolved_corpus(w.tables.articles, w.classes).withColumn("_train", is_train(F.col("doc_id")))
+def _holdout(w: Workload, out: str, **more: Column) -> tuple[DataFrame, Vocabulary]:
+    """Vectors of both sides of the split, vocabulary learned on the training side only. `more` are other columns to keep."""
+    docs = C.resolved_corpus(w.tables.articles, w.classes).withColumns({"_train": is_train(F.col("doc_id")), **more})
     vocab = built_vocabulary(w, w.tables.articles.where(is_train(F.col("doc_id"))))
-    corpus_vectors(w, vocab, docs.select("doc_id", "label", "text", "_train")).write.parquet(f"{out}/rows")
+    corpus_vectors(w, vocab, docs.select("doc_id", "label", "text", "_train", *more)).write.parquet(f"{out}/rows")
     return w.spark.read.parquet(f"{out}/rows").where(F.size("indices") > 0), vocab
 
 
-def _holdout_naive_bayes(w: Workload, out: str) -> DataFrame:
-    rows, vocab = _holdout(w, out)
+def _holdout_naive_bayes(w: Workload, out: str, **more: Column) -> DataFrame:
+    rows, vocab = _holdout(w, out, **more)
     model = fit_naive_bayes(rows.where("_train"), vocab.width, values="counts")
     return model.predict(rows.where(~F.col("_train")), "indices", "counts")
 
@@ -148,6 +150,16 @@ def evaluate_naive_bayes_from_text(spark: SparkSession, tables_dir: str) -> Data
     return accuracy(_holdout_naive_bayes(w, run_dir(spark, "evaluate_naive_bayes_from_text")))
 
 
+def evaluate_naive_bayes_with_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, and precision, recall and F1 of each class, of naive Bayes on held-out articles, with 95 % intervals.
+
+    Articles whose texts differ only in white space or case count as one text when the intervals are worked out."""
+    w = Workload(spark, tables_dir)
+    judged = _holdout_naive_bayes(w, run_dir(spark, "evaluate_naive_bayes_with_intervals"), text_key=F.xxhash64(plain_text(F.col("text"))))
+    found = measures_with_intervals(judged, F.col("text_key"))
+    return found.select("measure", "label", w.classes.name_of(F.col("label")).alias("class_name"), "value", "low", "high")
+
+
 def evaluate_mlp_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out accuracy of the 5-4 network with the vocabulary learned from the training side only."""
     w = Workload(spark, tables_dir)
