@@ -28,10 +28,21 @@ from pyspark.sql import functions as F
 
 from newsclass.functions.sql_text import sql_double, sql_ident
 
+
 def _ln(x: float) -> float:
     return math.log(x) if x > 0 else float("nan")
 
 
+def with_prediction(scored: DataFrame, labels: tuple[int, ...]) -> DataFrame:
+    """`scored` with `prediction` and `probability` in place of `_scores`, an array with a score for each of `labels`."""
+    s = F.col("_scores")
+    exps = F.transform(s, lambda x: F.exp(x - F.array_max(s)))
+    total = F.aggregate(exps, F.lit(0.0), lambda a, x: a + x)
+    names = F.array(*[F.lit(x) for x in labels]).cast("array<int>")
+    return (scored.withColumn("prediction", F.element_at(names, F.array_position(s, F.array_max(s)).cast("int")).cast("int"))
+            .withColumn("probability", F.transform(exps, lambda e: e / total)).drop("_scores"))
+
+
 @dataclass(frozen=True)
 class NaiveBayesModel:
     labels: tuple[int, ...]
@@ -57,19 +68,12 @@ class NaiveBayesModel:
 
         With `margin_over`, the name of a label column, also add `margin`: by how much the prediction's
         score exceeds that label's, null for a label the model lacks."""
-        s = F.col("_scores")
-        pos = F.array_position(s, F.array_max(s))
-        exps = F.transform(s, lambda x: F.exp(x - F.array_max(s)))
-        total = F.aggregate(exps, F.lit(0.0), lambda a, x: a + x)
-        labels = F.array(*[F.lit(x) for x in self.labels]).cast("array<int>")
         scored = df.withColumn("_scores", self.scores(indices, values))
         if margin_over:
+            s, labels = F.col("_scores"), F.array(*[F.lit(x) for x in self.labels]).cast("array<int>")
             own = F.try_element_at(s, F.nullif(F.array_position(labels, F.col(margin_over)), F.lit(0)).cast("int"))
             scored = scored.withColumn("margin", F.array_max(s) - own)
-        return (scored
-                .withColumn("prediction", F.element_at(labels, pos.cast("int")).cast("int"))
-                .withColumn("probability", F.transform(exps, lambda e: e / total))
-                .drop("_scores"))
+        return with_prediction(scored, self.labels)
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         """(label, feature_index, log_prior, log_likelihood) for every class and index."""

@@ -21,6 +21,7 @@ from newsclass.operators import corpus as C
 from newsclass.operators.bootstrap import measures_with_intervals
 from newsclass.operators.mlp import fit_mlp
 from newsclass.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
+from newsclass.operators.term_bayes import TermBayesModel, fit_term_bayes
 from newsclass.operators.vectors import document_cells
 from newsclass.operators.vocabulary import Vocabulary, load_vocabulary, top_terms_per_class
 from newsclass.plans.context import Workload
@@ -30,7 +31,7 @@ from newsclass.plans.text_jobs import term_counts
 from newsclass.plans.vector_jobs import built_vocabulary, corpus_vectors, incoming_vectors, training_lines
 from newsclass.sources.bundle import ClassifierBundle, MlpBundle, NaiveBayesBundle
 from newsclass.sources.files import read_documents, read_lines, read_vocabulary_file, write_text, write_vocabulary_file
-from newsclass.sources.storage import run_dir
+from newsclass.sources.storage import run_dir, written
 
 PREVIEW_ROWS = 20
 
@@ -76,6 +77,19 @@ def classify_incoming_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _incoming_result(model, w, vocab)
 
 
+def classify_incoming_all_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign every incoming document a topic by all its content terms, not only by the most frequent ones of each class.
+
+    The model is saved and loaded again, as a scoring job elsewhere would do."""
+    w = Workload(spark, tables_dir)
+    path = f"{run_dir(spark, 'classify_incoming_all_terms')}/model"
+    learned = written(term_counts(w, C.resolved_corpus(w.tables.articles, w.classes), ("doc_id", "label")), "article-terms")
+    fit_term_bayes(learned).save(path)
+    docs = w.tables.incoming_documents.select("doc_id", "text").dropDuplicates(["doc_id"])
+    scored = TermBayesModel.load(spark, path).predict(docs.select("doc_id"), term_counts(w, docs, ("doc_id",)))
+    return scored.select("doc_id", "prediction", w.classes.name_of(F.col("prediction")).alias("class_name"), "probability")
+
+
 def class_balance_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted topics per day of incoming documents beside the corpus's class shares."""
     w = Workload(spark, tables_dir)

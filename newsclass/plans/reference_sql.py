@@ -359,6 +359,30 @@ WITH {_TEXT_NAIVE_BAYES}
 SELECT doc_id, prediction, class_name, probability FROM result
 """
 
+# Naive Bayes over all content terms of the corpus. Ids of articles begin with 'a', those of incoming documents with 'i'.
+CLASSIFY_INCOMING_ALL_TERMS_SQL = f"""
+WITH everything AS (
+  SELECT 'a' || doc_id AS doc_id, text, class_dir FROM articles
+  UNION ALL SELECT DISTINCT 'i' || doc_id, text, NULL FROM incoming_documents
+), {_tokens_from("everything")}, {_LEMMAS}, {_classes_of("everything")}, {_CONTENT},
+learned AS (SELECT r.label, count(DISTINCT c.doc_id) AS docs, count(*) AS total FROM content c JOIN resolved r ON r.doc_id = c.doc_id GROUP BY r.label),
+classes AS (
+  SELECT label, ln((docs + 1) / (sum(docs) OVER () + count(*) OVER ())) AS log_prior, ln(total + (SELECT count(DISTINCT term) FROM counts)) AS log_total FROM learned
+),
+known AS (SELECT doc_id, term, count(*) AS x FROM content WHERE doc_id LIKE 'i%' AND term IN (SELECT term FROM counts) GROUP BY ALL),
+dots AS (
+  SELECT k.doc_id, c.label, sum(k.x * (ln(coalesce(n.n, 0) + 1) - c.log_total)) AS d
+  FROM known k CROSS JOIN classes c LEFT JOIN counts n ON n.label = c.label AND n.term = k.term GROUP BY ALL
+),
+scores AS (
+  SELECT i.doc_id, c.label, c.log_prior + coalesce(d.d, 0) AS score
+  FROM (SELECT DISTINCT doc_id FROM incoming_documents) i CROSS JOIN classes c LEFT JOIN dots d ON d.doc_id = 'i' || i.doc_id AND d.label = c.label
+),
+shares AS (SELECT *, exp(score - max(score) OVER (PARTITION BY doc_id)) AS e FROM scores)
+SELECT s.doc_id, arg_max(s.label, s.score)::INT AS prediction, arg_max(t.class_name, s.score) AS class_name, list(s.e / total ORDER BY s.label) AS probability
+FROM (SELECT *, sum(e) OVER (PARTITION BY doc_id) AS total FROM shares) s JOIN topics t ON t.label = s.label GROUP BY s.doc_id
+"""
+
 EXPLAIN_PREDICTIONS_SQL = f"""
 WITH {_TEXT_NAIVE_BAYES},
 duels AS (

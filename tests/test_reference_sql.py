@@ -51,6 +51,7 @@ PAIRS = {
     "crawl_status_summary": (crawl_jobs.crawl_status_summary, CS.CRAWL_STATUS_SUMMARY_SQL),
     "classify_incoming_naive_bayes": (pipeline_jobs.classify_incoming_naive_bayes,
                                       RS.CLASSIFY_INCOMING_NAIVE_BAYES_SQL),
+    "classify_incoming_all_terms": (pipeline_jobs.classify_incoming_all_terms, RS.CLASSIFY_INCOMING_ALL_TERMS_SQL),
     "train_naive_bayes_bundle": (pipeline_jobs.train_naive_bayes_bundle, RS.CLASSIFY_INCOMING_NAIVE_BAYES_SQL),
     "explain_predictions": (selection_jobs.explain_predictions, RS.EXPLAIN_PREDICTIONS_SQL),
     "preview_predictions": (pipeline_jobs.preview_predictions, RS.PREVIEW_PREDICTIONS_SQL),
