@@ -6,7 +6,8 @@ two fingerprints agree, of 96 bits and more together, so that trillions of strin
 
 1. Every window of `LENGTH` bytes holds an anchor, the 32-byte string in it with the smallest
    fingerprint. Equal windows have equal anchors in the same place, so anchors, about 3 % of all positions, stand for
-   all windows. Spark sorts (rank, position) pairs of anchors; unique anchors end here.
+   all windows. Spark sorts (rank, position) pairs of anchors; unique anchors end here. Anchors that have different
+   surroundings within one batch of texts are dealt out by these, so a frequent one is spread over the tasks.
 2. The run of windows that share an anchor is one longer string. Where that was seen before, all of its
    windows were.
 3. The other windows around repeated anchors, at the edges of repeated passages, are ranked at
@@ -105,6 +106,19 @@ def _later(rank: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarra
     return out
 
 
+def _several(gram: np.ndarray, whole: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether an anchor has different surroundings in these rows, and the rows with the smallest and the
+    largest for each such anchor. So an anchor that is everywhere isn't sorted by one task."""
+    rows = np.flatnonzero(among)
+    order = rows[np.lexsort((whole[rows], gram[rows]))]
+    first = np.flatnonzero(np.append(True, gram[order][1:] != gram[order][:-1])[:len(order)])
+    last = np.append(first[1:], len(order))[:len(first)] - 1
+    differ = whole[order[first]] != whole[order[last]]
+    out = np.zeros(len(gram), bool)
+    out[order] = np.repeat(differ, last - first + 1)
+    return out, order[first[differ]], order[last[differ]]
+
+
 def _emit(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     arrays = {k: v.view(np.int64) if v.dtype == np.uint64 else v for k, v in columns.items()}
     batch = pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in arrays.items()})
@@ -120,8 +134,15 @@ def _rank_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if found:
             gram, whole, start, n, doc_id = map(np.concatenate, zip(*found, strict=True))
             seen = _later(whole, doc_id, start)
+            several, least, most = _several(gram, whole, ~seen)
+            # Two rows of each such anchor, without windows, tell the other tasks that it has several surroundings.
+            tell = np.concatenate([least, most])
+            columns = {"whole": whole, "doc_id": doc_id, "start": start, "n": n.astype(np.int32), "seen": seen, "several": several}
+            told = {k: v[tell] for k, v in columns.items()} | {"n": np.zeros(len(tell), np.int32), "gram": gram[tell]}
+            gram[several] = _mixed(gram[several] ^ whole[several])  # only equal surroundings have to meet
             gram[seen] = _mixed(np.arange(seen.sum(), dtype=np.uint64) + whole[seen])  # nothing more to compare: deal out evenly
-            yield from _emit({"gram": gram, "whole": whole, "doc_id": doc_id, "start": start, "n": n.astype(np.int32), "seen": seen})
+            columns["gram"] = gram
+            yield from _emit({k: np.concatenate([v, told[k]]) for k, v in columns.items()})
 
 
 def _rank_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,12 +183,12 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     shared = written(docs.groupBy("doc_id").agg(F.min(digest).alias("a"), F.max(digest).alias("b")).where("a <> b").select(F.col("doc_id").alias("shared_id")), "shared-ids")
     base = F.when(F.col("shared_id").isNotNull(), F.pmod(digest, F.lit(1 << 23)) * SPACE).otherwise(0).cast("long")
     docs = docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").select("own_id", "doc_id", base.alias("base"), "text")
-    anchors = docs.select("doc_id", "base", "text").mapInArrow(_rank_anchors, "gram long, whole long, doc_id long, start long, n int, seen boolean")
+    anchors = docs.select("doc_id", "base", "text").mapInArrow(_rank_anchors, "whole long, doc_id long, start long, n int, seen boolean, several boolean, gram long")
     runs = written(
         anchors.repartition("gram").sortWithinPartitions("gram", "whole", "doc_id", "start")  # one order serves both windows
-        .selectExpr("*", "min(whole) over (partition by gram) <> max(whole) over (partition by gram) as several")
+        .selectExpr("*", "several or min(whole) over (partition by gram) <> max(whole) over (partition by gram) as differ")
         .selectExpr("*", "seen or rank() over (partition by gram, whole order by doc_id, start) > 1 as again")
-        .where("again or several").select("doc_id", "start", "n", "again"), "repeated-runs")
+        .where("n > 0 and (again or differ)").select("doc_id", "start", "n", "again"), "repeated-runs")
 
     def by_document(rows: DataFrame) -> DataFrame:
         place = F.col("start") % SPACE
