@@ -9,7 +9,8 @@ class tokens and its text, computed inside the row (no shuffle, no Python):
 3. The class attribute is read from the start tag (quoted or not).
 4. A paragraph ends at `</p>`, and at a start or end tag of an element that holds
    paragraphs (a block, list item or table part), the points where HTML closes an
-   open `<p>`; the next `<p` always ends it. Other tags, custom ones too, may sit inside.
+   open `<p>`; the next `<p` always ends it. The end of an object or button around it does so too.
+   Other tags, custom ones too, may sit inside.
 5. Remaining tags are stripped, quoted attributes read as a whole. Character
    references are decoded from left to right, each once. White space is kept as is.
 """
@@ -17,6 +18,7 @@ class tokens and its text, computed inside the row (no shuffle, no Python):
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -37,6 +39,11 @@ STRUCTURE = ("address article aside blockquote body caption center col colgroup
              "section summary table tbody td tfoot th thead tr ul")
 PARAGRAPH_END = r"(?is)(</p\s*>|</?(" + "|".join(STRUCTURE.split()) + r")(?=[\s/>])).*$"
 
+# Elements that may sit in a paragraph, and close it if they end without having begun in it.
+AROUND = "applet|button|marquee|object"
+AROUND_TAG = rf"(?i)(?=</?(?:{AROUND})[\s/>])"
+AROUND_END = rf"(?i)</(?:{AROUND})[\s/>]"
+
 # Names of character references, from HTML's own list, and the code points that pages written for
 # Windows mean by the numbers 128 to 159.
 NAMES = {k: v for k, v in sorted(html5.items())}
@@ -92,6 +99,25 @@ def decode_entities(text: Column) -> Column:
     return F.when(F.instr(text, "&") > 0, F.array_join(F.transform(parts, one), "")).otherwise(text)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _inside_parent(content: Column) -> Column:
+    """`content` up to the end of an object or button that began before it."""
+    parts = F.split(content, AROUND_TAG, -1)
+
+    def follow(state: Column, part: Column) -> Column:
+        step = F.when(part.rlike(f"^{AROUND_END}"), -1).when(part.rlike(f"^{AROUND_TAG}"), 1).otherwise(0)
+        depth = F.when(state["depth"] < 0, state["depth"]).otherwise(state["depth"] + step)
+        return F.struct(depth.alias("depth"), (state["kept"] + (depth >= 0).cast("int")).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("kept"))
+    kept = F.aggregate(parts, start, follow, lambda state: state["kept"])
+    return F.when(content.contains("</") & content.rlike(AROUND_END), F.array_join(F.slice(parts, 1, kept), "")).otherwise(content)
+
+
 def paragraphs(html: Column) -> Column:
     """array<struct<pos int, classes array<string>, text string>> of a page's `<p>` elements."""
     cleaned = F.regexp_replace(F.coalesce(html, F.lit("")), NON_CONTENT, "")
@@ -104,7 +130,9 @@ def paragraphs(html: Column) -> Column:
         cls = F.regexp_replace(F.regexp_extract(start_tag, CLASS_ATTR, 1), "^[\"']|[\"']$", "")
         tokens = F.filter(F.split(cls, r"\s+"), lambda t: t != "")
         content = F.when(start_tag != "", F.substring(piece, F.length(start_tag) + 1, F.lit(1 << 30))).otherwise(F.lit(""))
-        text = decode_entities(F.regexp_replace(F.regexp_replace(content, PARAGRAPH_END, ""), TAG, ""))
+        own = _once(F.regexp_replace(content, PARAGRAPH_END, ""), _inside_parent)
+        plain = _once(own, lambda t: F.when(t.contains("<"), F.regexp_replace(t, TAG, "")).otherwise(t))
+        text = _once(plain, decode_entities)
         return F.struct((i + 1).cast("int").alias("pos"), tokens.alias("classes"), text.alias("text"))
 
     return F.transform(body, one)

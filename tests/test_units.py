@@ -190,6 +190,9 @@ def test_paragraphs_fixture(spark):
 
 @pytest.mark.parametrize("html, expected", [
     ("<p>a <button>b</button> c <x-tag>d</x-tag> <label>e</label>f", ["a b c d ef"]),
+    ("<object><p>a</object>b", ["a"]),
+    ("<BUTTON><p>a <object>b</object> c</BUTTON >d<object>e</object>", ["a b c"]),
+    ("<p>a <objects>b</objects> <object><button>c</button></object> d", ["a b c d"]),
     ("<ul><li><p>a<li>b</ul>", ["a"]),
     ("<dl><dd><p>a<dt>b</dl>", ["a"]),
     ("<table><tr><td><p>a<td>b</table>", ["a"]),
