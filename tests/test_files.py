@@ -1,5 +1,6 @@
 """Text-file sources and sinks: round trips through the files they write."""
 
+import gzip
 import os
 import tempfile
 
@@ -60,6 +61,16 @@ def test_documents_and_lines_from_files(spark):
     assert lines == sorted(["First line", "second line", "one line, no newline", "x", "y"])
 
 
+def test_documents_of_nested_folders_with_any_names(spark, tmp_path):
+    folder = tmp_path / "é +%41 x"
+    files = {"a+b %20.txt": b"x\xffy", "é.txt": b"", "s b/q.txt": b"q", "s b/z#?.txt": b"", "s b/deep/w.gz": gzip.compress(b"packed"), "_hidden.txt": b"h"}
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    want = {"a+b %20.txt": "x\ufffdy", "é.txt": "", "s b/q.txt": "q", "s b/z#?.txt": "", "s b/deep/w.gz": "packed"}
+    assert {tuple(r) for r in read_documents(spark, str(folder)).collect()} == {(f"file:{folder}/{name}", text) for name, text in want.items()}
+
+
 def test_text_folders_are_classified_like_the_tables_they_come_from(spark, data_root, tmp_path):
     tables = f"{data_root}/sf0.01"
     w = pipeline_jobs.Workload(spark, tables)
