@@ -199,8 +199,9 @@ def upsert_corpus(articles: DataFrame, new_rows: DataFrame, w: Workload) -> tupl
                 .select("doc_id", F.regexp_replace("path", "[^/]*/([^/]*)$", F.concat("_dir", F.lit("/$1"))).alias("path"),
                         F.col("_dir").alias("class_dir"), "source_url",
                         F.col("_text").alias("text"), "added_at"))
-    # Left anti join keeps articles with a null source_url too: null never matches.
-    unchanged = articles.join(k.select("source_url"), "source_url", "left_anti")
+    # Articles without a source_url match nothing. In the join, a single task would get all of them.
+    unchanged = (articles.where("source_url IS NOT NULL").join(k.select("source_url"), "source_url", "left_anti")
+                 .unionByName(articles.where("source_url IS NULL")))
     start = (articles.agg(F.max("doc_id")).first()[0] or 0) + 1
     inserts = with_sequence(k.join(carriers.select(F.col("url").alias("source_url")), "source_url", "left_anti"),
                             ["source_url"], start, "doc_id")

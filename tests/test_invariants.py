@@ -1,6 +1,7 @@
 """Jobs without a reference statement, checked by exact counterparts, round trips and
 bounds on the small tables."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -157,6 +158,23 @@ def test_upsert_is_idempotent(spark, small):
     assert len(first) == n_articles + sum(1 for r in rep if r["action"] == "inserted")
 
 
+def test_articles_without_a_url_stay_spread_in_the_upsert(spark, small):
+    w = pipeline_jobs.Workload(spark, small)
+    articles = spark.range(0, 800, 1, 8).selectExpr(
+        "id AS doc_id", "concat('corpus/Tech/', id, '.txt') AS path", "'Tech' AS class_dir", "if(id < 8, concat('u', id), null) AS source_url",
+        "'text' AS text", "timestamp'2026-01-01' AS added_at")
+    new = spark.createDataFrame([(1, 1, "u1", w.classes.names[0], "new", dt.datetime(2026, 2, 1))],
+                                "response_id long, ordinal int, url string, class_name string, text string, requested_at timestamp")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with more urls than a broadcast holds
+    try:
+        corpus = crawl_jobs.upsert_corpus(articles, new, w)[1].withColumn("task", F.spark_partition_id())
+        tasks = corpus.where("source_url IS NULL").groupBy("task").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r["count"] for r in tasks) == 792 and max(r["count"] for r in tasks) <= 100
+
+
 def test_text_holdout_consistency(spark, small):
     acc = pipeline_jobs.evaluate_naive_bayes_from_text(spark, small).first()
     wrong = pipeline_jobs.mispredicted_articles(spark, small).count()
