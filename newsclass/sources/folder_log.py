@@ -12,17 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsclass.sources.files import read_files
 from newsclass.sources.storage import complete_batches, written
 
 LOG = "path string, version int, change string, modified timestamp, length long, text string"
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, time, length and bytes of the folder's files, those in sub-folders included. Bytes are only read where they are asked for."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-            .select("path", F.col("modificationTime").alias("modified"), "length", "content"))
-
-
 def logged(spark: SparkSession, log: str) -> DataFrame:
     """(`path`, `version`, `change`, `modified`, `length`, `text`): every change that runs found, by `version` from 0.
     `change` is `added`, `changed` or `deleted`; deleted files have only a path."""
@@ -48,11 +43,12 @@ def follow_folder(spark: SparkSession, folder: str, log: str) -> int:
     latest = before.groupBy("path").agg(F.max_by(F.struct("change", "modified", "length"), "version").alias("was")).where("was.change <> 'deleted'")
     same = F.col("was.modified").eqNullSafe(F.col("modified")) & F.col("was.length").eqNullSafe(F.col("length"))
     change = F.when(F.col("was").isNull(), "added").when(F.col("modified").isNull(), "deleted").when(~same, "changed")
-    changes = written(_files(spark, folder).drop("content").join(latest, "path", "full").select("path", change.alias("change"), "modified").where("change is not null"), "folder-changes")
+    files = read_files(spark, folder)
+    changes = written(latest.join(files.drop("content"), "path", "full").select("path", change.alias("change"), "modified").where("change is not null"), "folder-changes")
 
     oldest = changes.agg(F.min("modified")).first()[0]  # files older than all changed ones are not opened
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    read = _files(spark, folder).where(F.col("modified") >= F.lit(oldest)).join(changes.drop("modified"), "path").select("path", "change", "modified", "length", text.alias("text"))
+    read = changes.drop("modified").join(files.where(F.col("modified") >= F.lit(oldest)), "path").select("path", "change", "modified", "length", text.alias("text"))
     gone = changes.where("change = 'deleted'").select("path", "change")
     (read.unionByName(gone, allowMissingColumns=True).withColumn("version", F.lit(version)).select("path", "version", "change", "modified", "length", "text")
      .write.parquet(f"{log}/batch={version}/attempt={uuid.uuid4().hex}"))

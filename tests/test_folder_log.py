@@ -2,6 +2,7 @@
 
 import os
 
+from newsclass.sources.files import read_files
 from newsclass.sources.folder_log import documents_at, follow_folder, logged
 
 
@@ -38,3 +39,10 @@ def test_a_followed_folder_equals_a_fresh_reading(spark, tmp_path):
     now = {os.path.basename(r["doc_id"]): r["text"] for r in documents_at(spark, log).collect()}
     assert now == {"a.txt": "two\n", "b.txt": "back", "c é.txt": "drei ü", "e.txt": "x�y", "f.txt": "new"}
     assert {r["text"] for r in documents_at(spark, log, 1).collect()} == {"one\n", "bee", "drei ü", "four", "x�y"}
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    for n in range(1000):
+        (tmp_path / f"{n}.txt").write_text("x")
+    files = read_files(spark, str(tmp_path))
+    assert files.count() == 1000 and files.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
