@@ -15,22 +15,22 @@ from newsclass.functions.text import is_content_shape, split_lines, text_or_empt
 from newsclass.operators.classes import Classes, StopWords
 
 
-def labelled_corpus(articles: DataFrame, classes: Classes) -> DataFrame:
-    """(doc_id, label, class_name, valid, text): every article with its resolved class.
+def labelled_corpus(articles: DataFrame, classes: Classes, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, *keep, label, class_name, valid, text): every article with its resolved class.
 
     `valid` is false for folders that name no class (label and class_name null).
     Null text becomes ''; the text is otherwise unchanged.
     """
     label = classes.label_of_folder(F.col("class_dir"))
     return (articles
-            .select("doc_id", label.alias("label"), text_or_empty(F.col("text")).alias("text"))
-            .select("doc_id", "label", classes.name_of(F.col("label")).alias("class_name"),
+            .select("doc_id", *keep, label.alias("label"), text_or_empty(F.col("text")).alias("text"))
+            .select("doc_id", *keep, "label", classes.name_of(F.col("label")).alias("class_name"),
                     F.col("label").isNotNull().alias("valid"), "text"))
 
 
-def resolved_corpus(articles: DataFrame, classes: Classes) -> DataFrame:
-    """Articles whose class resolves: (doc_id, label, class_name, text)."""
-    return labelled_corpus(articles, classes).where("valid").drop("valid")
+def resolved_corpus(articles: DataFrame, classes: Classes, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Articles whose class resolves: (doc_id, *keep, label, class_name, text)."""
+    return labelled_corpus(articles, classes, keep).where("valid").drop("valid")
 
 
 def unresolved_articles(articles: DataFrame, classes: Classes) -> DataFrame:

@@ -61,6 +61,29 @@ def fit_corpus_naive_bayes(w: Workload, out: str, articles: DataFrame | None = N
     return fit_naive_bayes(rows, vocab.width, values="counts"), vocab
 
 
+def fit_naive_bayes_at(w: Workload, out: str, times: list[int]) -> list[tuple[NaiveBayesModel, Vocabulary]]:
+    """For each of `times` (microseconds, ascending), vocabulary and model learned from the articles added before it.
+
+    However many times there are, terms are counted once, by the first time that knows their article, and texts are
+    vectorised once, over the vocabularies of all times together."""
+    added = F.unix_micros("added_at")
+    since = F.size(F.filter(F.array(*map(F.lit, times)), lambda t: t <= added))
+    known = w.tables.articles.where(added < times[-1]).withColumn("since", since)
+    docs = C.resolved_corpus(known, w.classes, keep=("since",))
+    counts = (term_counts(w, docs, ("since", "label")).withColumn("at", F.explode(F.sequence("since", F.lit(len(times) - 1))))
+              .groupBy("at", "label", "term").agg(F.sum("n").alias("n")))
+    top = top_terms_per_class(counts, by=("at", "label")).groupBy("term").agg(F.collect_set("at").alias("at"))
+    terms = sorted(top.collect(), key=lambda r: r["term"])
+    vocab = Vocabulary({r["term"]: i for i, r in enumerate(terms, 1)}, len(terms))
+    corpus_vectors(w, vocab, docs.select("doc_id", "label", "since", "text")).write.parquet(f"{out}/training_rows")
+    cells, fitted = w.spark.read.parquet(f"{out}/training_rows"), []
+    for at in range(len(times)):
+        kept = [i for i, r in enumerate(terms, 1) if at in r["at"]]
+        own = Vocabulary({terms[i - 1]["term"]: n for n, i in enumerate(kept, 1)}, len(kept))
+        fitted.append((fit_naive_bayes(_restricted(cells.where(F.col("since") <= at), kept), own.width, values="counts"), own))
+    return fitted
+
+
 def classify_incoming_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn vocabulary and naive Bayes from the corpus; assign every incoming document a topic."""
     w = Workload(spark, tables_dir)

@@ -30,7 +30,7 @@ from newsclass.operators import crawl as CR
 from newsclass.operators import vectors as VE
 from newsclass.plans.context import Workload
 from newsclass.plans.crawl_jobs import articles_of
-from newsclass.plans.pipeline_jobs import fit_corpus_naive_bayes
+from newsclass.plans.pipeline_jobs import fit_corpus_naive_bayes, fit_naive_bayes_at
 from newsclass.plans.vector_jobs import frozen_vocabulary
 from newsclass.sources.bundle import NaiveBayesBundle
 from newsclass.sources.storage import run_dir, shared_dir
@@ -68,14 +68,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def frozen_bundle(spark: SparkSession, w: Workload, path: str, articles: DataFrame | None = None) -> NaiveBayesBundle:
-    """The naive Bayes bundle at `path`, trained from `articles` (by default the corpus) and saved on first use.
+def frozen_bundle(spark: SparkSession, w: Workload, path: str) -> NaiveBayesBundle:
+    """The naive Bayes bundle at `path`, trained from the corpus and saved on first use.
 
     Each attempt trains in a folder of its own, and the part that marks a bundle as complete is
     written last, so a job stopped while training starts over when it is called again."""
     if _exists(spark, f"{path}/model"):
         return NaiveBayesBundle.load(spark, path)
-    model, vocab = fit_corpus_naive_bayes(w, run_dir(spark, "bundle-training"), articles)
+    model, vocab = fit_corpus_naive_bayes(w, run_dir(spark, "bundle-training"))
     bundle = NaiveBayesBundle(model, vocab, w.lemmatizer, w.classes)
     bundle.save(spark, path)
     return bundle
@@ -116,12 +116,17 @@ def stream_classify_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- classify with a model of each month -----------------------------------------------
 
-def monthly_bundle(w: Workload, folder: str, month: dt.date) -> NaiveBayesBundle:
-    """The model of a month, learned from the articles added before it began (UTC). Each month has a version of its own
-    below `folder`, which is trained when it is first needed and never changes."""
-    begin = int(dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    known = w.tables.articles.where(F.unix_micros("added_at") < begin)
-    return frozen_bundle(w.spark, w, f"{folder}/month={month:%Y-%m}", known)
+def monthly_bundles(w: Workload, folder: str, months: list[dt.date]) -> dict[dt.date, NaiveBayesBundle]:
+    """The models of `months` (ascending), each learned from the articles added before it began (UTC). Each month has a version of
+    its own below `folder`, which is trained when it is first needed and never changes. Those needed at once are trained together."""
+    paths = {m: f"{folder}/month={m:%Y-%m}" for m in months}
+    known = {m: NaiveBayesBundle.load(w.spark, path) for m, path in paths.items() if _exists(w.spark, f"{path}/model")}
+    new = [m for m in months if m not in known]
+    begin = [int(dt.datetime(m.year, m.month, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 for m in new]
+    for m, (model, vocab) in zip(new, fit_naive_bayes_at(w, run_dir(w.spark, "bundle-training"), begin) if new else []):
+        known[m] = NaiveBayesBundle(model, vocab, w.lemmatizer, w.classes)
+        known[m].save(w.spark, paths[m])
+    return known
 
 
 def newest_model_stream(stream: DataFrame, w: Workload, base: str):
@@ -134,8 +139,9 @@ def newest_model_stream(stream: DataFrame, w: Workload, base: str):
         batch = batch.persist()
         unscored = lambda df: df.withColumns({c: F.lit(None).cast(t) for c, t in none.items()})
         scored = unscored(batch.drop("text").where("false"))
-        for (m,) in batch.select("model_month").distinct().orderBy("model_month").collect():
-            own, bundle = batch.where(F.col("model_month") == m), monthly_bundle(w, f"{base}/models", m)
+        months = [m for (m,) in batch.select("model_month").distinct().orderBy("model_month").collect()]
+        for m, bundle in monthly_bundles(w, f"{base}/models", months).items():
+            own = batch.where(F.col("model_month") == m)
             scored = scored.unionByName((_scored(bundle, own) if bundle.model.labels else unscored(own)).select(scored.columns))
         scored.write.mode("overwrite").parquet(f"{base}/predictions/batch={batch_id}")
         batch.unpersist()

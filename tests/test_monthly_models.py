@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from newsclass.plans.context import Workload
-from newsclass.plans.pipeline_jobs import classify_incoming_naive_bayes
+from newsclass.plans.pipeline_jobs import classify_incoming_naive_bayes, fit_corpus_naive_bayes, fit_naive_bayes_at
 from newsclass.sources.tables import SCHEMAS
 from newsclass.streaming import incoming
 from tests.compare import rows_of_spark
@@ -45,3 +45,12 @@ def test_order_of_arrival_and_restarts_change_nothing(spark, data_root, tmp_path
         results.append(rows_of_spark(spark.read.parquet(f"{base}/predictions"), COLUMNS))
     assert results[0] == results[1] and sum(results[0].values()) == docs.select("doc_id").distinct().count()
     assert [r[3:] for r in results[0] if r[0] == -1] == [(None, None, None)]
+
+
+def test_models_trained_together_equal_those_trained_alone(spark, data_root, tmp_path):
+    w = Workload(spark, f"{data_root}/sf0.001")
+    added = F.unix_micros("added_at")
+    first, last = w.tables.articles.agg(F.min(added), F.max(added)).first()
+    times = [first, (first + last) // 2, last, last + 1]
+    for n, (t, got) in enumerate(zip(times, fit_naive_bayes_at(w, str(tmp_path / "together"), times), strict=True)):
+        assert got == fit_corpus_naive_bayes(w, str(tmp_path / f"alone{n}"), w.tables.articles.where(added < t))
