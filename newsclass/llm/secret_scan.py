op1_secret_scan: scan only texts that may hold secrets

Symptom: Finding secrets took 275 CPU seconds per GB of documents, nearly all of it in Python (JVM 15, Python 259, GC 1).
Evidence: A profile shows the time in Python's case-insensitive patterns for key names and sensitive words, which try every character of every text, though few texts hold such words.
Fix: One linear-time Arrow search per batch now picks the texts that have a known key shape, or a sensitive word with a long string after it. Only these are scanned, as before. Redaction uses the same search.
Effect: at 0.6 GB of input CPU 315 -> 145 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1706 -> 336 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 169 -> 99 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ SENSITIVE = re.compile(r"(?ai:pass(?:word|wd|phrase)|pwd|secret|token|credential
 LONG = re.compile(r"[A-Za-z0-9+/_~-]{16,}")
 PADDING = re.compile(r"(?:={1,2}(?![A-Za-z0-9+/_=~-]))?")
 LEAST = 16
+#: What every text with a secret holds: a known shape, or a sensitive word with a long string anywhere after it. RE2, which Arrow uses, has no
+#: ASCII flag, so a few other letters match too. How near the string is doesn't count here: with that, RE2 is slow on texts full of such words.
+HINT = "|".join([*(pattern.pattern for _, pattern, *_ in SHAPES), f"{SENSITIVE.pattern}(?s:.*){LONG.pattern}"]).replace("(?ai:", "(?i:")
 #: Characters between a sensitive word and a string that still belongs to it.
 NEAR = 24
 #: Characters on either side that a compressor knows before it sees a string.
@@ -189,12 +193,18 @@ def redact(text: str | None, mark: str = "[secret]") -> str | None:
     return "".join(out) + text[done:] if out else text
 
 
+def with_hints(texts: pa.Array) -> Iterator[tuple[str | None, bool | None]]:
+    """Each text, and whether it may hold secrets. `scan` finds none in the others, but takes far longer to tell."""
+    return zip((text.as_py() for text in texts), pc.match_substring_regex(texts, HINT).to_pylist(), strict=True)
+
+
 def secrets(texts: Column) -> Column:
     """Array of (kind, start, end, novelty) for each text; empty for null and empty ones."""
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, novelty: long>>")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            yield pa.array(([dict(zip(("kind", "start", "end", "novelty"), x, strict=True)) for x in scan(v.as_py())] for v in values), pa.list_(SPAN))
+            found = (scan(text) if hinted else [] for text, hinted in with_hints(values))
+            yield pa.array(([dict(zip(("kind", "start", "end", "novelty"), x, strict=True)) for x in spans] for spans in found), pa.list_(SPAN))
 
     return of(texts)
 
@@ -203,6 +213,6 @@ def redacted(texts: Column) -> Column:
     """Each text with its secrets replaced by a mark; null stays null."""
     @F.arrow_udf("string")
     def of(values: pa.Array) -> pa.Array:
-        return pa.array((redact(v.as_py()) for v in values), pa.string())
+        return pa.array((redact(text) if hinted else text for text, hinted in with_hints(values)), pa.string())
 
     return of(texts)
